@@ -8,10 +8,19 @@ checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pacelake.plans import daily, summaries
-from pacelake.schemas import ACTIVITY_DAYS_SCHEMA, TARGET_SCHEMA
+from pacelake.operators.records import filter_since, with_parsed_date
+from pacelake.plans import daily, loads, summaries
+from pacelake.schemas import ACTIVITY_DAYS_SCHEMA, DELTAS_SCHEMA, TARGET_SCHEMA
+from pacelake.sinks import files as sink_files
+from pacelake.sinks.target import ParquetTarget
+from pacelake.sources import delimited, exports
+from pacelake.sources.files import select_files
+from pacelake.workspace import run_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +107,135 @@ def entity_trend(spark: SparkSession, data_dir: str, entity_id: str | None = Non
     if entity_id is None:
         entity_id = summaries.smallest_id(target)
     return summaries.entity_trend(target, entity_id)
+
+
+# --- landed files ----------------------------------------------------------------------------
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed file tree as (path, length, content, modified_at), as a file listing gives it."""
+    return read_table(spark, data_dir, "landing_files").select("path", "length", "content", "modified_at")
+
+
+def scan_json_array(spark: SparkSession, data_dir: str, lossy: bool = False) -> DataFrame:
+    """One typed row per element of every landed JSON array file; unreadable files are rejected whole.
+
+    Writes the rows as a Parquet table and the rejected files as a report in a run folder.
+    """
+    out = run_folder(spark, "scan-json")
+    records, rejected = exports.scan_json_array(select_files(landed_files(spark, data_dir), suffix=".json"), lossy)
+    records.write.parquet(f"{out}/records")
+    rejected.write.parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/records")
+
+
+def scan_json_lossy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`scan_json_array`, after dropping invalid UTF-8 bytes from each file."""
+    return scan_json_array(spark, data_dir, lossy=True)
+
+
+def validate_export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export document: invalid bytes or not, readable or not, bad dates or not, record counts."""
+    return exports.document_report(loads.export_files(landed_files(spark, data_dir)))
+
+
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every staged CSV batch, fields matched by header name; fails when there is none."""
+    staged = loads.staging_files(landed_files(spark, data_dir))
+    if staged.isEmpty():
+        raise FileNotFoundError("no staged CSV batch under staging/")
+    return delimited.staged_records(staged)
+
+
+def extract_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every accepted export record dated on or after the target's watermark as one CSV batch.
+
+    Writes nothing when no record qualifies.  Rejected files are reported next to the batch.
+    """
+    watermark = summaries.watermark_value(loaded_days(spark, data_dir))
+    records, rejected = exports.accepted_export_records(loads.export_files(landed_files(spark, data_dir)))
+    batch = filter_since(with_parsed_date(records), "dateFor", watermark).select(*exports.RECORD_COLUMNS[:-1])
+    out = run_folder(spark, "extract")
+    rejected.write.parquet(f"{out}/rejected")
+    if batch.isEmpty():
+        return spark.createDataFrame([], batch.schema)
+    sink_files.write_csv(batch, f"{out}/batch")
+    return sink_files.read_csv(spark, f"{out}/batch", batch.schema)
+
+
+def full_rebuild_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a target from all export records at once, each person's changes over the full history."""
+    target = ParquetTarget(spark, run_folder(spark, "rebuilt-target"))
+    return loads.full_rebuild(spark, landed_files(spark, data_dir), target).appended
+
+
+def reconcile_target_with_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-days where the incrementally loaded target differs from a full rebuild of the same history."""
+    target = loaded_days(spark, data_dir)
+    watermark = summaries.watermark_value(target)
+    records, _ = exports.accepted_export_records(loads.export_files(landed_files(spark, data_dir)))
+    rebuilt = loads.full_rebuild_rows(records).where(F.col("dateFor") <= F.lit(watermark))
+    return loads.reconcile(target, rebuilt)
+
+
+def late_records_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records the global watermark keeps out of the target for good."""
+    target = loaded_days(spark, data_dir)
+    watermark = summaries.watermark_value(target)
+    records, _ = exports.accepted_export_records(loads.export_files(landed_files(spark, data_dir)))
+    return loads.late_records_skipped(records, target, watermark)
+
+
+def staged_csv_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transform on its own: per-person changes of each staged CSV batch, written as one results CSV per batch."""
+    staged = loads.staging_files(landed_files(spark, data_dir))
+    if staged.isEmpty():
+        raise FileNotFoundError("no staged CSV batch under staging/")
+    deltas = loads.staged_batch_deltas(staged)
+    out = run_folder(spark, "staged-results")
+    by_file = deltas.withColumn("batch", F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.csv$", ""))
+    by_file.write.partitionBy("batch").options(header="true", dateFormat="yyyy-MM-dd").csv(out)
+    return deltas
+
+
+# --- daily records with side outputs ---------------------------------------------------------
+
+
+def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split daily records into loadable rows and a quarantine of rows with a missing or malformed date.
+
+    Writes both tables to a run folder and returns the quarantine with its reasons.
+    """
+    clean, quarantined = summaries.split_by_date_validity(activity_days(spark, data_dir))
+    out = run_folder(spark, "quarantine")
+    clean.write.parquet(f"{out}/clean")
+    quarantined.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the daily records as a headered CSV folder (overwriting it) and read it back."""
+    out = run_folder(spark, "records-csv")
+    records = activity_days(spark, data_dir)
+    sink_files.write_csv(records, out)
+    return sink_files.read_csv(spark, out, ACTIVITY_DAYS_SCHEMA)
+
+
+ARCHIVE_RUN_TIME = datetime.datetime(2016, 5, 13, 18, 0, 0)
+
+
+def archive_batch(spark: SparkSession, data_dir: str, run_time: datetime.datetime = ARCHIVE_RUN_TIME) -> DataFrame:
+    """Archive the daily changes under a run-stamped folder that is never overwritten, and read it back."""
+    root = run_folder(spark, "archive")
+    path = sink_files.archive_batch(daily_deltas(spark, data_dir), root, run_time)
+    return sink_files.read_csv(spark, path, DELTAS_SCHEMA)
+
+
+def deltas_and_shares_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploration export: a CSV of daily changes and a CSV of activity-level percentages per raw record."""
+    records = activity_days(spark, data_dir)
+    out = run_folder(spark, "exploration")
+    sink_files.write_csv(daily.daily_deltas(records), f"{out}/deltas")
+    shares = summaries.raw_shares_filled(records)
+    sink_files.write_csv(shares, f"{out}/shares")
+    return sink_files.read_csv(spark, f"{out}/shares", shares.schema)
