@@ -12,7 +12,10 @@ say), that one task holds that share of the data.  This operator keeps every tas
    sampled from the data, so a key with many rows spans many partitions.
 3. Within a partition, each run of one key takes its previous values from a window over
    (key, partition): at most one partition's rows.
-4. The first row of a run takes the last row of the same key in the nearest earlier partition.
+4. The runs are written once to a table in the session's shared checkpoint folder.  The range
+   assignment is then fixed on storage, read twice without being recomputed (a range exchange
+   is not reused across branches), and survives a lost executor.
+5. The first row of a run takes the last row of the same key in the nearest earlier partition.
    Those last rows form a small table (one row per run) that a window over the key stitches in
    order; a join hands the values to the first rows.
 
@@ -28,12 +31,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacelake.workspace import run_folder
+
 _SRC = "_input_part"
 _PART = "_range_part"
 _HEAD = "_run_head"
 _TAIL = "_run_tail"
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the runs once to a table in the shared checkpoint folder and read them back."""
+    path = run_folder(df.sparkSession, "series-runs")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _prev(c: str) -> str:
     return f"_prev_{c}"
 
@@ -80,7 +92,10 @@ def series_changes(
         F.lead(F.lit(1)).over(run).isNull().alias(_TAIL),
     )
 
-    # 4. Stitch runs that continue a key from an earlier partition.  The carry table holds one
+    # 4. Materialize the runs once (both branches below read them).
+    local = _materialize(local)
+
+    # 5. Stitch runs that continue a key from an earlier partition.  The carry table holds one
     # row per run; the join keeps the window's partitioning on (key, partition).
     tails = local.where(F.col(_TAIL)).select(*keys, _PART, *[F.col(v).alias(_last(v)) for v in values])
     across = Window.partitionBy(*keys).orderBy(_PART)

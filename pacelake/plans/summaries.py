@@ -73,12 +73,14 @@ AVERAGE_COLUMNS = ["AverageDailySteps", "AverageTotalDistance", "AverageCalories
 
 
 def _mean_aggs() -> list[Column]:
-    steps = F.col("TotalSteps").cast("decimal(38,0)")
-    dist = F.col("TotalDistance").cast("decimal(18,2)")
-    cal = F.col("Calories").cast("decimal(38,0)")
+    # Sums stay in 64-bit integers (distance in whole hundredths), which aggregate on the fast
+    # path; an overflow raises rather than wraps.  Only the per-group rounding uses decimals.
+    steps = F.col("TotalSteps").cast("bigint")
+    cents = (F.col("TotalDistance").cast("decimal(18,2)") * 100).cast("bigint")
+    cal = F.col("Calories").cast("bigint")
     return [
         half_away_mean(F.sum(steps), F.count(steps)).alias("AverageDailySteps"),
-        half_away_mean(F.sum(dist), F.count(dist)).alias("AverageTotalDistance"),
+        half_away_mean(F.sum(cents).cast("decimal(38,0)") / 100, F.count(cents)).alias("AverageTotalDistance"),
         half_away_mean(F.sum(cal), F.count(cal)).alias("AverageCalories"),
     ]
 
