@@ -188,10 +188,10 @@ def load_staged_results(
     staged = staging_files(files)
     not_on_watermark = ~F.col("dateFor").eqNullSafe(F.lit(watermark).cast("date"))
     if with_parsed_date(staged_records(staged)).where(not_on_watermark).isEmpty():
-        return LoadResult(empty_target_rows(spark), _no_rejects(spark), watermark, None)
+        return LoadResult(empty_target_rows(spark), no_rejects(spark), watermark, None)
     rows = to_target_rows(staged_batch_deltas(staged).where(not_on_watermark).drop("path"))
     appended, path = _archive_and_append(spark, rows, target, archive_root, run_time)
-    return LoadResult(appended, _no_rejects(spark), watermark, path)
+    return LoadResult(appended, no_rejects(spark), watermark, path)
 
 
 def load_from_table(
@@ -209,7 +209,7 @@ def load_from_table(
     """
     clean, quarantined = split_by_date_validity(records)
     quarantined.where(F.col("reason") == "bad_date").write.mode("errorifexists").parquet(f"{work_dir.rstrip('/')}/quarantine")
-    return load_records(spark, clean, _no_rejects(spark), target, f"{work_dir.rstrip('/')}/archive", run_time, start_date)
+    return load_records(spark, clean, no_rejects(spark), target, f"{work_dir.rstrip('/')}/archive", run_time, start_date)
 
 
 def bulk_append(files: DataFrame, target) -> tuple[DataFrame, DataFrame]:
@@ -368,5 +368,6 @@ def _stage(spark: SparkSession, rows: DataFrame, work_dir: str, name: str) -> Da
     return spark.read.parquet(path)
 
 
-def _no_rejects(spark: SparkSession) -> DataFrame:
+def no_rejects(spark: SparkSession) -> DataFrame:
+    """An empty report of rejected files."""
     return spark.createDataFrame([], "path string, reason string")
