@@ -213,6 +213,10 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+# Reference SQL (DuckDB): a round trip returns the records unchanged.
+RECORDS_SQL = "SELECT * FROM activity_days"
+
+
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily records as a headered CSV folder (overwriting it) and read it back."""
     out = run_folder(spark, "records-csv")

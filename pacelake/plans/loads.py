@@ -291,6 +291,46 @@ def repaired_rows(target_rows: DataFrame) -> DataFrame:
     return changed.unionByName(kept_zero).select(*TARGET_COLUMNS)
 
 
+# Reference SQL (DuckDB): the target's rows after the repair of re-appended watermark days.
+REPAIRED_TARGET_SQL = """
+WITH d AS (SELECT DISTINCT * FROM loaded_days),
+g AS (
+  SELECT id, dateFor, count(*) AS n,
+         bool_or(TotalStepsDiff <> 0 OR TotalDistanceDiff <> 0 OR CaloriesDiff <> 0) AS changed
+  FROM d GROUP BY id, dateFor
+)
+SELECT d.id, d.dateFor, d.TotalSteps, d.TotalDistance, d.Calories, d.TotalStepsDiff, d.TotalDistanceDiff, d.CaloriesDiff
+FROM d JOIN g ON d.id = g.id AND d.dateFor = g.dateFor
+WHERE NOT (g.n > 1 AND g.changed AND d.TotalStepsDiff = 0 AND d.TotalDistanceDiff = 0 AND d.CaloriesDiff = 0)
+"""
+
+# Reference SQL (DuckDB): rows an incremental load from the daily-records table appends.
+TABLE_LOAD_SQL = """
+WITH wm AS (SELECT coalesce(max(dateFor), DATE '2016-03-24') AS w FROM loaded_days),
+kept AS (
+  SELECT coalesce(Id, 0) AS Id, CAST(try_strptime(ActivityDate, '%m/%d/%Y') AS DATE) AS dateFor,
+         TotalSteps, TotalDistance, Calories
+  FROM activity_days
+  WHERE regexp_full_match(ActivityDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+    AND try_strptime(ActivityDate, '%m/%d/%Y') IS NOT NULL
+), batch AS (
+  SELECT kept.* FROM kept, wm WHERE kept.dateFor >= wm.w
+), lagged AS (
+  SELECT *, lag(TotalSteps) OVER s AS pS, lag(TotalDistance) OVER s AS pD, lag(Calories) OVER s AS pC
+  FROM batch
+  WINDOW s AS (PARTITION BY Id ORDER BY dateFor, TotalSteps NULLS FIRST, TotalDistance NULLS FIRST, Calories NULLS FIRST)
+)
+SELECT CAST(Id AS VARCHAR) AS id, dateFor,
+  CAST(coalesce(TotalSteps, 0) AS INTEGER) AS TotalSteps,
+  CAST(coalesce(TotalDistance, 0) AS DOUBLE) AS TotalDistance,
+  CAST(coalesce(Calories, 0) AS INTEGER) AS Calories,
+  CAST(coalesce(TotalSteps - pS, 0) AS INTEGER) AS TotalStepsDiff,
+  CAST(coalesce(TotalDistance - pD, 0) AS DOUBLE) AS TotalDistanceDiff,
+  CAST(coalesce(Calories - pC, 0) AS INTEGER) AS CaloriesDiff
+FROM lagged, wm WHERE lagged.dateFor > wm.w
+"""
+
+
 def repair_boundary_duplicates(spark: SparkSession, target, work_dir: str) -> DataFrame:
     """Overwrite the target with :func:`repaired_rows`, staged first because a dataset cannot be
     overwritten while it is being read."""
