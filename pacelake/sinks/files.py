@@ -18,7 +18,16 @@ _ROUND_TRIP = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-_READ_BACK = {**_ROUND_TRIP, "multiLine": "true", "mode": "FAILFAST", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+# Reading back: an unquoted empty field is null and a quoted "" is empty text.  The null marker is
+# set to a NUL character so that the quoted empty text is not taken for it.
+_READ_BACK = {
+    **_ROUND_TRIP,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "positiveInf": "Infinity",
+    "negativeInf": "-Infinity",
+    "nullValue": "\u0000",
+}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
