@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.operators.records import filter_since, spread, with_parsed_date
+from pacelake.operators.records import filter_since, with_parsed_date
 from pacelake.plans import daily, loads, summaries
 from pacelake.schemas import ACTIVITY_DAYS_SCHEMA, DELTAS_SCHEMA, TARGET_SCHEMA
 from pacelake.sinks import files as sink_files
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat daily-records table with its declared schema."""
     df = read_table(spark, data_dir, "activity_days")
-    return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ACTIVITY_DAYS_SCHEMA.fields]), "received_at")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ACTIVITY_DAYS_SCHEMA.fields])
 
 
 def loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def entity_trend(spark: SparkSession, data_dir: str, entity_id: str | None = Non
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed file tree as (path, length, content, modified_at), as a file listing gives it."""
-    return spread(read_table(spark, data_dir, "landing_files").select("path", "length", "content", "modified_at"), "path")
+    return read_table(spark, data_dir, "landing_files").select("path", "length", "content", "modified_at")
 
 
 def scan_json_array(spark: SparkSession, data_dir: str, lossy: bool = False) -> DataFrame:
@@ -173,7 +173,7 @@ def reconcile_target_with_rebuild(spark: SparkSession, data_dir: str) -> DataFra
     """Person-days where the incrementally loaded target differs from a full rebuild of the same history."""
     target = loaded_days(spark, data_dir)
     watermark = summaries.watermark_value(target)
-    records, _ = exports.accepted_export_records(loads.export_files(landed_files(spark, data_dir)))
+    records, _ = loads.staged_export_records(spark, landed_files(spark, data_dir))
     rebuilt = loads.full_rebuild_rows(records).where(F.col("dateFor") <= F.lit(watermark))
     return loads.reconcile(target, rebuilt)
 

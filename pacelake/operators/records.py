@@ -53,16 +53,3 @@ def null_key_as(col: str, value: int = 0) -> Column:
     """A key column whose nulls form one group under ``value``."""
     return F.coalesce(F.col(col), F.lit(value).cast("bigint")).alias(col)
 
-
-def spread(df: DataFrame, *by: str, partitions: int | None = None) -> DataFrame:
-    """Spread an under-split input over the cluster before CPU-heavy parsing.
-
-    A source read in fewer partitions than the cluster's default parallelism (one large row
-    group, say) is hash-partitioned on ``by`` (round-robin without it), so parsing runs on every
-    core.  A source already
-    split at least that finely is returned unchanged, so large inputs pay no extra shuffle.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *by) if by else df.repartition(target)

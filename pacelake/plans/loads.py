@@ -26,8 +26,9 @@ from pacelake.schemas import DEFAULT_START_DATE, DELTA_METRICS, TARGET_COLUMNS,
 from pacelake.sinks.files import archive_batch, read_csv, write_csv
 from pacelake.sinks.target import as_target_rows
 from pacelake.sources.delimited import positional_results, staged_records
-from pacelake.sources.exports import accepted_export_records
+from pacelake.sources.exports import decode_documents, parse_documents, typed_records
 from pacelake.sources.files import select_files
+from pacelake.workspace import run_folder
 
 EXPORTS_PREFIX = "exports/activity/"
 STAGING_PREFIX = "staging/"
@@ -45,6 +46,19 @@ class LoadResult:
     archive: str | None
 
 
+def staged_export_records(spark: SparkSession, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, rejected) of accepted export documents, parsed once and staged as a table.
+
+    Every later step of a load (the emptiness check, range sampling, the batch itself) then reads
+    the staged rows instead of decoding and parsing the documents again.
+    """
+    docs = parse_documents(decode_documents(export_files(files), lossy=True)).select("path", "status", "elements")
+    staged = _stage(spark, docs, run_folder(spark, "export-documents"), "documents")
+    records = typed_records(staged.where(F.col("status") == "ok"))
+    rejected = staged.where(F.col("status") != "ok").select("path", F.col("status").alias("reason"))
+    return records, rejected
+
+
 def export_files(files: DataFrame) -> DataFrame:
     """The JSON exports of a landed tree."""
     return select_files(files, prefix=EXPORTS_PREFIX, suffix=".json")
@@ -153,7 +167,7 @@ def incremental_load(
     ``results_YYYYMMDD_HHMMSS`` CSV, then appends the archive.  Writes nothing when no record is
     dated after the watermark, so a rerun on the same inputs appends nothing.
     """
-    return load_records(spark, *accepted_export_records(export_files(files)), target, archive_root, run_time, start_date)
+    return load_records(spark, *staged_export_records(spark, files), target, archive_root, run_time, start_date)
 
 
 def load_records(
@@ -168,12 +182,19 @@ def load_records(
     """Incremental load of already-typed records (Id, ActivityDate text, metrics) into the target."""
     target.ensure()
     watermark = watermark_value(target.read(), start_date)
+    report_rejected(rejected, archive_root, run_time)
     if not has_rows_after(records, watermark):
         return LoadResult(empty_target_rows(spark), rejected, watermark, None)
     appended, path = _archive_and_append(spark, incremental_batch(records, watermark), target, archive_root, run_time)
     return LoadResult(appended, rejected, watermark, path)
 
 
+def report_rejected(rejected: DataFrame, root: str, run_time: datetime.datetime) -> None:
+    """Write the rejected files of a run as ``rejected_YYYYMMDD_HHMMSS`` next to its archive, if any."""
+    if not rejected.isEmpty():
+        rejected.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/rejected_{run_time.strftime('%Y%m%d_%H%M%S')}")
+
+
 def load_staged_results(
     spark: SparkSession,
     files: DataFrame,
@@ -226,7 +247,7 @@ def bulk_append(files: DataFrame, target) -> tuple[DataFrame, DataFrame]:
 
 def full_rebuild(spark: SparkSession, files: DataFrame, target, start_date: str = DEFAULT_START_DATE) -> LoadResult:
     """Replace the target's contents with a rebuild from all accepted export records, in one overwrite."""
-    records, rejected = accepted_export_records(export_files(files))
+    records, rejected = staged_export_records(spark, files)
     target.overwrite(full_rebuild_rows(records, start_date))
     return LoadResult(target.read(), rejected, datetime.date.fromisoformat(start_date), None)
 
@@ -241,7 +262,7 @@ def upsert_batch_by_date(
     """
     target.ensure()
     watermark = watermark_value(target.read(), start_date)
-    records, _ = accepted_export_records(export_files(files))
+    records, _ = staged_export_records(spark, files)
     batch = _stage(spark, incremental_batch(records, watermark), work_dir, "batch")
     target.replace_dates(batch)
     return target.read()
@@ -258,7 +279,7 @@ def catchup_daily_loads(
     """
     target.ensure()
     watermark = watermark_value(target.read(), start_date)
-    records, _ = accepted_export_records(export_files(files))
+    records, _ = staged_export_records(spark, files)
     staged_path = f"{work_dir.rstrip('/')}/catchup"
     catchup_rows(records, watermark).write.mode("errorifexists").partitionBy("dateFor").parquet(staged_path)
     staged = spark.read.schema(TARGET_SCHEMA).parquet(staged_path).select(*TARGET_COLUMNS)
