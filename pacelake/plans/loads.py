@@ -90,8 +90,17 @@ def empty_target_rows(spark: SparkSession) -> DataFrame:
 def incremental_batch(records: DataFrame, watermark) -> DataFrame:
     """Target rows a load appends: records dated on or after the watermark, changes within that
     batch, then the watermark day itself left out as already loaded."""
-    batch = filter_since(with_parsed_date(records), "dateFor", watermark)
-    return to_target_rows(filter_after(metric_deltas(batch), "dateFor", watermark))
+    return batch_changes(dated_since(records, watermark), watermark)
+
+
+def dated_since(records: DataFrame, watermark) -> DataFrame:
+    """Records with a valid date on or after the watermark: person, date and the three metrics."""
+    return filter_since(with_parsed_date(records), "dateFor", watermark).select("Id", "dateFor", *DELTA_METRICS)
+
+
+def batch_changes(dated: DataFrame, watermark) -> DataFrame:
+    """Changes within a batch of dated records, without the watermark day, as target rows."""
+    return to_target_rows(filter_after(metric_deltas(dated), "dateFor", watermark))
 
 
 def has_rows_after(records: DataFrame, watermark) -> bool:
@@ -183,9 +192,11 @@ def load_records(
     target.ensure()
     watermark = watermark_value(target.read(), start_date)
     report_rejected(rejected, archive_root, run_time)
-    if not has_rows_after(records, watermark):
+    # Dates are parsed once: the batch's rows are staged, then checked and transformed.
+    dated = _stage(spark, dated_since(records, watermark), run_folder(spark, "load-batch"), "dated")
+    if dated.where(F.col("dateFor") > F.lit(watermark).cast("date")).isEmpty():
         return LoadResult(empty_target_rows(spark), rejected, watermark, None)
-    appended, path = _archive_and_append(spark, incremental_batch(records, watermark), target, archive_root, run_time)
+    appended, path = _archive_and_append(spark, batch_changes(dated, watermark), target, archive_root, run_time)
     return LoadResult(appended, rejected, watermark, path)
 
 
