@@ -389,26 +389,22 @@ def recover_from_archives(spark: SparkSession, files: DataFrame, target) -> tupl
 def reconcile(target_rows: DataFrame, rebuild_rows: DataFrame) -> DataFrame:
     """Person-days whose multiset of rows differs between the target and a rebuild.
 
-    Rows are counted per full row on each side (partial aggregation), compared with a full outer
-    join on all eight columns, and differing person-days report each side's row count.
+    Each side is counted per full row (partial aggregation), the counts are joined on all eight
+    columns, and one aggregation per person-day gives both sides' row counts and whether any
+    row's counts differ.  Values are compared exactly; neither side holds nulls.
     """
     cols = TARGET_COLUMNS
     t = target_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
     r = rebuild_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    joined = t.join(r, on=[t[c].eqNullSafe(r[c]) for c in cols], how="full_outer")
-    differing = joined.where(~F.coalesce(F.col("_t"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_r"), F.lit(0)))).select(
-        F.coalesce(t["id"], r["id"]).alias("id"), F.coalesce(t["dateFor"], r["dateFor"]).alias("dateFor")
-    ).distinct()
-    t_days = target_rows.groupBy("id", "dateFor").agg(F.count(F.lit(1)).alias("target_rows"))
-    r_days = rebuild_rows.groupBy("id", "dateFor").agg(F.count(F.lit(1)).alias("rebuild_rows"))
-    keys = ["id", "dateFor"]
-    out = differing.join(t_days, on=keys, how="left").join(r_days, on=keys, how="left")
-    return out.select(
-        "id",
-        "dateFor",
-        F.coalesce("target_rows", F.lit(0)).cast("bigint").alias("target_rows"),
-        F.coalesce("rebuild_rows", F.lit(0)).cast("bigint").alias("rebuild_rows"),
+    joined = t.join(r, on=cols, how="full_outer").select(
+        "id", "dateFor", F.coalesce("_t", F.lit(0)).alias("_t"), F.coalesce("_r", F.lit(0)).alias("_r")
     )
+    per_day = joined.groupBy("id", "dateFor").agg(
+        F.sum("_t").cast("bigint").alias("target_rows"),
+        F.sum("_r").cast("bigint").alias("rebuild_rows"),
+        F.max((F.col("_t") != F.col("_r")).cast("int")).alias("_differs"),
+    )
+    return per_day.where(F.col("_differs") == 1).drop("_differs")
 
 
 def late_records_skipped(records: DataFrame, target_rows: DataFrame, watermark, start_date: str = DEFAULT_START_DATE) -> DataFrame:
