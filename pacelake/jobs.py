@@ -178,6 +178,11 @@ def reconcile_target_with_rebuild(spark: SparkSession, data_dir: str) -> DataFra
     return loads.reconcile(target, rebuilt)
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per archived load: accepted or not, rows, persons and date range it appended."""
+    return loads.load_history(landed_files(spark, data_dir))
+
+
 def late_records_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records the global watermark keeps out of the target for good."""
     target = loaded_days(spark, data_dir)

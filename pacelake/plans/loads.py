@@ -382,6 +382,38 @@ def recover_from_archives(spark: SparkSession, files: DataFrame, target) -> tupl
     return target.read(), rejected
 
 
+def load_history(files: DataFrame) -> DataFrame:
+    """One row per archived load: whether its file passes the type check, and what it appended.
+
+    ``rows``, ``persons`` and the date range are null for an archive that fails the check (a
+    bulk append would reject it whole).  The run stamp comes from the archive's name.
+    """
+    archives = archive_files(files)
+    rows, rejected = positional_results(archives)
+    per_file = rows.groupBy("path").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("id").alias("persons"),
+        F.min("dateFor").alias("first_day"),
+        F.max("dateFor").alias("last_day"),
+    )
+    listed = archives.select(
+        "path", F.to_timestamp(F.regexp_extract("path", r"results_([0-9]{8}_[0-9]{6})", 1), "yyyyMMdd_HHmmss").alias("run_at")
+    )
+    return (
+        listed.join(rejected.select("path", F.lit(False).alias("_bad")), "path", "left")
+        .join(per_file, "path", "left")
+        .select(
+            "path",
+            "run_at",
+            F.col("_bad").isNull().alias("accepted"),
+            F.coalesce("rows", F.when(F.col("_bad").isNull(), F.lit(0))).cast("bigint").alias("rows"),
+            F.col("persons").cast("bigint").alias("persons"),
+            "first_day",
+            "last_day",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Checks against the target
 

@@ -216,3 +216,19 @@ def test_load_from_table_quarantines_bad_dates(spark, folder, tmp_dir):
     _assert_same(_rows(result.appended), want)
     bad = spark.read.parquet(f"{tmp_dir}/quarantine")
     assert bad.where(F.col("reason") != "bad_date").count() == 0
+
+
+def test_load_history_summarizes_each_archive(spark, folder):
+    got = {r.path: r for r in jobs.load_history(spark, str(folder)).collect()}
+    for path, content in _py_files(folder):
+        if not (path.startswith("results/results_") and path.endswith(".csv")):
+            continue
+        rows = brute.positional_archive(content)
+        r = got.pop(path)
+        assert r.run_at == datetime.datetime.strptime(path[len("results/results_"):-4], "%Y%m%d_%H%M%S")
+        if rows is None:
+            assert (r.accepted, r.rows, r.persons) == (False, None, None)
+        else:
+            assert r.accepted and r.rows == len(rows) and r.persons == len({x[0] for x in rows})
+            assert (r.first_day, r.last_day) == (min(x[1] for x in rows), max(x[1] for x in rows))
+    assert not got
