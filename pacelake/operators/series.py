@@ -15,9 +15,9 @@ say), that one task holds that share of the data.  This operator keeps every tas
 4. The runs are written once to a table in the session's shared checkpoint folder.  The range
    assignment is then fixed on storage, read twice without being recomputed (a range exchange
    is not reused across branches), and survives a lost executor.
-5. The first row of a run takes the last row of the same key in the nearest earlier partition.
-   Those last rows form a small table (one row per run) that a window over the key stitches in
-   order; a join hands the values to the first rows.
+5. Only the first run of a partition can continue a key from an earlier partition.  One row per
+   partition (its first key and last row) is enough to stitch them, so that carry table is
+   bounded by the partition count and broadcast to the runs.
 
 The order columns must include every value column whose change is computed.  Rows tied on the
 whole sort key are then identical in their values, so the change of a copy is 0 whichever copy
@@ -36,7 +36,6 @@ from pacelake.workspace import run_folder
 _SRC = "_input_part"
 _PART = "_range_part"
 _HEAD = "_run_head"
-_TAIL = "_run_tail"
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -89,23 +88,31 @@ def series_changes(
         _PART,
         *[F.lag(v).over(run).alias(_prev(v)) for v in values],
         F.lag(F.lit(1)).over(run).isNull().alias(_HEAD),
-        F.lead(F.lit(1)).over(run).isNull().alias(_TAIL),
     )
 
     # 4. Materialize the runs once (both branches below read them).
     local = _materialize(local)
 
-    # 5. Stitch runs that continue a key from an earlier partition.  The carry table holds one
-    # row per run; the join keeps the window's partitioning on (key, partition).
-    tails = local.where(F.col(_TAIL)).select(*keys, _PART, *[F.col(v).alias(_last(v)) for v in values])
-    across = Window.partitionBy(*keys).orderBy(_PART)
-    carry = tails.select(
-        *keys,
+    # 5. Stitch runs that continue a key from an earlier partition.  Only the first run of a
+    # partition can: it continues when the last row before the partition (the last row of the
+    # nearest non-empty earlier partition) has the same key.  One aggregation per partition gives
+    # its first key and last row, so the carry table has at most one row per partition: its size
+    # is bounded by the partition count, not the data, and it is broadcast.
+    bounds = local.groupBy(_PART).agg(
+        F.min(F.struct(*[F.col(k) for k in keys])).alias("_first"),
+        F.max(F.struct(*[F.col(c) for c in cols])).alias("_last_row"),
+    )
+    in_order = Window.orderBy(_PART)  # one row per partition
+    linked = bounds.select(_PART, "_first", F.lag("_last_row").over(in_order).alias("_before"))
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & (F.col("_before")[k] == F.col("_first")[k])
+    carry = linked.where(F.col("_before").isNotNull() & same_key).select(
+        *[F.col("_first")[k].alias(k) for k in keys],
         _PART,
-        F.lag(F.lit(True)).over(across).alias("_carried"),
-        *[F.lag(_last(v)).over(across).alias(_last(v)) for v in values],
-    ).where(F.col("_carried"))
-    stitched = local.join(carry.drop("_carried"), on=[*keys, _PART], how="left")
+        *[F.col("_before")[v].alias(_last(v)) for v in values],
+    )
+    stitched = local.join(F.broadcast(carry), on=[*keys, _PART], how="left")
 
     changes = [
         F.coalesce(

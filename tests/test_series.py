@@ -119,3 +119,15 @@ def test_golden_leaderboard_order_and_rounding(spark):
         (4000000001, 350.0, 0.5, 1425.0),
         (7, 300.0, 0.5, 1300.0),
     ]
+
+
+def test_copies_and_empty_range_partitions(spark):
+    day = datetime.date(2016, 4, 1)
+    rows = ([(1, day, 5, 1.0, 100)] * 60 + [(1, day, 7, 1.5, 120)] * 60
+            + [(1, day + datetime.timedelta(days=1), None, 2.0, 90)] * 30 + [(2, day, 1, 0.1, 10)] * 3)
+    metrics = ["TotalSteps", "TotalDistance", "Calories"]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    out = series_changes(df, ["Id"], ["dateFor", *metrics], metrics, partitions=40)
+    got = [tuple(r) for r in out.collect()]
+    want = [(d[1], d[2], *d[9][2:5], d[6], d[7], d[8]) for d in brute.deltas(rows)]
+    assert not diff_multisets(got, want), diff_multisets(got, want)
