@@ -107,3 +107,13 @@ def positional_results(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         raw = F.trim(F.element_at(parts, i + 1))
         cols.append(F.when(raw != "", _typed_field(raw, field.dataType)).alias(field.name))
     return exploded.select("path", *cols), rejected
+
+
+def scan_csv_folder(spark, root: str) -> DataFrame:
+    """Typed rows of every ``.csv`` file below a folder, fields matched by each file's header.
+
+    Fails with Spark's path-not-found error when the folder does not exist.
+    """
+    from pacelake.sources.files import read_file_tree, select_files
+
+    return staged_records(select_files(read_file_tree(spark, root), suffix=".csv"))

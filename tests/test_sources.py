@@ -148,3 +148,16 @@ def test_target_is_created_once_and_left_alone(spark, tmp_dir):
     target.append(spark.createDataFrame([("1", datetime.date(2016, 4, 1), 1, 1.0, 1, 0, 0.0, 0)], TARGET_SCHEMA))
     target.ensure()
     assert target.read().count() == 1
+
+
+def test_scan_csv_folder_reads_live_files_and_fails_when_missing(spark, tmp_dir):
+    from pacelake.sources.delimited import scan_csv_folder
+
+    root = tmp_dir[len("file:"):] if tmp_dir.startswith("file:") else tmp_dir
+    os.makedirs(os.path.join(root, "staging"), exist_ok=True)
+    with open(os.path.join(root, "staging", "b.csv"), "wb") as fh:
+        fh.write(b"Id,ActivityDate,TotalSteps\n 7 , 3/25/2016 ,12.0\n")
+    rows = scan_csv_folder(spark, f"{tmp_dir}/staging").collect()
+    assert [(r.path, r.Id, r.ActivityDate, r.TotalSteps) for r in rows] == [("b.csv", 7, "3/25/2016", 12.0)]
+    with pytest.raises(AnalysisException):
+        scan_csv_folder(spark, f"{tmp_dir}/nowhere").collect()
