@@ -43,19 +43,28 @@ def _drop_invalid_utf8(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
 
 
+REPLACEMENT_CHAR = "\ufffd"
+
+
 def decode_documents(files: DataFrame, lossy: bool) -> DataFrame:
     """Add ``invalid_bytes`` and ``text`` to a (path, content, ...) frame.
 
-    Valid UTF-8, the common case, is decoded by a plain cast on the JVM.  Only documents with
-    invalid bytes pass through the Arrow-batched decoder (lossy) or get a null text (strict).
+    Valid UTF-8, the common case, is decoded by a plain cast on the JVM.  Strict decoding gives
+    other documents a null text.  Lossy decoding marks each invalid sequence with U+FFFD and
+    removes the marks, also on the JVM; only a document that has invalid bytes and also a
+    genuine U+FFFD of its own goes through the Arrow-batched decoder, so that character is kept.
     """
     raw = F.col("content").cast("string")
     tagged = files.withColumn("invalid_bytes", ~F.is_valid_utf8(raw))
     if not lossy:
         return tagged.withColumn("text", F.when(~F.col("invalid_bytes"), raw))
+    own_mark = F.instr(raw, REPLACEMENT_CHAR) > 0
     clean = tagged.where(~F.col("invalid_bytes")).withColumn("text", raw)
-    dirty = tagged.where(F.col("invalid_bytes")).withColumn("text", _drop_invalid_utf8(F.col("content")))
-    return clean.unionByName(dirty)
+    marked = tagged.where(F.col("invalid_bytes") & ~own_mark).withColumn(
+        "text", F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(""))
+    )
+    dirty = tagged.where(F.col("invalid_bytes") & own_mark).withColumn("text", _drop_invalid_utf8(F.col("content")))
+    return clean.unionByName(marked).unionByName(dirty)
 
 
 def _has_bad_date(elements: Column) -> Column:

@@ -161,3 +161,26 @@ def test_scan_csv_folder_reads_live_files_and_fails_when_missing(spark, tmp_dir)
     assert [(r.path, r.Id, r.ActivityDate, r.TotalSteps) for r in rows] == [("b.csv", 7, "3/25/2016", 12.0)]
     with pytest.raises(AnalysisException):
         scan_csv_folder(spark, f"{tmp_dir}/nowhere").collect()
+
+
+@pytest.mark.parametrize(
+    "raw",
+    [
+        b"a\xffb",
+        b"x\xe2\x82y",
+        b"\xed\xa0\x80z",
+        b"\xc0\xaf!",
+        b"\xf0\x9f\x98",
+        b"\xf4\x90\x80\x80q",
+        b"\xe2\x82\xac\xff\xe2\x82\xac",
+        b"\xef\xbf\xbd kept \xff",
+        b"\x80\x80\x80",
+    ],
+)
+def test_lossy_decoding_drops_exactly_the_invalid_bytes(spark, raw):
+    from pacelake.sources.exports import decode_documents
+
+    # Deliberately corrupted bytes, made up for the test.
+    files = _files(spark, [("d.json", raw)])
+    got = decode_documents(files, lossy=True).select("text").first()[0]
+    assert got == raw.decode("utf-8", errors="ignore")
