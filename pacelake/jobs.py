@@ -218,7 +218,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
-# Reference SQL (DuckDB): a round trip returns the records unchanged.
+# DuckDB SQL stating that a CSV round trip returns the records unchanged.
 RECORDS_SQL = "SELECT * FROM activity_days"
 
 

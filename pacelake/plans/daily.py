@@ -40,7 +40,7 @@ def daily_deltas(records: DataFrame) -> DataFrame:
     return metric_deltas(with_parsed_date(records))
 
 
-# Reference SQL (DuckDB) for daily_deltas over the activity_days table.
+# DuckDB SQL stating the daily changes over the activity_days table, used to test the job.
 DAILY_DELTAS_SQL = """
 WITH kept AS (
   SELECT coalesce(Id, 0) AS Id,

@@ -323,7 +323,7 @@ def repaired_rows(target_rows: DataFrame) -> DataFrame:
     return changed.unionByName(kept_zero).select(*TARGET_COLUMNS)
 
 
-# Reference SQL (DuckDB): the target's rows after the repair of re-appended watermark days.
+# DuckDB SQL stating the target's rows after the repair of re-appended watermark days.
 REPAIRED_TARGET_SQL = """
 WITH d AS (SELECT DISTINCT * FROM loaded_days),
 g AS (
@@ -336,7 +336,7 @@ FROM d JOIN g ON d.id = g.id AND d.dateFor = g.dateFor
 WHERE NOT (g.n > 1 AND g.changed AND d.TotalStepsDiff = 0 AND d.TotalDistanceDiff = 0 AND d.CaloriesDiff = 0)
 """
 
-# Reference SQL (DuckDB): rows an incremental load from the daily-records table appends.
+# DuckDB SQL stating the rows an incremental load from the daily-records table appends.
 TABLE_LOAD_SQL = """
 WITH wm AS (SELECT coalesce(max(dateFor), DATE '2016-03-24') AS w FROM loaded_days),
 kept AS (

@@ -195,7 +195,7 @@ def approx_entities_per_day(records: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each summary returns over the source tables.
+# DuckDB SQL stating what each summary returns over the source tables, used to test the jobs.
 
 # DuckDB test of a valid month/day/year text in column ActivityDate.
 VALID_MDY_SQL = (

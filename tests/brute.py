@@ -1,4 +1,4 @@
-"""Plain-Python versions of the file parsers, used as brute-force oracles on small inputs."""
+"""Plain-Python versions of the file parsers, used as brute-force checks on small inputs."""
 
 from __future__ import annotations
 
