@@ -71,24 +71,34 @@ def _has_bad_date(elements: Column) -> Column:
     return F.exists(elements, lambda x: x["ActivityDate"].isNotNull() & ~is_valid_mdy(x["ActivityDate"]))
 
 
+# The text is parsed inside a two-element array with an empty array as sentinel, so that a
+# document is accepted only when it is exactly one JSON array: text after the array makes the
+# parse fail or changes the element count, whereas Spark ignores text after a root value.
+_SENTINEL_OPEN = "["
+_SENTINEL_CLOSE = ",[]]"
+_WRAPPED_SCHEMA = f"array<{ELEMENTS_SCHEMA}>"
+
+
 def parse_documents(decoded: DataFrame) -> DataFrame:
-    """Add ``elements`` (null unless the text is one JSON array of objects) and ``status``.
+    """Add ``elements`` (null unless the text is exactly one JSON array of objects) and ``status``.
 
     ``status`` is ``unreadable``, ``bad_date`` (some present, non-null ActivityDate is not a
     valid month/day/year text) or ``ok``; ``records`` counts the elements and ``dated`` those
     with a valid date, both null when unreadable.
     """
     text = F.col("text")
-    arr = F.from_json(text, ELEMENTS_SCHEMA)
+    wrapped = F.from_json(F.concat(F.lit(_SENTINEL_OPEN), text, F.lit(_SENTINEL_CLOSE)), _WRAPPED_SCHEMA)
+    parsed = decoded.withColumn("_wrapped", wrapped)
+    w = F.col("_wrapped")
+    arr = w[0]
     readable = (
         text.isNotNull()
-        & text.rlike(r"^\s*\[")
-        & text.rlike(r"\]\s*\z")
-        & F.json_array_length(text).isNotNull()
+        & (F.size(w) == 2)
+        & (F.size(w[1]) == 0)
         & arr.isNotNull()
         & ~F.exists(arr, lambda x: x.isNull())
     )
-    parsed = decoded.withColumn("elements", F.when(readable, arr))
+    parsed = parsed.withColumn("elements", F.when(readable, arr)).drop("_wrapped")
     el = F.col("elements")
     return parsed.select(
         "*",

@@ -59,6 +59,8 @@ def test_json_documents_are_accepted_or_rejected_whole(spark):
         ("byte.json", b'[{"Id": 3, "ActivityDate": "3\xff/25/2016"}]'),
         ("scalar.json", b'[{"Id": 4}, 5]'),
         ("object.json", b'{"Id": 5}'),
+        ("trailing.json", b'[{"Id": 6}] ]'),
+        ("two.json", b'[{"Id": 7}][{"Id": 8}]'),
     ]
     files = _files(spark, docs)
     strict, rejected = scan_json_array(files)
@@ -71,6 +73,7 @@ def test_json_documents_are_accepted_or_rejected_whole(spark):
     ], key=repr)
     assert {r.path: r.reason for r in rejected.collect()} == {
         "truncated.json": "unreadable", "byte.json": "invalid_utf8", "scalar.json": "unreadable", "object.json": "unreadable",
+        "trailing.json": "unreadable", "two.json": "unreadable",
     }
     lossy, _ = scan_json_array(files, lossy=True)
     assert ("byte.json", 3, "3/25/2016") in {(r.path, r.Id, r.ActivityDate) for r in lossy.collect()}
