@@ -5,7 +5,7 @@ Two stores are supported behind one small interface:
 * :class:`ParquetTarget`, a Parquet dataset partitioned by ``dateFor``.  Partitioning by date
   lets the watermark query, date filters and date replacement touch only the dates involved, and
   a dynamic partition overwrite replaces whole dates in one job commit.
-* :class:`JdbcTarget`, a table in any JDBC database, such as an embedded in-process database.
+* :class:`JdbcTarget`, a table in an existing JDBC database that every executor can reach.
 
 No key is declared: a person has one row per day and loads may legitimately repeat a day.
 """

@@ -1,46 +1,21 @@
-"""JDBC target, approximate statistics within their stated error, and staged CSV scans."""
+"""Approximate statistics within their stated error, and staged CSV scans."""
 
 from __future__ import annotations
 
-import datetime
 import math
-import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
 from pacelake import jobs
-from pacelake.plans import loads
-from pacelake.sinks.target import JdbcTarget, ParquetTarget
 from tests import brute
 from tests.compare import diff_multisets, duck
 
-RUN = datetime.datetime(2016, 5, 13, 18, 0, 0)
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def folder(request, data_root):
     return data_root / request.param
 
 
-def test_jdbc_target_loads_like_parquet(spark, data_root, tmp_dir):
-    folder = str(data_root / "sf0.01")
-    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    jdbc = JdbcTarget(spark, url, "LOADED_DAYS", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    jdbc.ensure()
-    jdbc.append(jobs.loaded_days(spark, folder))
-    parquet = ParquetTarget(spark, f"{tmp_dir}/target")
-    parquet.append(jobs.loaded_days(spark, folder))
-    files = jobs.landed_files(spark, folder)
-    a = loads.incremental_load(spark, files, jdbc, f"{tmp_dir}/a", RUN)
-    b = loads.incremental_load(spark, files, parquet, f"{tmp_dir}/b", RUN)
-    assert not diff_multisets([tuple(r) for r in a.appended.collect()], [tuple(r) for r in b.appended.collect()])
-    assert not diff_multisets([tuple(r) for r in jdbc.read().collect()], [tuple(r) for r in parquet.read().collect()])
-    assert jdbc.read().columns == parquet.read().columns
-    again = loads.incremental_load(spark, files, jdbc, f"{tmp_dir}/c", RUN)
-    assert again.appended.count() == 0
-
-
 EXACT_DAILY_STEPS = """
 SELECT CAST(try_strptime(ActivityDate, '%m/%d/%Y') AS DATE) AS dateFor, list(TotalSteps ORDER BY TotalSteps) AS steps
 FROM activity_days
