@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.workspace import run_folder
@@ -60,6 +60,7 @@ def series_changes(
     values: Sequence[str],
     suffix: str = "Diff",
     partitions: int | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the value minus the previous row's value in its series.
 
@@ -67,6 +68,10 @@ def series_changes(
     not be null (coalesce them first).  Order columns sort ascending with nulls first;
     ``values`` must be among ``order``.  One output row per input row, copies included;
     calendar gaps play no part.  Output columns are ``keys + order + changes``.
+
+    ``where`` keeps only the rows it holds for.  It is applied after the input-partition tag,
+    which Catalyst does not push filters through.  An expensive column (a parsed date, say) is
+    then computed once per row, not once in a pushed-down filter and again in the projection.
     """
     keys, order, values = list(keys), list(order), list(values)
     missing = [v for v in values if v not in order]
@@ -78,6 +83,8 @@ def series_changes(
 
     # 1-2. Balanced range partitions over the full sort key plus the input-partition tag.
     tagged = df.select(*cols, F.spark_partition_id().alias(_SRC))
+    if where is not None:
+        tagged = tagged.where(where)
     sort_key = [F.col(c).asc_nulls_first() for c in cols] + [F.col(_SRC)]
     ranged = tagged.repartitionByRange(n_parts, *sort_key).withColumn(_PART, F.spark_partition_id())
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.operators.records import null_key_as, with_parsed_date
+from pacelake.functions.dates import parse_mdy
+from pacelake.operators.records import null_key_as
 from pacelake.operators.series import series_changes
 from pacelake.schemas import DELTA_METRICS
 
@@ -22,11 +23,18 @@ DELTA_COLUMNS = ["Id", "dateFor", *DELTA_METRICS, *[m + "Diff" for m in DELTA_ME
 def metric_deltas(dated: DataFrame, key: str = "Id", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Changes of steps, distance and calories over a frame that already has ``dateFor``.
 
-    ``extra_keys`` split the series further (one file of a batch, say).  Null metrics become 0
-    after the changes are taken.  Output: ``extra_keys``, key, dateFor, metrics, changes.
+    Rows with a null ``dateFor`` are left out.  ``extra_keys`` split the series further (one file
+    of a batch, say).  Null metrics become 0 after the changes are taken.  Output:
+    ``extra_keys``, key, dateFor, metrics, changes.
     """
     slim = dated.select(*extra_keys, null_key_as(key), "dateFor", *DELTA_METRICS)
-    changed = series_changes(slim, keys=[*extra_keys, key], order=["dateFor", *DELTA_METRICS], values=DELTA_METRICS)
+    changed = series_changes(
+        slim,
+        keys=[*extra_keys, key],
+        order=["dateFor", *DELTA_METRICS],
+        values=DELTA_METRICS,
+        where=F.col("dateFor").isNotNull(),
+    )
     filled = [F.coalesce(F.col(m), F.lit(0).cast(slim.schema[m].dataType)).alias(m) for m in DELTA_METRICS]
     return changed.select(*extra_keys, key, "dateFor", *filled, *[m + "Diff" for m in DELTA_METRICS])
 
@@ -37,7 +45,8 @@ def daily_deltas(records: DataFrame) -> DataFrame:
     ``records`` has ``Id``, ``ActivityDate`` text and the metrics.  Rows whose date text is null or
     not valid month/day/year are left out.  One output row per kept row, copies included.
     """
-    return metric_deltas(with_parsed_date(records))
+    # The date is parsed once in a projection; metric_deltas drops the rows where it is null.
+    return metric_deltas(records.withColumn("dateFor", parse_mdy(F.col("ActivityDate"))))
 
 
 # DuckDB SQL stating the daily changes over the activity_days table, used to test the job.
