@@ -232,3 +232,17 @@ def test_load_history_summarizes_each_archive(spark, folder):
             assert r.accepted and r.rows == len(rows) and r.persons == len({x[0] for x in rows})
             assert (r.first_day, r.last_day) == (min(x[1] for x in rows), max(x[1] for x in rows))
     assert not got
+
+
+def test_catchup_resumes_from_the_targets_watermark(spark, data_root, tmp_dir):
+    folder = data_root / "sf0.01"
+    files = jobs.landed_files(spark, str(folder))
+    full = _copy_target(spark, folder, f"{tmp_dir}/full")
+    appended = loads.catchup_daily_loads(spark, files, full, f"{tmp_dir}/full")
+    days = sorted({r.dateFor for r in appended.select("dateFor").distinct().collect()})
+    # A run that stopped after its first three days left only those days in the target.
+    stopped = _copy_target(spark, folder, f"{tmp_dir}/stopped")
+    stopped.append(appended.where(F.col("dateFor") <= F.lit(days[2])))
+    resumed = loads.catchup_daily_loads(spark, files, stopped, f"{tmp_dir}/stopped")
+    assert sorted({r.dateFor for r in resumed.select("dateFor").distinct().collect()}) == days[3:]
+    _assert_same(_rows(stopped.read()), _rows(full.read()))
