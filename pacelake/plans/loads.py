@@ -23,7 +23,7 @@ from pacelake.operators.records import filter_after, filter_since, with_parsed_d
 from pacelake.plans.daily import metric_deltas
 from pacelake.plans.summaries import split_by_date_validity, watermark_value
 from pacelake.schemas import DEFAULT_START_DATE, DELTA_METRICS, TARGET_COLUMNS, TARGET_SCHEMA
-from pacelake.sinks.files import archive_batch, read_csv, write_csv
+from pacelake.sinks.files import archive_batch, read_csv
 from pacelake.sinks.target import as_target_rows
 from pacelake.sources.delimited import positional_results, staged_records
 from pacelake.sources.exports import decode_documents, parse_documents, typed_records
