@@ -2,22 +2,23 @@
 
 A series is the rows sharing the key columns, ordered by the order columns.  The textbook plan,
 ``lag(...).over(Window.partitionBy(key).orderBy(...))``, sends every row of a key to one task.
-When one key holds a large share of all rows (a shared demo account sending many records a day,
-say), that one task holds that share of the data.  This operator keeps every task bounded:
-
-1. Each row is tagged with the input partition it was read from.  The tag is the last sort
-   column, so even a large group of identical rows is spread over many sort keys (at most one
-   input split's worth per key).
-2. Rows are range-partitioned on the full sort key (key, order columns, tag).  Range bounds are
-   sampled from the data, so a key with many rows spans many partitions.
-3. Within a partition, each run of one key takes its previous values from a window over
-   (key, partition): at most one partition's rows.
-4. The runs are written once to a table in the session's shared checkpoint folder.  The range
-   assignment is then fixed on storage, read twice without being recomputed (a range exchange
-   is not reused across branches), and survives a lost executor.
-5. Only the first run of a partition can continue a key from an earlier partition.  One row per
-   partition (its first key and last row) is enough to stitch them, so that carry table is
-   bounded by the partition count and broadcast to the runs.
+That is fine for keys no larger than an average partition.  A key holding a large share of all
+rows (a shared demo account sending many records a day, say) would put that share in one task.
+So the operator splits the work:
+
+1. The input is tagged with the partition each row was read from and written once, narrow, to a
+   table in the session's shared checkpoint folder.  The branches below read it without
+   re-reading or re-parsing the source, and it survives a lost executor.
+2. Rows are counted per key (partial aggregation).  Hot keys are those with more rows than an
+   average partition (total rows / partitions); there are at most as many hot keys as
+   partitions, so the hot-key table has a proven bound and is broadcast.
+3. Cold keys take the textbook window: one shuffle, each task bounded by an average partition.
+4. Hot keys take a range-partitioned plan.  Rows are range-partitioned on the full sort key
+   (key, order columns, input-partition tag), so even a large group of identical rows is spread
+   over many partitions.  Each (key, partition) run takes previous values from a window.  The
+   runs are staged once.  Only the first run of a partition can continue a key from an earlier
+   partition, so one row per partition (its first key and last row) stitches the runs.  That
+   table is bounded by the partition count and broadcast.
 
 The order columns must include every value column whose change is computed.  Rows tied on the
 whole sort key are then identical in their values, so the change of a copy is 0 whichever copy
@@ -38,9 +39,9 @@ _PART = "_range_part"
 _HEAD = "_run_head"
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write the runs once to a table in the shared checkpoint folder and read them back."""
-    path = run_folder(df.sparkSession, "series-runs")
+def _materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write rows once to a table in the shared checkpoint folder and read them back."""
+    path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -81,14 +82,43 @@ def series_changes(
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     types = {v: df.schema[v].dataType for v in values}
 
-    # 1-2. Balanced range partitions over the full sort key plus the input-partition tag.
+    # 1. One narrow, tagged copy of the input.
     tagged = df.select(*cols, F.spark_partition_id().alias(_SRC))
     if where is not None:
         tagged = tagged.where(where)
+    staged = _materialize(tagged, "series-input")
+
+    # 2. Hot keys: more rows than an average partition; at most n_parts of them.
+    limit = staged.count() / n_parts
+    counts = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = _materialize(counts.where(F.col("_rows") > F.lit(limit)).select(*keys), "series-hot-keys")
+    if hot.isEmpty():
+        return _within_keys(staged, keys, order, values, types, suffix)
+    cold_rows = staged.join(F.broadcast(hot), on=keys, how="left_anti")
+    hot_rows = staged.join(F.broadcast(hot), on=keys, how="left_semi")
+    return _within_keys(cold_rows, keys, order, values, types, suffix).unionByName(
+        _across_partitions(hot_rows, keys, order, values, types, suffix, n_parts)
+    )
+
+
+def _changes(values, types, suffix, prev_value):
+    return [
+        F.coalesce(F.col(v) - prev_value(v), F.lit(0).cast(types[v])).alias(v + suffix) for v in values
+    ]
+
+
+def _within_keys(rows: DataFrame, keys, order, values, types, suffix) -> DataFrame:
+    """3. The textbook window, for keys no larger than an average partition."""
+    series = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order], _SRC)
+    return rows.select(*keys, *order, *_changes(values, types, suffix, lambda v: F.lag(v).over(series)))
+
+
+def _across_partitions(rows: DataFrame, keys, order, values, types, suffix, n_parts: int) -> DataFrame:
+    """4. Range-partitioned runs stitched across partition boundaries, for hot keys."""
+    cols = keys + order
     sort_key = [F.col(c).asc_nulls_first() for c in cols] + [F.col(_SRC)]
-    ranged = tagged.repartitionByRange(n_parts, *sort_key).withColumn(_PART, F.spark_partition_id())
+    ranged = rows.repartitionByRange(n_parts, *sort_key).withColumn(_PART, F.spark_partition_id())
 
-    # 3. Previous values within each (key, partition) run.
     run = Window.partitionBy(*keys, _PART).orderBy(*[F.col(c).asc_nulls_first() for c in order], _SRC)
     local = ranged.select(
         *cols,
@@ -96,15 +126,11 @@ def series_changes(
         *[F.lag(v).over(run).alias(_prev(v)) for v in values],
         F.lag(F.lit(1)).over(run).isNull().alias(_HEAD),
     )
+    # Both branches below read the runs, which are written once.
+    local = _materialize(local, "series-runs")
 
-    # 4. Materialize the runs once (both branches below read them).
-    local = _materialize(local)
-
-    # 5. Stitch runs that continue a key from an earlier partition.  Only the first run of a
-    # partition can: it continues when the last row before the partition (the last row of the
-    # nearest non-empty earlier partition) has the same key.  One aggregation per partition gives
-    # its first key and last row, so the carry table has at most one row per partition: its size
-    # is bounded by the partition count, not the data, and it is broadcast.
+    # The first run of a partition continues a key when the last row before the partition (the
+    # last row of the nearest non-empty earlier partition) has the same key.
     bounds = local.groupBy(_PART).agg(
         F.min(F.struct(*[F.col(k) for k in keys])).alias("_first"),
         F.max(F.struct(*[F.col(c) for c in cols])).alias("_last_row"),
@@ -121,11 +147,7 @@ def series_changes(
     )
     stitched = local.join(F.broadcast(carry), on=[*keys, _PART], how="left")
 
-    changes = [
-        F.coalesce(
-            F.col(v) - F.when(F.col(_HEAD), F.col(_last(v))).otherwise(F.col(_prev(v))),
-            F.lit(0).cast(types[v]),
-        ).alias(v + suffix)
-        for v in values
-    ]
-    return stitched.select(*cols, *changes)
+    def prev(v: str) -> Column:
+        return F.when(F.col(_HEAD), F.col(_last(v))).otherwise(F.col(_prev(v)))
+
+    return stitched.select(*cols, *_changes(values, types, suffix, prev))
