@@ -62,6 +62,7 @@ def series_changes(
     suffix: str = "Diff",
     partitions: int | None = None,
     where: Column | None = None,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the value minus the previous row's value in its series.
 
@@ -73,6 +74,9 @@ def series_changes(
     ``where`` keeps only the rows it holds for.  It is applied after the input-partition tag,
     which Catalyst does not push filters through.  An expensive column (a parsed date, say) is
     then computed once per row, not once in a pushed-down filter and again in the projection.
+
+    ``stage_input=False`` skips the narrow copy of the input, for inputs that are already a
+    staged table and cheap to read twice.
     """
     keys, order, values = list(keys), list(order), list(values)
     missing = [v for v in values if v not in order]
@@ -86,14 +90,16 @@ def series_changes(
     tagged = df.select(*cols, F.spark_partition_id().alias(_SRC))
     if where is not None:
         tagged = tagged.where(where)
-    staged = _materialize(tagged, "series-input")
+    staged = _materialize(tagged, "series-input") if stage_input else tagged
 
-    # 2. Hot keys: more rows than an average partition; at most n_parts of them.
+    # 2. Hot keys: more rows than an average partition.  At most n_parts keys can qualify, so
+    # the list reaching the driver is bounded by the partition count, never by the data.
     limit = staged.count() / n_parts
     counts = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = _materialize(counts.where(F.col("_rows") > F.lit(limit)).select(*keys), "series-hot-keys")
-    if hot.isEmpty():
+    hot_keys = counts.where(F.col("_rows") > F.lit(limit)).select(*keys).limit(n_parts).collect()
+    if not hot_keys:
         return _within_keys(staged, keys, order, values, types, suffix)
+    hot = df.sparkSession.createDataFrame(hot_keys, staged.select(*keys).schema)
     cold_rows = staged.join(F.broadcast(hot), on=keys, how="left_anti")
     hot_rows = staged.join(F.broadcast(hot), on=keys, how="left_semi")
     return _within_keys(cold_rows, keys, order, values, types, suffix).unionByName(

@@ -98,9 +98,9 @@ def dated_since(records: DataFrame, watermark) -> DataFrame:
     return filter_since(with_parsed_date(records), "dateFor", watermark).select("Id", "dateFor", *DELTA_METRICS)
 
 
-def batch_changes(dated: DataFrame, watermark) -> DataFrame:
+def batch_changes(dated: DataFrame, watermark, staged: bool = False) -> DataFrame:
     """Changes within a batch of dated records, without the watermark day, as target rows."""
-    return to_target_rows(filter_after(metric_deltas(dated), "dateFor", watermark))
+    return to_target_rows(filter_after(metric_deltas(dated, staged=staged), "dateFor", watermark))
 
 
 def has_rows_after(records: DataFrame, watermark) -> bool:
@@ -196,7 +196,7 @@ def load_records(
     dated = _stage(spark, dated_since(records, watermark), run_folder(spark, "load-batch"), "dated")
     if dated.where(F.col("dateFor") > F.lit(watermark).cast("date")).isEmpty():
         return LoadResult(empty_target_rows(spark), rejected, watermark, None)
-    appended, path = _archive_and_append(spark, batch_changes(dated, watermark), target, archive_root, run_time)
+    appended, path = _archive_and_append(spark, batch_changes(dated, watermark, staged=True), target, archive_root, run_time)
     return LoadResult(appended, rejected, watermark, path)
 
 
