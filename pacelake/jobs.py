@@ -123,7 +123,11 @@ def scan_json_array(spark: SparkSession, data_dir: str, lossy: bool = False) ->
     Writes the rows as a Parquet table and the rejected files as a report in a run folder.
     """
     out = run_folder(spark, "scan-json")
-    records, rejected = exports.scan_json_array(select_files(landed_files(spark, data_dir), suffix=".json"), lossy)
+    # Documents are decoded and parsed once; both outputs are read from the staged documents.
+    exports.scanned_documents(select_files(landed_files(spark, data_dir), suffix=".json"), lossy).write.parquet(
+        f"{out}/documents"
+    )
+    records, rejected = exports.split_documents(spark.read.parquet(f"{out}/documents"))
     records.write.parquet(f"{out}/records")
     rejected.write.parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/records")

@@ -131,19 +131,29 @@ def typed_records(docs: DataFrame) -> DataFrame:
     return rows.select("path", *typed)
 
 
+def scanned_documents(files: DataFrame, lossy: bool = False) -> DataFrame:
+    """One row per document: path, elements and the reason it is rejected (null when accepted)."""
+    docs = parse_documents(decode_documents(files, lossy=lossy))
+    reason = F.when(F.col("text").isNull(), F.lit("invalid_utf8")).when(
+        F.col("status") == "unreadable", F.lit("unreadable")
+    )
+    return docs.select("path", "elements", reason.alias("reason"))
+
+
+def split_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, rejected) of :func:`scanned_documents` rows."""
+    accepted = docs.where(F.col("reason").isNull())
+    rejected = docs.where(F.col("reason").isNotNull()).select("path", "reason")
+    return typed_records(accepted), rejected
+
+
 def scan_json_array(files: DataFrame, lossy: bool = False) -> tuple[DataFrame, DataFrame]:
     """(records, rejected) of JSON array documents; a document is rejected whole.
 
     Strict decoding (the default) rejects documents whose bytes are not valid UTF-8; lossy
     decoding drops the invalid bytes first.  ``rejected`` has (path, reason).
     """
-    docs = parse_documents(decode_documents(files, lossy=lossy))
-    reason = F.when(F.col("text").isNull(), F.lit("invalid_utf8")).when(
-        F.col("status") == "unreadable", F.lit("unreadable")
-    )
-    accepted = docs.where(reason.isNull())
-    rejected = docs.where(reason.isNotNull()).select("path", reason.alias("reason"))
-    return typed_records(accepted), rejected
+    return split_documents(scanned_documents(files, lossy=lossy))
 
 
 def accepted_export_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
