@@ -294,6 +294,7 @@ def catchup_daily_loads(
     staged_path = f"{work_dir.rstrip('/')}/catchup"
     catchup_rows(records, watermark).write.mode("errorifexists").partitionBy("dateFor").parquet(staged_path)
     staged = spark.read.schema(TARGET_SCHEMA).parquet(staged_path).select(*TARGET_COLUMNS)
+    # The loop runs over calendar days: a list bounded by the span of dates, not by the rows.
     days = [r[0] for r in staged.select("dateFor").distinct().orderBy("dateFor").collect()]
     appended_days = []
     for day in days:
