@@ -157,10 +157,11 @@ def extract_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes nothing when no record qualifies.  Rejected files are reported next to the batch.
     """
     watermark = summaries.watermark_value(loaded_days(spark, data_dir))
-    records, rejected = exports.accepted_export_records(loads.export_files(landed_files(spark, data_dir)))
+    records, rejected = loads.staged_export_records(spark, landed_files(spark, data_dir))
     batch = filter_since(with_parsed_date(records), "dateFor", watermark).select(*exports.RECORD_COLUMNS[:-1])
     out = run_folder(spark, "extract")
-    rejected.write.parquet(f"{out}/rejected")
+    if not rejected.isEmpty():
+        rejected.write.parquet(f"{out}/rejected")
     if batch.isEmpty():
         return spark.createDataFrame([], batch.schema)
     sink_files.write_csv(batch, f"{out}/batch")
