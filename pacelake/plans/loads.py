@@ -32,8 +32,11 @@ from pacelake.workspace import run_folder
 
 EXPORTS_PREFIX = "exports/activity/"
 STAGING_PREFIX = "staging/"
-# Archived results: results/results_YYYYMMDD_HHMMSS.csv
-ARCHIVE_PATTERN = r"^results/results_[0-9]{8}_[0-9]{6}\.csv\z"
+# Archived results: landed files results/results_YYYYMMDD_HHMMSS.csv, and the part files of the
+# archive folders this library writes, results_YYYYMMDD_HHMMSS/part-*.csv.
+ARCHIVE_PATTERN = (
+    r"^(results/results_[0-9]{8}_[0-9]{6}\.csv|(.*/)?results_[0-9]{8}_[0-9]{6}/part-[^/]*\.csv)\z"
+)
 
 
 @dataclass

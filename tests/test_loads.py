@@ -246,3 +246,17 @@ def test_catchup_resumes_from_the_targets_watermark(spark, data_root, tmp_dir):
     resumed = loads.catchup_daily_loads(spark, files, stopped, f"{tmp_dir}/stopped")
     assert sorted({r.dateFor for r in resumed.select("dateFor").distinct().collect()}) == days[3:]
     _assert_same(_rows(stopped.read()), _rows(full.read()))
+
+
+def test_interrupted_load_is_recovered_from_its_own_archive(spark, data_root, tmp_dir):
+    from pacelake.sources.files import read_file_tree
+
+    folder = data_root / "sf0.01"
+    files = jobs.landed_files(spark, str(folder))
+    finished = _copy_target(spark, folder, f"{tmp_dir}/finished")
+    result = loads.incremental_load(spark, files, finished, f"{tmp_dir}/archive", RUN)
+    # The other target stopped after the archive was written and before the append.
+    stopped = _copy_target(spark, folder, f"{tmp_dir}/stopped")
+    recovered, rejected = loads.recover_from_archives(spark, read_file_tree(spark, f"{tmp_dir}/archive"), stopped)
+    assert rejected.count() == 0 and result.appended.count() > 0
+    _assert_same(_rows(recovered), _rows(finished.read()))
