@@ -16,6 +16,8 @@ SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: With marks as separators too, only ASCII letters, digits and bytes above 127 make words.
+_IS_LETTER = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -63,9 +65,9 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> list[tuple[int, int]
     return out
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; a word never runs over the end of its text."""
-    word = _IS_WORD[data]
+    word = (_IS_WORD if marks else _IS_LETTER)[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
@@ -75,14 +77,17 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and for each text the index of its first word (one more at the end)."""
+def word_hashes(texts: pa.Array | pa.ChunkedArray, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and for each text the index of its first word (one more at the end).
+
+    Without ``marks``, ASCII marks separate words instead of belonging to them.
+    """
     data, offsets = text_bytes(texts)
     hashes, bounds, total = [], [np.zeros(1, np.int64)], 0
     for lo, hi in slices(offsets):
         own = offsets[lo : hi + 1] - offsets[lo]
         part = data[offsets[lo] : offsets[hi]]
-        start, end = word_spans(part, own)
+        start, end = word_spans(part, own, marks)
         powers, inverse = _position_powers(part.size)
         sums = np.zeros(part.size + 1, np.uint64)
         np.cumsum(_BYTE[part] * powers[: part.size], out=sums[1:])
