@@ -78,7 +78,7 @@ class LanguageModel:
             near = rows @ self.centroids.T
             best.append(near.argmax(axis=1))
             cosine.append(near.max(axis=1))
-        return np.concatenate(best), np.concatenate(cosine)
+        return np.concatenate(best or [np.zeros(0, np.int64)]), np.concatenate(cosine or [np.zeros(0)])
 
 
 def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
@@ -93,9 +93,10 @@ def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit_languages(texts: pa.Array, languages: list[str]) -> LanguageModel:
-    """Fit centroids to labelled texts; fails when there are none."""
+    """Fit centroids to labelled texts; without any, no text's language can be told, and none is rejected."""
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        nothing = np.zeros((1, HASHED), np.float32)
+        return LanguageModel(nothing[0], nothing, [UNDETERMINED], np.array([0.0]))
     counts = np.vstack([c.astype(np.float32) for c in trigram_counts(texts)])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
     rows, names = _unit(np.log1p(counts) * idf), np.array(languages)
@@ -116,7 +117,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")
     )
     table = rows.toArrow()
-    return fit_languages(table["text"].combine_chunks(), table["lang"].to_pylist())
+    return fit_languages(pa.array(table["text"].to_pylist(), pa.string()), table["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

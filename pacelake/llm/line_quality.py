@@ -94,10 +94,6 @@ def with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.hstack([features, before, after])
 
 
-def _log_add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.logaddexp(a, b)
-
-
 def chain_marginals(good: np.ndarray, bounds: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each line being good, and the expected number of each label pair in each text.
 
@@ -114,14 +110,14 @@ def chain_marginals(good: np.ndarray, bounds: np.ndarray, change: np.ndarray) ->
     for k in range(1, longest):
         at = first[: active[k]] + k
         for s in (0, 1):
-            ahead[at, s] += _log_add(ahead[at - 1, 0] + change[0, s], ahead[at - 1, 1] + change[1, s])
+            ahead[at, s] += np.logaddexp(ahead[at - 1, 0] + change[0, s], ahead[at - 1, 1] + change[1, s])
     for k in range(longest - 1, 0, -1):
         at = first[: active[k]] + k
         after = back[at] + unary[at]
         for s in (0, 1):
-            back[at - 1, s] = _log_add(after[:, 0] + change[s, 0], after[:, 1] + change[s, 1])
+            back[at - 1, s] = np.logaddexp(after[:, 0] + change[s, 0], after[:, 1] + change[s, 1])
     both = ahead + back
-    total = _log_add(both[:, 0], both[:, 1])
+    total = np.logaddexp(both[:, 0], both[:, 1])
     inner = np.ones(len(good), bool)
     inner[bounds[:-1][np.diff(bounds) > 0]] = False
     at = np.flatnonzero(inner)
@@ -155,9 +151,12 @@ class QualityModel:
 
 
 def fit_quality(texts: pa.Array, labels: np.ndarray) -> QualityModel:
-    """Fit the chain by gradient ascent on the likelihood of the lines' labels, then the curve."""
+    """Fit the chain by gradient ascent on the likelihood of the lines' labels, then the curve.
+
+    Without any labelled text, every text scores 0.5.
+    """
     if not len(labels):
-        raise ValueError("no labelled text to learn quality from")
+        return QualityModel(np.zeros(3 * FEATURES), np.zeros((2, 2)))
     features, _, bounds = line_features(texts)
     x, n = with_neighbours(features, bounds), np.diff(bounds)
     y = np.repeat(labels, n).astype(float)
@@ -189,7 +188,7 @@ def learn_quality(
     known = F.broadcast(bounded_sample(known, "_id", TRAINING_DOCUMENTS))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).join(known, "_id")
     table = rows.select("_text", F.col("_label").cast("int")).toArrow()
-    return fit_quality(table["_text"].combine_chunks(), table["_label"].to_numpy())
+    return fit_quality(pa.array(table["_text"].to_pylist(), pa.string()), table["_label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
@@ -199,7 +198,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = [shared.value.score(texts.slice(lo, 1024)) for lo in range(0, len(texts), 1024)]
-        return pa.array(np.concatenate(parts))
+        return pa.array(np.concatenate(parts or [np.zeros(0)]))
 
     return docs.select(*docs.columns, score(F.col(text_col).cast("string")).alias("quality_score"))
 

@@ -43,6 +43,11 @@ def _position_powers(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """A copy of UTF-8 bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offset of each text in them; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
