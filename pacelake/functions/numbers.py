@@ -12,7 +12,9 @@ _PARSE_DECIMAL = "decimal(38,10)"
 def whole_number(text: Column) -> Column:
     """A whole number from text such as 1234, "1234" or 1234.0; null for fractions, overflow or non-numbers."""
     dec = F.trim(text).try_cast(_PARSE_DECIMAL)
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    # Parsing rounds to ten places, so a fraction beyond them is looked for in the text itself.
+    fraction = F.trim(text).rlike(r"^[^eE]*\.[0-9]{10,}[1-9]")
+    return F.when((dec == F.floor(dec)) & ~fraction, dec.try_cast("bigint"))
 
 
 def real_number(text: Column) -> Column:

@@ -171,7 +171,9 @@ def extract_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_rebuild_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a target from all export records at once, each person's changes over the full history."""
     target = ParquetTarget(spark, run_folder(spark, "rebuilt-target"))
-    return loads.full_rebuild(spark, landed_files(spark, data_dir), target).appended
+    result = loads.full_rebuild(spark, landed_files(spark, data_dir), target)
+    result.rejected.write.parquet(run_folder(spark, "rebuild-rejected"))
+    return result.appended
 
 
 def reconcile_target_with_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,18 +194,22 @@ def late_records_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records the global watermark keeps out of the target for good."""
     target = loaded_days(spark, data_dir)
     watermark = summaries.watermark_value(target)
-    records, _ = exports.accepted_export_records(loads.export_files(landed_files(spark, data_dir)))
+    records, _ = loads.staged_export_records(spark, landed_files(spark, data_dir))
     return loads.late_records_skipped(records, target, watermark)
 
 
 def staged_csv_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transform on its own: per-person changes of each staged CSV batch, written as one results CSV per batch."""
+    """The transform on its own: per-person changes of each staged CSV batch, written as one results CSV per source path.
+
+    The files have the eight columns that loads read by position.
+    """
     staged = loads.staging_files(landed_files(spark, data_dir))
     if staged.isEmpty():
         raise FileNotFoundError("no staged CSV batch under staging/")
     deltas = loads.staged_batch_deltas(staged)
     out = run_folder(spark, "staged-results")
-    by_file = deltas.withColumn("batch", F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.csv$", ""))
+    results = loads.to_target_rows(deltas.drop("path")).columns
+    by_file = deltas.withColumnRenamed("path", "batch").select(*[F.col("Id" if c == "id" else c) for c in results], "batch")
     by_file.write.partitionBy("batch").options(header="true", dateFormat="yyyy-MM-dd").csv(out)
     return deltas
 

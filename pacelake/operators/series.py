@@ -96,7 +96,7 @@ def series_changes(
     # the list reaching the driver is bounded by the partition count, never by the data.
     limit = staged.count() / n_parts
     counts = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot_keys = counts.where(F.col("_rows") > F.lit(limit)).select(*keys).limit(n_parts).collect()
+    hot_keys = counts.where(F.col("_rows") > F.lit(limit)).select(*keys).collect()
     if not hot_keys:
         return _within_keys(staged, keys, order, values, types, suffix)
     hot = df.sparkSession.createDataFrame(hot_keys, staged.select(*keys).schema)

@@ -14,6 +14,7 @@ incremental history on such rows.
 from __future__ import annotations
 
 import datetime
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from pacelake.operators.records import filter_after, filter_since, with_parsed_d
 from pacelake.plans.daily import metric_deltas
 from pacelake.plans.summaries import split_by_date_validity, watermark_value
 from pacelake.schemas import DEFAULT_START_DATE, DELTA_METRICS, TARGET_COLUMNS, TARGET_SCHEMA
-from pacelake.sinks.files import archive_batch, read_csv
+from pacelake.sinks.files import archive_batch, archive_name, is_complete, read_csv
 from pacelake.sinks.target import as_target_rows
 from pacelake.sources.delimited import positional_results, staged_records
 from pacelake.sources.exports import decode_documents, parse_documents, typed_records
@@ -34,6 +35,7 @@ EXPORTS_PREFIX = "exports/activity/"
 STAGING_PREFIX = "staging/"
 # Archived results: landed files results/results_YYYYMMDD_HHMMSS.csv, and the part files of the
 # archive folders this library writes, results_YYYYMMDD_HHMMSS/part-*.csv.
+LANDED_PATTERN = r"^results/results_[0-9]{8}_[0-9]{6}\.csv\z"
 ARCHIVE_PATTERN = (
     r"^(results/results_[0-9]{8}_[0-9]{6}\.csv|(.*/)?results_[0-9]{8}_[0-9]{6}/part-[^/]*\.csv)\z"
 )
@@ -73,10 +75,15 @@ def staging_files(files: DataFrame) -> DataFrame:
 
 
 def archive_files(files: DataFrame) -> DataFrame:
-    """The archived result files of a landed tree."""
+    """The archived result files of a landed tree, and the parts of archive folders."""
     return select_files(files, pattern=ARCHIVE_PATTERN)
 
 
+def landed_results(files: DataFrame) -> DataFrame:
+    """The result files that were landed for loading."""
+    return select_files(files, pattern=LANDED_PATTERN)
+
+
 def to_target_rows(deltas: DataFrame) -> DataFrame:
     """Daily changes in the target's shape: id as decimal text, whole metrics as int."""
     return as_target_rows(deltas.withColumnRenamed("Id", "id"))
@@ -106,11 +113,6 @@ def batch_changes(dated: DataFrame, watermark, staged: bool = False) -> DataFram
     return to_target_rows(filter_after(metric_deltas(dated, staged=staged), "dateFor", watermark))
 
 
-def has_rows_after(records: DataFrame, watermark) -> bool:
-    """Whether any record is dated after the watermark (a cheap check before computing a batch)."""
-    return not filter_after(with_parsed_date(records), "dateFor", watermark).isEmpty()
-
-
 def full_rebuild_rows(records: DataFrame, start_date: str = DEFAULT_START_DATE) -> DataFrame:
     """Every record dated after the start date, with changes over each person's full history."""
     return to_target_rows(metric_deltas(filter_after(with_parsed_date(records), "dateFor", start_date)))
@@ -159,7 +161,13 @@ def staged_batch_deltas(files: DataFrame) -> DataFrame:
 
 
 def _archive_and_append(spark: SparkSession, rows: DataFrame, target, archive_root: str, run_time) -> tuple[DataFrame, str]:
-    path = archive_batch(rows.select(*TARGET_COLUMNS), archive_root, run_time)
+    """Archive the batch and append the archive.
+
+    A run stopped between the two has left its complete archive; its retry appends that one.
+    """
+    path = f"{archive_root.rstrip('/')}/{archive_name(run_time)}"
+    if not is_complete(spark, path):
+        archive_batch(rows.select(*TARGET_COLUMNS), archive_root, run_time)
     archived = read_csv(spark, path, TARGET_SCHEMA)
     target.append(archived)
     return archived, path
@@ -204,9 +212,15 @@ def load_records(
 
 
 def report_rejected(rejected: DataFrame, root: str, run_time: datetime.datetime) -> None:
-    """Write the rejected files of a run as ``rejected_YYYYMMDD_HHMMSS`` next to its archive, if any."""
+    """Write the rejected files of a run, if any, to its partition of ``rejected`` next to the archives."""
     if not rejected.isEmpty():
-        rejected.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/rejected_{run_time.strftime('%Y%m%d_%H%M%S')}")
+        _write_run(rejected, f"{root.rstrip('/')}/rejected", run_time)
+
+
+def _write_run(rows: DataFrame, path: str, run_time: datetime.datetime) -> None:
+    """Write a run's rows to its own partition of a table; a retry of the run replaces only that one."""
+    stamped = rows.withColumn("run", F.lit(run_time.strftime("%Y%m%d_%H%M%S")))
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
 
 
 def load_staged_results(
@@ -243,7 +257,7 @@ def load_from_table(
     date are skipped; the rest load as :func:`load_records` does, archived under ``work_dir``.
     """
     clean, quarantined = split_by_date_validity(records)
-    quarantined.where(F.col("reason") == "bad_date").write.mode("errorifexists").parquet(f"{work_dir.rstrip('/')}/quarantine")
+    _write_run(quarantined.where(F.col("reason") == "bad_date"), f"{work_dir.rstrip('/')}/quarantine", run_time)
     return load_records(spark, clean, no_rejects(spark), target, f"{work_dir.rstrip('/')}/archive", run_time, start_date)
 
 
@@ -253,7 +267,7 @@ def bulk_append(files: DataFrame, target) -> tuple[DataFrame, DataFrame]:
     Every field of a file is type-checked before any row is appended; accepted files are appended
     together in one job commit.  Returns (appended rows, rejected files).
     """
-    rows, rejected = positional_results(archive_files(files))
+    rows, rejected = positional_results(landed_results(files))
     appended = rows.drop("path")
     target.append(appended)
     return appended, rejected
@@ -267,15 +281,21 @@ def full_rebuild(spark: SparkSession, files: DataFrame, target, start_date: str
 
 
 def upsert_batch_by_date(
-    spark: SparkSession, files: DataFrame, target, work_dir: str, start_date: str = DEFAULT_START_DATE
+    spark: SparkSession,
+    files: DataFrame,
+    target,
+    work_dir: str,
+    start_date: str = DEFAULT_START_DATE,
+    since: datetime.date | None = None,
 ) -> DataFrame:
     """Replace the target's rows on the batch's dates with the batch, so repeated loads leave no duplicates.
 
-    The batch is the incremental batch after the watermark; it is written once to ``work_dir``
-    and the target's affected dates are replaced in one dynamic partition overwrite.
+    The batch holds the records after ``since``, by default the target's watermark.  To load a batch
+    again with corrected records, give the day it started from.  The batch is written once to
+    ``work_dir`` and the target's affected dates are replaced in one dynamic partition overwrite.
     """
     target.ensure()
-    watermark = watermark_value(target.read(), start_date)
+    watermark = since or watermark_value(target.read(), start_date)
     records, _ = staged_export_records(spark, files)
     batch = _stage(spark, incremental_batch(records, watermark), work_dir, "batch")
     target.replace_dates(batch)
@@ -294,8 +314,8 @@ def catchup_daily_loads(
     target.ensure()
     watermark = watermark_value(target.read(), start_date)
     records, _ = staged_export_records(spark, files)
-    staged_path = f"{work_dir.rstrip('/')}/catchup"
-    catchup_rows(records, watermark).write.mode("errorifexists").partitionBy("dateFor").parquet(staged_path)
+    staged_path = _new_folder(work_dir, "catchup")
+    catchup_rows(records, watermark).write.partitionBy("dateFor").parquet(staged_path)
     staged = spark.read.schema(TARGET_SCHEMA).parquet(staged_path).select(*TARGET_COLUMNS)
     # The loop runs over calendar days: a list bounded by the span of dates, not by the rows.
     days = [r[0] for r in staged.select("dateFor").distinct().orderBy("dateFor").collect()]
@@ -378,10 +398,13 @@ def repair_boundary_duplicates(spark: SparkSession, target, work_dir: str) -> Da
 def recover_from_archives(spark: SparkSession, files: DataFrame, target) -> tuple[DataFrame, DataFrame]:
     """Replace the target's rows on every archived date with the rows of all accepted archives.
 
-    Archives that fail the type check are ignored whole.  Recovering twice changes nothing more.
-    Returns (recovered target, rejected archives).
+    An archive with any part that fails the type check is ignored whole.  Recovering twice changes
+    nothing more.  Returns (recovered target, rejected files).
     """
     rows, rejected = positional_results(archive_files(files))
+    archive = F.regexp_extract("path", r"^(.*results_[0-9]{8}_[0-9]{6})", 1)
+    bad = rejected.select(archive.alias("archive")).distinct()
+    rows = rows.withColumn("archive", archive).join(bad, "archive", "left_anti").drop("archive")
     target.replace_dates(rows.drop("path"))
     return target.read(), rejected
 
@@ -465,10 +488,15 @@ def _whole(x):
     return F.when(x == F.floor(x), x.try_cast("bigint"))
 
 
+def _new_folder(work_dir: str, name: str) -> str:
+    """A new path for every attempt, so that a retry never meets what a stopped attempt left."""
+    return f"{work_dir.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _stage(spark: SparkSession, rows: DataFrame, work_dir: str, name: str) -> DataFrame:
     """Write rows once to a folder of the run and read them back, cutting the lineage."""
-    path = f"{work_dir.rstrip('/')}/{name}"
-    rows.write.mode("errorifexists").parquet(path)
+    path = _new_folder(work_dir, name)
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -45,12 +45,18 @@ def archive_name(run_time: datetime.datetime) -> str:
     return "results_" + run_time.strftime("%Y%m%d_%H%M%S")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of part files was written to its end, as its ``_SUCCESS`` marker shows."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def archive_batch(df: DataFrame, root: str, run_time: datetime.datetime) -> str:
     """Write one run's rows under ``root/results_YYYYMMDD_HHMMSS`` as headered CSV with ISO dates.
 
-    Fails without writing when that folder already exists, so no earlier archive is ever
-    overwritten.  Returns the archive's path.
+    Fails without writing when that archive is already complete, so none is ever overwritten.
+    What a stopped attempt of the same run left unfinished is written anew.  Returns the path.
     """
     path = f"{root.rstrip('/')}/{archive_name(run_time)}"
-    write_csv(df, path, mode="errorifexists")
+    write_csv(df, path, mode="errorifexists" if is_complete(df.sparkSession, path) else "overwrite")
     return path

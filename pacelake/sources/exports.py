@@ -71,11 +71,9 @@ def _has_bad_date(elements: Column) -> Column:
     return F.exists(elements, lambda x: x["ActivityDate"].isNotNull() & ~is_valid_mdy(x["ActivityDate"]))
 
 
-# The text is parsed inside a two-element array with an empty array as sentinel, so that a
-# document is accepted only when it is exactly one JSON array: text after the array makes the
-# parse fail or changes the element count, whereas Spark ignores text after a root value.
-_SENTINEL_OPEN = "["
-_SENTINEL_CLOSE = ",[]]"
+# The text is parsed inside a two-element array that ends in the text's own checksum.  A document is
+# accepted only when it is exactly one JSON array: Spark ignores text after a root value, but text
+# that closes the outer array early cannot give its own checksum first.
 _WRAPPED_SCHEMA = f"array<{ELEMENTS_SCHEMA}>"
 
 
@@ -87,14 +85,20 @@ def parse_documents(decoded: DataFrame) -> DataFrame:
     with a valid date, both null when unreadable.
     """
     text = F.col("text")
-    wrapped = F.from_json(F.concat(F.lit(_SENTINEL_OPEN), text, F.lit(_SENTINEL_CLOSE)), _WRAPPED_SCHEMA)
+    checksum = F.md5(text.cast("binary"))
+    wrapped = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',[{"Note":"'), checksum, F.lit('"}]]')),
+        _WRAPPED_SCHEMA,
+        {"allowSingleQuotes": "false"},
+    )
     parsed = decoded.withColumn("_wrapped", wrapped)
     w = F.col("_wrapped")
     arr = w[0]
     readable = (
         text.isNotNull()
         & (F.size(w) == 2)
-        & (F.size(w[1]) == 0)
+        & (F.size(w[1]) == 1)
+        & w[1][0]["Note"].eqNullSafe(checksum)
         & arr.isNotNull()
         & ~F.exists(arr, lambda x: x.isNull())
     )
