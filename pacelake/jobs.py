@@ -73,6 +73,11 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.date_texts(activity_days(spark, data_dir))
 
 
+def weekly_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's total steps, distance, calories and minutes per activity level in each ISO week."""
+    return summaries.weekly_activity_totals(activity_days(spark, data_dir))
+
+
 def approx_step_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily approximate median and 90th percentile of steps."""
     return summaries.approx_step_percentiles(activity_days(spark, data_dir))
@@ -109,6 +114,24 @@ def entity_trend(spark: SparkSession, data_dir: str, entity_id: str | None = Non
     return summaries.entity_trend(target, entity_id)
 
 
+def entity_trend_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's calorie and distance series from the target, written as a table kept by person.
+
+    Rows are range-partitioned and sorted by person and date, so reading a few persons skips all
+    other files and row groups by their statistics, and a person with many rows spans several files.
+    """
+    out = run_folder(spark, "trends")
+    series = loaded_days(spark, data_dir).select(
+        "id", "dateFor", "Calories", "CaloriesDiff", "TotalDistance", "TotalDistanceDiff"
+    )
+    series.repartitionByRange("id", "dateFor").sortWithinPartitions("id", "dateFor").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# DuckDB SQL stating the series of every person.
+ALL_TRENDS_SQL = "SELECT id, dateFor, Calories, CaloriesDiff, TotalDistance, TotalDistanceDiff FROM loaded_days"
+
+
 # --- landed files ----------------------------------------------------------------------------
 
 

@@ -280,3 +280,41 @@ SCAN_TARGET_SQL = """
 SELECT id, dateFor, TotalSteps, TotalDistance, Calories, TotalStepsDiff, TotalDistanceDiff, CaloriesDiff
 FROM loaded_days
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Weekly totals
+
+
+def weekly_activity_totals(records: DataFrame) -> DataFrame:
+    """Each person's totals per ISO week, over the days with records.
+
+    Records with a null or malformed date are left out; records without an Id form one person.
+    Distances are added at two decimals, so the order of rows does not change a sum.
+    """
+    dated = records.withColumn("day", parse_mdy(F.col("ActivityDate"))).where(F.col("day").isNotNull())
+    return dated.groupBy("Id", F.trunc("day", "week").alias("week_start")).agg(
+        F.countDistinct("day").alias("days"),
+        F.sum("TotalSteps").alias("TotalSteps"),
+        F.sum(F.col("TotalDistance").cast("decimal(18,2)")).cast("double").alias("TotalDistance"),
+        F.sum("Calories").alias("Calories"),
+        *[F.sum(c).alias(c) for c in MINUTE_COLUMNS],
+    )
+
+
+# DuckDB SQL stating the weekly totals.
+WEEKLY_TOTALS_SQL = """
+WITH d AS (
+  SELECT *, CAST(try_strptime(ActivityDate, '%m/%d/%Y') AS DATE) AS day FROM activity_days
+  WHERE regexp_full_match(ActivityDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+)
+SELECT Id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(DISTINCT day) AS days,
+  CAST(sum(TotalSteps) AS BIGINT) AS TotalSteps,
+  CAST(sum(CAST(TotalDistance AS DECIMAL(18, 2))) AS DOUBLE) AS TotalDistance,
+  CAST(sum(Calories) AS BIGINT) AS Calories,
+  CAST(sum(VeryActiveMinutes) AS BIGINT) AS VeryActiveMinutes,
+  CAST(sum(FairlyActiveMinutes) AS BIGINT) AS FairlyActiveMinutes,
+  CAST(sum(LightlyActiveMinutes) AS BIGINT) AS LightlyActiveMinutes,
+  CAST(sum(SedentaryMinutes) AS BIGINT) AS SedentaryMinutes
+FROM d WHERE day IS NOT NULL GROUP BY 1, 2
+"""

@@ -93,12 +93,12 @@ def parse_documents(decoded: DataFrame) -> DataFrame:
     )
     parsed = decoded.withColumn("_wrapped", wrapped)
     w = F.col("_wrapped")
-    arr = w[0]
+    arr, end = F.get(w, F.lit(0)), F.get(w, F.lit(1))
     readable = (
         text.isNotNull()
         & (F.size(w) == 2)
-        & (F.size(w[1]) == 1)
-        & w[1][0]["Note"].eqNullSafe(checksum)
+        & (F.size(end) == 1)
+        & F.get(end, F.lit(0))["Note"].eqNullSafe(checksum)
         & arr.isNotNull()
         & ~F.exists(arr, lambda x: x.isNull())
     )
