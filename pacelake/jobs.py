@@ -9,13 +9,14 @@ checkpoint directory and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.operators.records import filter_since, with_parsed_date
-from pacelake.plans import daily, loads, summaries
-from pacelake.schemas import ACTIVITY_DAYS_SCHEMA, DELTAS_SCHEMA, TARGET_SCHEMA
+from pacelake.plans import daily, loads, people, summaries
+from pacelake.schemas import ACTIVITY_DAYS_SCHEMA, DELTAS_SCHEMA, MINUTE_COLUMNS, TARGET_SCHEMA
 from pacelake.sinks import files as sink_files
 from pacelake.sinks.target import ParquetTarget
 from pacelake.sources import delimited, exports
@@ -78,6 +79,32 @@ def weekly_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.weekly_activity_totals(activity_days(spark, data_dir))
 
 
+def metric_deltas(spark: SparkSession, data_dir: str, metrics: Sequence[str] = tuple(MINUTE_COLUMNS)) -> DataFrame:
+    """Changes of any numeric columns since each person's previous day, by default the minutes per activity level.
+
+    Each person's averages of the same columns are written to a run folder.
+    """
+    records = activity_days(spark, data_dir)
+    averages = summaries.metric_averages(records, {m: f"Average{m}" for m in metrics})
+    averages.write.parquet(run_folder(spark, "metric-averages"))
+    return daily.metric_deltas(with_parsed_date(records), metrics=list(metrics))
+
+
+def current_daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One valid record per person and day: the one that arrived last."""
+    return people.current_daily_records(activity_days(spark, data_dir))
+
+
+def tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days for which a person sent no record."""
+    return people.tracking_gaps(activity_days(spark, data_dir))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the people who began reporting in the same week, how many still report in each later week."""
+    return people.weekly_retention(activity_days(spark, data_dir))
+
+
 def approx_step_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily approximate median and 90th percentile of steps."""
     return summaries.approx_step_percentiles(activity_days(spark, data_dir))

@@ -9,6 +9,8 @@ missing value gives a change of 0 on its own row and on the next one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,25 +22,31 @@ from pacelake.schemas import DELTA_METRICS
 DELTA_COLUMNS = ["Id", "dateFor", *DELTA_METRICS, *[m + "Diff" for m in DELTA_METRICS]]
 
 
-def metric_deltas(dated: DataFrame, key: str = "Id", extra_keys: tuple[str, ...] = (), staged: bool = False) -> DataFrame:
-    """Changes of steps, distance and calories over a frame that already has ``dateFor``.
+def metric_deltas(
+    dated: DataFrame,
+    key: str = "Id",
+    extra_keys: tuple[str, ...] = (),
+    staged: bool = False,
+    metrics: Sequence[str] = DELTA_METRICS,
+) -> DataFrame:
+    """Changes of numeric columns, by default steps, distance and calories, over a frame that already has ``dateFor``.
 
     Rows with a null ``dateFor`` are left out.  ``extra_keys`` split the series further (one file
     of a batch, say).  Null metrics become 0 after the changes are taken.  Output:
     ``extra_keys``, key, dateFor, metrics, changes.  ``staged`` says the input is already a
     written table, so it is not copied again before being read twice.
     """
-    slim = dated.select(*extra_keys, null_key_as(key), "dateFor", *DELTA_METRICS)
+    slim = dated.select(*extra_keys, null_key_as(key), "dateFor", *metrics)
     changed = series_changes(
         slim,
         keys=[*extra_keys, key],
-        order=["dateFor", *DELTA_METRICS],
-        values=DELTA_METRICS,
+        order=["dateFor", *metrics],
+        values=metrics,
         where=F.col("dateFor").isNotNull(),
         stage_input=not staged,
     )
-    filled = [F.coalesce(F.col(m), F.lit(0).cast(slim.schema[m].dataType)).alias(m) for m in DELTA_METRICS]
-    return changed.select(*extra_keys, key, "dateFor", *filled, *[m + "Diff" for m in DELTA_METRICS])
+    filled = [F.coalesce(F.col(m), F.lit(0).cast(slim.schema[m].dataType)).alias(m) for m in metrics]
+    return changed.select(*extra_keys, key, "dateFor", *filled, *[m + "Diff" for m in metrics])
 
 
 def daily_deltas(records: DataFrame) -> DataFrame:

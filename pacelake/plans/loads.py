@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pacelake.operators.records import filter_after, filter_since, with_parsed_date
 from pacelake.plans.daily import metric_deltas
-from pacelake.plans.summaries import split_by_date_validity, watermark_value
+from pacelake.plans.summaries import split_by_date_validity
 from pacelake.schemas import DEFAULT_START_DATE, DELTA_METRICS, TARGET_COLUMNS, TARGET_SCHEMA
 from pacelake.sinks.files import archive_batch, archive_name, is_complete, read_csv
 from pacelake.sinks.target import as_target_rows
@@ -201,7 +201,7 @@ def load_records(
 ) -> LoadResult:
     """Incremental load of already-typed records (Id, ActivityDate text, metrics) into the target."""
     target.ensure()
-    watermark = watermark_value(target.read(), start_date)
+    watermark = _watermark(target, start_date)
     report_rejected(rejected, archive_root, run_time)
     # Dates are parsed once: the batch's rows are staged, then checked and transformed.
     dated = _stage(spark, dated_since(records, watermark), run_folder(spark, "load-batch"), "dated")
@@ -233,7 +233,7 @@ def load_staged_results(
 ) -> LoadResult:
     """Load each staged batch's computed changes, leaving out the watermark day already loaded."""
     target.ensure()
-    watermark = watermark_value(target.read(), start_date)
+    watermark = _watermark(target, start_date)
     staged = staging_files(files)
     not_on_watermark = ~F.col("dateFor").eqNullSafe(F.lit(watermark).cast("date"))
     if with_parsed_date(staged_records(staged)).where(not_on_watermark).isEmpty():
@@ -295,7 +295,7 @@ def upsert_batch_by_date(
     ``work_dir`` and the target's affected dates are replaced in one dynamic partition overwrite.
     """
     target.ensure()
-    watermark = since or watermark_value(target.read(), start_date)
+    watermark = since or _watermark(target, start_date)
     records, _ = staged_export_records(spark, files)
     batch = _stage(spark, incremental_batch(records, watermark), work_dir, "batch")
     target.replace_dates(batch)
@@ -312,7 +312,7 @@ def catchup_daily_loads(
     and rerun resumes from the target's watermark.  Returns every row appended by this run.
     """
     target.ensure()
-    watermark = watermark_value(target.read(), start_date)
+    watermark = _watermark(target, start_date)
     records, _ = staged_export_records(spark, files)
     staged_path = _new_folder(work_dir, "catchup")
     catchup_rows(records, watermark).write.partitionBy("dateFor").parquet(staged_path)
@@ -321,7 +321,7 @@ def catchup_daily_loads(
     days = [r[0] for r in staged.select("dateFor").distinct().orderBy("dateFor").collect()]
     appended_days = []
     for day in days:
-        current = watermark_value(target.read(), start_date)
+        current = _watermark(target, start_date)
         if day <= current:
             continue
         target.append(staged.where(F.col("dateFor") == F.lit(day)))
@@ -395,6 +395,25 @@ def repair_boundary_duplicates(spark: SparkSession, target, work_dir: str) -> Da
     return target.read()
 
 
+def rollback_load(spark: SparkSession, files: DataFrame, target, work_dir: str, archive: str | None = None) -> DataFrame:
+    """Take one load back out of the target: each line of its archived result file removes one equal row.
+
+    ``archive`` is the path of the file, by default the last one that fits the target's types.  Fails
+    without changing the target when that file is missing or does not fit.
+    """
+    results = landed_results(files)
+    rows, rejected = positional_results(results)
+    fitting = results.join(rejected, "path", "left_anti")
+    if archive is not None:
+        fitting = fitting.where(F.col("path") == archive)
+    found = fitting.agg(F.max("path")).first()[0]
+    if found is None:
+        raise ValueError(f"no archived result that fits the target: {archive or 'results/'}")
+    loaded = rows.where(F.col("path") == found).select(*TARGET_COLUMNS)
+    target.overwrite(_stage(spark, target.read().exceptAll(loaded), work_dir, "remaining"))
+    return target.read()
+
+
 def recover_from_archives(spark: SparkSession, files: DataFrame, target) -> tuple[DataFrame, DataFrame]:
     """Replace the target's rows on every archived date with the rows of all accepted archives.
 
@@ -448,17 +467,14 @@ def load_history(files: DataFrame) -> DataFrame:
 def reconcile(target_rows: DataFrame, rebuild_rows: DataFrame) -> DataFrame:
     """Person-days whose multiset of rows differs between the target and a rebuild.
 
-    Each side is counted per full row (partial aggregation), the counts are joined on all eight
-    columns, and one aggregation per person-day gives both sides' row counts and whether any
-    row's counts differ.  Values are compared exactly; neither side holds nulls.
+    Both sides are counted together per full row, then one aggregation per person-day gives their
+    row counts and whether any row's counts differ.  Values are compared exactly.
     """
-    cols = TARGET_COLUMNS
-    t = target_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
-    r = rebuild_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    joined = t.join(r, on=cols, how="full_outer").select(
-        "id", "dateFor", F.coalesce("_t", F.lit(0)).alias("_t"), F.coalesce("_r", F.lit(0)).alias("_r")
+    sides = target_rows.select(*TARGET_COLUMNS, F.lit(1).alias("_t"), F.lit(0).alias("_r")).unionByName(
+        rebuild_rows.select(*TARGET_COLUMNS, F.lit(0).alias("_t"), F.lit(1).alias("_r"))
     )
-    per_day = joined.groupBy("id", "dateFor").agg(
+    per_row = sides.groupBy(*TARGET_COLUMNS).agg(F.sum("_t").alias("_t"), F.sum("_r").alias("_r"))
+    per_day = per_row.groupBy("id", "dateFor").agg(
         F.sum("_t").cast("bigint").alias("target_rows"),
         F.sum("_r").cast("bigint").alias("rebuild_rows"),
         F.max((F.col("_t") != F.col("_r")).cast("int")).alias("_differs"),
@@ -484,6 +500,11 @@ def late_records_skipped(records: DataFrame, target_rows: DataFrame, watermark,
 # Helpers
 
 
+def _watermark(target, start_date: str) -> datetime.date:
+    """The target's latest date, or the start date while it is empty."""
+    return target.latest_date() or datetime.date.fromisoformat(start_date)
+
+
 def _whole(x):
     return F.when(x == F.floor(x), x.try_cast("bigint"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.dates import PADDED_MDY, is_valid_mdy, parse_mdy
 from pacelake.functions.numbers import half_away_mean
 from pacelake.operators.records import null_key_as, with_parsed_date
-from pacelake.schemas import DEFAULT_START_DATE, MINUTE_COLUMNS, SHARE_COLUMNS
+from pacelake.schemas import DEFAULT_START_DATE, DELTA_METRICS, MINUTE_COLUMNS, SHARE_COLUMNS
 
 # ---------------------------------------------------------------------------------------------
 # Activity-level shares
@@ -72,27 +72,28 @@ def raw_shares_filled(records: DataFrame) -> DataFrame:
 AVERAGE_COLUMNS = ["AverageDailySteps", "AverageTotalDistance", "AverageCalories"]
 
 
-def _mean_aggs() -> list[Column]:
-    # Sums stay in 64-bit integers (distance in whole hundredths), which aggregate on the fast
+def _mean(records: DataFrame, metric: str) -> Column:
+    # Sums stay in 64-bit integers (fractions in whole hundredths), which aggregate on the fast
     # path; an overflow raises rather than wraps.  Only the per-group rounding uses decimals.
-    steps = F.col("TotalSteps").cast("bigint")
-    cents = (F.col("TotalDistance").cast("decimal(18,2)") * 100).cast("bigint")
-    cal = F.col("Calories").cast("bigint")
-    return [
-        half_away_mean(F.sum(steps), F.count(steps)).alias("AverageDailySteps"),
-        half_away_mean(F.sum(cents).cast("decimal(38,0)") / 100, F.count(cents)).alias("AverageTotalDistance"),
-        half_away_mean(F.sum(cal), F.count(cal)).alias("AverageCalories"),
-    ]
+    if records.schema[metric].dataType.simpleString() in ("double", "float"):
+        cents = (F.col(metric).cast("decimal(18,2)") * 100).cast("bigint")
+        return half_away_mean(F.sum(cents).cast("decimal(38,0)") / 100, F.count(cents))
+    return half_away_mean(F.sum(F.col(metric).cast("bigint")), F.count(metric))
 
 
-def entity_averages(records: DataFrame, key: str = "Id") -> DataFrame:
-    """Each person's mean steps, distance (at two decimals) and calories, rounded half away from zero to 3 places.
+def metric_averages(records: DataFrame, metrics: dict[str, str], key: str = "Id") -> DataFrame:
+    """Each person's mean of the given columns (name to output name), rounded half away from zero to 3 places.
 
-    Means are exact: sums are decimal and the rounding is an integer division.  Null values are
-    skipped, absent days do not count, copies count each time, and records without a key form
-    one group with a null key.
+    Means are exact: sums are whole numbers (fractions at two decimals) and the rounding is an
+    integer division.  Null values are skipped, absent days do not count, copies count each time,
+    and records without a key form one group with a null key.
     """
-    return records.groupBy(key).agg(*_mean_aggs())
+    return records.groupBy(key).agg(*[_mean(records, m).alias(name) for m, name in metrics.items()])
+
+
+def entity_averages(records: DataFrame, key: str = "Id") -> DataFrame:
+    """Each person's mean steps, distance and calories, by the rules of :func:`metric_averages`."""
+    return metric_averages(records, dict(zip(DELTA_METRICS, AVERAGE_COLUMNS)), key)
 
 
 def entity_leaderboard(records: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ No key is declared: a person has one row per day and loads may legitimately repe
 
 from __future__ import annotations
 
+import datetime
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -47,6 +50,15 @@ class ParquetTarget:
         """The stored rows in the declared column order (the partition column is stored last)."""
         return self.spark.read.schema(TARGET_SCHEMA).parquet(self.path).select(*TARGET_COLUMNS)
 
+    def latest_date(self) -> datetime.date | None:
+        """The latest date that has rows; only the newest date folders are opened."""
+        rows = self.read()
+        days = {m[1] for path in rows.inputFiles() if (m := re.search(r"/dateFor=(\d{4}-\d{2}-\d{2})/", path))}
+        for day in map(datetime.date.fromisoformat, sorted(days, reverse=True)):
+            if not rows.where(F.col("dateFor") == F.lit(day)).isEmpty():
+                return day
+        return None
+
     def append(self, rows: DataFrame) -> None:
         """Append rows in one job commit."""
         as_target_rows(rows).write.mode("append").partitionBy("dateFor").parquet(self.path)
@@ -113,6 +125,10 @@ class JdbcTarget:
         )
         return as_target_rows(df)
 
+    def latest_date(self) -> datetime.date | None:
+        """The latest date that has rows."""
+        return self.read().agg(F.max("dateFor")).first()[0]
+
     def append(self, rows: DataFrame) -> None:
         """Append rows; the writer commits per partition, so append a batch already archived."""
         self._writer(rows, "append").save()

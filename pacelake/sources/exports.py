@@ -58,13 +58,11 @@ def decode_documents(files: DataFrame, lossy: bool) -> DataFrame:
     tagged = files.withColumn("invalid_bytes", ~F.is_valid_utf8(raw))
     if not lossy:
         return tagged.withColumn("text", F.when(~F.col("invalid_bytes"), raw))
-    own_mark = F.instr(raw, REPLACEMENT_CHAR) > 0
-    clean = tagged.where(~F.col("invalid_bytes")).withColumn("text", raw)
-    marked = tagged.where(F.col("invalid_bytes") & ~own_mark).withColumn(
-        "text", F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(""))
-    )
-    dirty = tagged.where(F.col("invalid_bytes") & own_mark).withColumn("text", _drop_invalid_utf8(F.col("content")))
-    return clean.unionByName(marked).unionByName(dirty)
+    both = F.col("invalid_bytes") & (F.instr(raw, REPLACEMENT_CHAR) > 0)
+    marked = F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(""))
+    # The decoder gets null for every other document, so all of them are read in one scan.
+    decoded = _drop_invalid_utf8(F.when(both, F.col("content")))
+    return tagged.withColumn("text", F.coalesce(decoded, F.when(F.col("invalid_bytes"), marked).otherwise(raw)))
 
 
 def _has_bad_date(elements: Column) -> Column:

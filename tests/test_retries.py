@@ -99,3 +99,17 @@ def test_corrected_records_replace_loaded_ones(spark, target, tmp_dir):
         files = spark.createDataFrame([("exports/activity/a.json", text.encode())], "path string, content binary")
         got = loads.upsert_batch_by_date(spark, files, target, tmp_dir, since=since)
     assert [r["TotalSteps"] for r in got.where(F.col("dateFor") == "2016-05-01").collect()] == [250]
+
+
+def test_rollback_removes_one_row_per_archived_line(spark, data_root, tmp_dir):
+    folder = str(data_root / "sf0.001")
+    files, before = jobs.landed_files(spark, folder), jobs.loaded_days(spark, folder)
+    results, _ = loads.positional_results(loads.landed_results(files))
+    last = results.agg({"path": "max"}).first()[0]
+    target = ParquetTarget(spark, f"{tmp_dir}/target")
+    target.append(before)
+    target.append(results.where(results["path"] == last).drop("path"))
+    with pytest.raises(ValueError):
+        loads.rollback_load(spark, files, target, tmp_dir, archive="results/none.csv")
+    after = loads.rollback_load(spark, files, target, tmp_dir)
+    assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
