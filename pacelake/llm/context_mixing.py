@@ -1,38 +1,50 @@
 """Score texts with a language model that mixes hashed-context bit predictors.
 
-A text is a run of words, then an end.  Words are spelled bit by bit.  For every bit, several
-predictors look up how often 0 and 1 followed in their context: the last one, two or three bytes, or
-the whole word so far.  Their log-odds are added with weights chosen by how often the word so far was
-seen, and a last table corrects the sum by what it led to before.  Weights and corrections are
-learned online, one small group of words after the other, each word left out of its own counts.
-
-The counts come from every training text.  Words are counted once over the corpus, and the bit
-counts follow from the distinct words and their numbers.  As a word's probability depends on its own
-bytes alone, a text is scored by its distinct words.
+A text is a run of words, then an end.  Each word is told by a few yes-or-no choices: is it the word
+that followed when the word before it last occurred in this text?  If not, is it in the vocabulary,
+and in which class?  Words of a class then cost what their counts say; words outside the vocabulary are
+spelled bit by bit.  A word's class is the very frequent word that most often stands near it, so words
+of one language or subject share classes.
+
+Every choice and every spelled bit is predicted alike.  Several predictors look up how often 0 and 1
+followed in their hashed context (recent choices, classes and the word before; the last one, two or three bytes
+and the whole word so far).  Their log-odds are added with weights chosen by how often the last
+context was seen, and a last table corrects the sum by what it led to before.  Weights and
+corrections are learned online, one small group after the other, each bit left out of its own counts.
+
+The counts come from every training text.  Spelling is learned from distinct words, each once, since
+it serves words that are new or rare.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.llm.samples import fold
+from pacelake.llm.samples import bounded_sample, fold
 from pacelake.llm.word_arrays import lowered, mix, slices, text_bytes, word_hashes, word_spans
 from pacelake.workspace import run_folder
 
-#: Slots of each predictor's table; chunks in which tables are added up; predictors; weight sets.
-SLOTS, CHUNKS, PREDICTORS, GATES = 1 << 21, 64, 4, 12
+#: Slots of each predictor's table for spelling and for choices; chunks in which tables are added up;
+#: predictors; weight sets.
+SLOTS, CHOICE_SLOTS, CHUNKS, PREDICTORS, GATES = 1 << 21, 1 << 18, 64, 4, 12
 #: Steps of the correction table over log-odds from -12 to 12.
 STEPS = 33
-#: Words from which weights are learned, and how many at a time.
+#: Distinct words from which the weights for spelling are learned, and how many at a time.
 LEARNED_WORDS, WORDS_AT_ONCE = 60_000, 200
-#: Most frequent words whose counts every task holds; counts of all others are joined.
+#: Texts from which the weights for choices are learned, their greatest length, and choices at a time.
+LEARNED_TEXTS, LEARNED_LENGTH, CHOICES_AT_ONCE = 500, 20_000, 1_600
+#: Most frequent words whose counts every task holds; counts of all others are joined.  Those of them
+#: that occur at least twice are the vocabulary.
 COMMON_WORDS = 400_000
+#: Classes of words, a power of two, and how far apart words are near each other.
+CLASSES, NEAR = 64, 2
 TEXT_BYTES_AT_ONCE = 2 << 20
 WORDS_SCORED_AT_ONCE = 20_000
 
@@ -67,16 +79,61 @@ def bit_slots(words: list[bytes] | tuple[np.ndarray, np.ndarray]) -> Iterator[tu
         node = node << np.uint64(1) | bit
 
 
+def _recent(flags: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+    """The flags of the last ``n`` tokens of the same text as one number."""
+    return sum((np.roll(flags, k) & (place >= k)).astype(np.uint64) << np.uint64(k - 1) for k in range(1, n + 1))
+
+
+def token_choices(
+    keys: np.ndarray, back: np.ndarray, bounds: np.ndarray, classes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each predictor's slot, the answer and the token, for every choice: repeated, known, bits of the class.
+
+    ``keys`` are the hashes of distinct words, ``back`` each token's word among them, ``bounds`` the
+    texts' first tokens, and ``classes`` the distinct words' classes, CLASSES outside the vocabulary.
+    """
+    n = np.arange(back.size)
+    of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = n - bounds[:-1][of]
+    before = np.where(place > 0, np.roll(back, 1), keys.size)
+    pair = of * (keys.size + 1) + before
+    order = np.argsort(pair, kind="stable")
+    again = np.flatnonzero(pair[order][1:] == pair[order][:-1])
+    guess = np.full(back.size, -1)
+    guess[order[again + 1]] = back[order[again]]
+    repeats, own = guess == back, classes[back].astype(np.uint64)
+    known = own < CLASSES
+    run = np.where(place > 0, np.roll(n - np.maximum.accumulate(np.where(repeats, 0, n)), 1), 0)
+    words = np.append(keys, np.uint64(0))
+    last = words[before]
+    one, two, three = (np.where(place >= k, np.roll(own, k), CLASSES + 1).astype(np.uint64) << np.uint64(8 * k) for k in (1, 2, 3))
+
+    def choice(kind: int, contexts: list[np.ndarray], answers: np.ndarray, at: np.ndarray):
+        salts = [np.uint64((kind * PREDICTORS + i + 1) << 40) for i in range(PREDICTORS)]
+        shift = np.uint64(64 - CHOICE_SLOTS.bit_length() + 1)
+        return np.stack([mix(c + salt) >> shift for c, salt in zip(contexts, salts)]).astype(np.int64), answers, at
+
+    at = np.flatnonzero(guess >= 0)
+    contexts = [np.minimum(run, 63).astype(np.uint64), _recent(repeats, place, 8), words[guess], last]
+    yield choice(0, [c[at] for c in contexts], repeats[at], at)
+    at = np.flatnonzero(~repeats)
+    contexts = [_recent(known, place, 3), _recent(known, place, 8), _recent(known, place, 12), last]
+    yield choice(1, [c[at] for c in contexts], known[at], at)
+    at = np.flatnonzero(~repeats & known)
+    contexts, own, node = [c[at] for c in (one, one | two, one | two | three, last)], own[at], np.ones(at.size, np.uint64)
+    for b in range(CLASSES.bit_length() - 2, -1, -1):
+        bit = (own >> np.uint64(b)) & np.uint64(1)
+        yield choice(2, [c + (node << np.uint64(48)) for c in contexts], bit == 1, at)
+        node = node << np.uint64(1) | bit
+
+
 @dataclass
-class MixingModel:
-    """Counts of 0 and 1 for each predictor's slots, mixing weights, corrections, and word totals."""
+class BitMixer:
+    """Counts of 0 and 1 for each predictor's slots, mixing weights, and corrections of the mixed odds."""
 
     counts: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
-    tokens: int
-    texts: int
-    distinct: int
 
     def _inputs(self, slots: np.ndarray, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log-odds of 1, and the weight set; ``left_out`` bits do not count themselves."""
@@ -94,34 +151,36 @@ class MixingModel:
         mixed = (self.weights[gate].T * inputs).sum(axis=0)
         return mixed, np.clip(mixed + self.corrections[gate, self._place(mixed)], -14, 14)
 
-    def learn(self, words: list[bytes]) -> None:
-        """Go through words in order, adjusting weights and corrections after each small group."""
-        for lo in range(0, len(words), WORDS_AT_ONCE):
-            rate = 0.02 / (1 + lo / 20_000)
-            for slots, bit, _ in bit_slots(words[lo : lo + WORDS_AT_ONCE]):
-                inputs, gate = self._inputs(slots, bit)
-                mixed, odds = self._odds(inputs, gate)
-                error = bit - 1 / (1 + np.exp(-mixed))
-                np.add.at(self.weights, gate, rate * np.clip(error * inputs, -2, 2).T / 8)
-                error = bit - 1 / (1 + np.exp(-odds))
-                np.add.at(self.corrections, (gate, self._place(mixed)), rate * error)
-
-    def word_scores(self, words: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """log10 probability of each word (joined bytes and ends), given that the text goes on."""
-        data, ends = words
-        total = np.zeros(len(ends))
-        for lo in range(0, len(ends), WORDS_SCORED_AT_ONCE):
-            part = ends[lo : lo + WORDS_SCORED_AT_ONCE]
-            first = ends[lo - 1] + 1 if lo else 0
-            for slots, bit, of in bit_slots((data[first : part[-1] + 1], part - first)):
-                _, odds = self._odds(*self._inputs(slots))
-                total[lo : lo + len(part)] -= np.bincount(of, np.logaddexp(0, np.where(bit == 1, -odds, odds)), len(part))
-        return total / np.log(10)
+    def learn(self, slots: np.ndarray, bit: np.ndarray, rate: float) -> None:
+        """Adjust weights and corrections after a small group of bits."""
+        bit = bit.astype(np.int64)
+        inputs, gate = self._inputs(slots, bit)
+        mixed, odds = self._odds(inputs, gate)
+        error = bit - 1 / (1 + np.exp(-mixed))
+        np.add.at(self.weights, gate, rate * np.clip(error * inputs, -2, 2).T / 8)
+        error = bit - 1 / (1 + np.exp(-odds))
+        np.add.at(self.corrections, (gate, self._place(mixed)), rate * error)
+
+    def scores(self, slots: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """log10 probability of each bit."""
+        _, odds = self._odds(*self._inputs(slots))
+        return -np.logaddexp(0, np.where(bit == 1, -odds, odds)) / np.log(10)
+
+
+def _rate(step: int) -> float:
+    return 0.02 / (1 + step / 100)
 
-    @property
-    def end_chance(self) -> float:
-        """Chance that a text ends at a token."""
-        return (self.texts + 1) / (self.tokens + 2)
+
+def spelling_scores(mixer: BitMixer, words: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 probability of the spelling of each word (joined bytes and ends)."""
+    data, ends = words
+    total = np.zeros(len(ends))
+    for lo in range(0, len(ends), WORDS_SCORED_AT_ONCE):
+        part = ends[lo : lo + WORDS_SCORED_AT_ONCE]
+        first = ends[lo - 1] + 1 if lo else 0
+        for slots, bit, of in bit_slots((data[first : part[-1] + 1], part - first)):
+            total[lo : lo + len(part)] += np.bincount(of, mixer.scores(slots, bit), len(part))
+    return total
 
 
 def _distinct_words(texts: pa.Array) -> Iterator[tuple]:
@@ -157,20 +216,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("key").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
 
 
-def _bit_counts(words: DataFrame) -> np.ndarray:
-    """Counts of 0 and 1 in every slot, added up in chunks over all partitions."""
-    cells = PREDICTORS * 2 * SLOTS // CHUNKS
+def _bit_counts(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[tuple]], slots: int) -> np.ndarray:
+    """Counts of 0 and 1 in every slot for the ``bits`` (slots, bit, ...) of all rows, added up in chunks."""
+    cells = PREDICTORS * 2 * slots // CHUNKS
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((PREDICTORS, 2 * SLOTS))
+        total = np.zeros((PREDICTORS, 2 * slots), np.float32)
         for batch in batches:
-            for lo in range(0, batch.num_rows, 50_000):
-                cut = batch.slice(lo, 50_000)
-                times = cut[1].to_numpy().astype(float)
-                for slots, bit, of in bit_slots([w[:-1] for w in cut[0].to_pylist()]):
-                    for i, s in enumerate(slots):
-                        total[i] += np.bincount(bit.astype(np.int64) * SLOTS + s, times[of], 2 * SLOTS)
-        chunks = total.astype(np.float32).reshape(CHUNKS, cells)
+            for at, bit, *_ in bits(batch):
+                for i, s in enumerate(at):
+                    np.add.at(total[i], bit.astype(np.int64) * slots + s, np.float32(1))
+        chunks = total.reshape(CHUNKS, cells)
         yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS)), pa.array([c.tobytes() for c in chunks], pa.binary())], names=["chunk", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,45 +239,122 @@ def _bit_counts(words: DataFrame) -> np.ndarray:
         )
 
     schema = "chunk long, counts binary"
-    rows = words.select("word", "n").mapInArrow(partial, schema).repartition("chunk").mapInArrow(add, schema).collect()
     out = np.zeros((CHUNKS, cells), np.float32)
-    for row in rows:
+    for row in rows.mapInArrow(partial, schema).repartition("chunk").mapInArrow(add, schema).collect():
         out[row["chunk"]] = np.frombuffer(row["counts"], np.float32)
-    return out.reshape(PREDICTORS, 2, SLOTS)
+    return out.reshape(PREDICTORS, 2, slots)
+
+
+def learn_spelling(words: DataFrame) -> BitMixer:
+    """Fit the spelling of words to counted words (key, word, n), each taken once."""
 
+    def bits(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for lo in range(0, batch.num_rows, 50_000):
+            yield from bit_slots([w[:-1] for w in batch[0].slice(lo, 50_000).to_pylist()])
 
-def train(words: DataFrame, texts: int) -> MixingModel:
-    """Fit a model to counted words (key, word, n) of ``texts`` texts."""
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The better the word so far is known, the more its own counts weigh at first.
     own = np.linspace(0.1, 0.97, GATES)
     start = np.column_stack([(1 - own) / 4, (1 - own) / 4, (1 - own) / 2, own])
-    model = MixingModel(_bit_counts(words), start, np.zeros((GATES, STEPS)), tokens + texts, texts, distinct + (texts > 0))
-    # Words in proportion to their numbers: a word occurring n times is drawn n * share times on average.
-    share = LEARNED_WORDS / max(1, tokens)
-    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / float(1 << 20)
-    drawn = words.select("word", F.floor(F.col("n") * share + chance).cast("int").alias("times"), "key").where("times > 0")
-    rows = drawn.orderBy("key").toArrow()
-    held = [w[:-1] for w, n in zip(rows["word"].to_pylist(), rows["times"].to_pylist()) for _ in range(n)]
-    model.learn([held[i] for i in np.random.default_rng(5).permutation(len(held))])
-    return model
-
-
-def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Keys and counts of the most frequent words, at most COMMON_WORDS, and the least count among them."""
+    mixer = BitMixer(_bit_counts(words.select("word"), bits, SLOTS), start, np.zeros((GATES, STEPS)))
+    drawn = bounded_sample(words, "key", LEARNED_WORDS).select("key", "word").orderBy("key").toArrow()["word"].to_pylist()
+    for step, lo in enumerate(range(0, len(drawn), WORDS_AT_ONCE)):
+        for slots, bit, _ in bit_slots([w[:-1] for w in drawn[lo : lo + WORDS_AT_ONCE]]):
+            mixer.learn(slots, bit, _rate(step))
+    return mixer
+
+
+def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitMixer:
+    """Fit the choices between repeated, known and spelled words to texts (id, text)."""
+
+    def bits(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, keys, back, bounds, _ in _distinct_words(batch[0]):
+            yield from token_choices(keys, back, bounds, vocabulary.value.classes_of(keys))
+
+    start = np.full((GATES, PREDICTORS), 1 / PREDICTORS)
+    mixer = BitMixer(_bit_counts(texts.select("text"), bits, CHOICE_SLOTS), start, np.zeros((GATES, STEPS)))
+    drawn = bounded_sample(texts.where(F.length("text") <= LEARNED_LENGTH), "id", LEARNED_TEXTS)
+    step = 0
+    for batch in drawn.orderBy("id", "text").select("text").toArrow().combine_chunks().to_batches():
+        for slots, answers, _ in bits(batch):
+            order = np.random.default_rng(5).permutation(answers.size)
+            for lo in range(0, answers.size, CHOICES_AT_ONCE):
+                part = order[lo : lo + CHOICES_AT_ONCE]
+                mixer.learn(slots[:, part], answers[part], _rate(step // 8))
+                step += 1
+    return mixer
+
+
+@dataclass
+class CommonWords:
+    """Hashes, counts and classes of the most frequent words, and the least count among them."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+    least: int
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each word stands among the common ones, or one past them."""
+        at = np.searchsorted(self.keys, keys)
+        return np.where(np.append(self.keys, np.uint64(0))[at] == keys, at, self.keys.size)
+
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        """Count of each word; 0 if it is not among the common ones."""
+        return np.append(self.counts, 0)[self.places(keys)]
+
+    def classes_of(self, keys: np.ndarray) -> np.ndarray:
+        """Class of each word; CLASSES if it is not in the vocabulary."""
+        return np.append(self.classes, CLASSES)[self.places(keys)]
+
+
+def classify_words(texts: DataFrame, common: CommonWords) -> np.ndarray:
+    """Class of every common word: which of the CLASSES most frequent words stands near it most often.
+
+    Words near none of them are in the last class, words that occur once in none (CLASSES).
+    """
+    if not common.keys.size:
+        return common.classes
+    leaders = np.full(common.keys.size + 1, -1)
+    top = np.lexsort((common.keys, -common.counts))[:CLASSES]
+    leaders[top] = np.arange(top.size)
+    shared = texts.sparkSession.sparkContext.broadcast((common, leaders))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, leaders = shared.value
+        met = np.zeros(leaders.size * CLASSES, np.int32)
+        for batch in batches:
+            for _, keys, back, bounds, _ in _distinct_words(batch[0]):
+                words, of = common.places(keys)[back], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                for k in range(1, NEAR + 1):
+                    same = of[k:] == of[:-k]
+                    left, right = words[:-k][same], words[k:][same]
+                    for word, other in ((left, right), (right, left)):
+                        use = (leaders[other] >= 0) & (word != other)
+                        np.add.at(met, word[use] * CLASSES + leaders[other[use]], 1)
+        found = np.flatnonzero(met[: common.keys.size * CLASSES])
+        yield pa.RecordBatch.from_arrays([pa.array(found // CLASSES), pa.array(found % CLASSES), pa.array(met[found])], names=["word", "class", "n"])
+
+    met = texts.select("text").mapInArrow(near, "word long, class long, n int").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    # At most one row for each common word.
+    best = met.groupBy("word").agg(F.max(F.struct("n", "class"))["class"].alias("class")).toArrow()
+    classes = np.full(common.keys.size, CLASSES - 1)
+    classes[best["word"].to_numpy()] = best["class"].to_numpy()
+    return np.where(common.counts > 1, classes, CLASSES)
+
+
+def common_words(words: DataFrame) -> CommonWords:
+    """The most frequent of counted words (key, word, n), at most COMMON_WORDS."""
     sizes = words.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
-    least, held = None, 0
+    least, held = 1 << 62, 0
     for row in sizes:
         held += row["count"]
         if held > COMMON_WORDS:
             break
         least = 1 << row["size"]
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), 1 << 62
     rows = words.where(F.col("n") >= least).select("key", "n").toArrow()
     keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], rows["n"].to_numpy()[order], least
+    return CommonWords(keys[order], rows["n"].to_numpy()[order], np.full(keys.size, CLASSES), least)
 
 
 SCORED = "row long, n_tokens long, n_known long, logs double, score double, n_bytes long, rare array<long>"
@@ -239,30 +372,43 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     learned = rows.where("training")
     count_words(learned).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    model = train(words, learned.count())
-    common, counts, least = _common_words(words)
-    shared = spark.sparkContext.broadcast((model, common, counts))
+    n_texts = learned.count()
+    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct = n_words + n_texts, distinct + (n_texts > 0)
+    end_chance = (n_texts + 1) / (tokens + 2)
+    common = common_words(words)
+    common.classes = classify_words(learned, common)
+    class_tokens = np.maximum(np.bincount(common.classes, common.counts, CLASSES + 1), 1)
+    vocabulary = spark.sparkContext.broadcast(common)
+    shared = spark.sparkContext.broadcast((learn_spelling(words), learn_choices(learned, vocabulary)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, counts = shared.value
-        go_on, end = np.log10(1 - model.end_chance), np.log10(model.end_chance)
+        spelling, choices = shared.value
         for batch in batches:
             length = np.diff(text_bytes(batch[1])[1])
-            for spelled, keys, back, bounds, lo in _distinct_words(batch[1]):
-                at = np.minimum(np.searchsorted(common, keys), max(0, common.size - 1))
-                known = common[at] == keys if common.size else np.zeros(keys.size, bool)
-                times = np.where(known, counts[at] if common.size else 0, 0)
-                scores = model.word_scores(spelled) + go_on if keys.size else np.zeros(0)
-                sums = [np.concatenate(([0], np.cumsum(v[back]))) for v in (known.astype(np.int64), np.log10(times + 1), scores, (~known).astype(np.int64))]
-                n_known, logs, total, rare = (s[bounds[1:]] - s[bounds[:-1]] for s in sums)
+            for (spelled, ends), keys, back, bounds, lo in _distinct_words(batch[1]):
+                times = vocabulary.value.counts_of(keys)
+                known = times > 0
+                classes = vocabulary.value.classes_of(keys)
+                of_word = np.log10(np.maximum(times, 1) / class_tokens[classes])
+                new, size = classes == CLASSES, np.diff(ends, prepend=-1)
+                if new.any():
+                    of_word[new] = spelling_scores(spelling, (spelled[np.repeat(new, size)], np.cumsum(size[new]) - 1))
+                scores = np.full(back.size, np.log10(1 - end_chance))
+                for kind, (slots, answers, at) in enumerate(token_choices(keys, back, bounds, classes)):
+                    scores[at] += choices.scores(slots, answers)
+                    if kind == 1:  # all words that are not repeated
+                        scores[at] += of_word[back[at]]
+                sums = [np.concatenate(([0], np.cumsum(v))) for v in (known[back].astype(np.int64), np.log10(times + 1)[back], scores, (~known)[back].astype(np.int64))]
+                n_known, logs, total, _ = (s[bounds[1:]] - s[bounds[:-1]] for s in sums)
                 offsets = pa.array(sums[3][bounds].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch[0].slice(lo, len(bounds) - 1),
                         pa.array(np.diff(bounds) + 1),
-                        pa.array(n_known + int(model.texts > 0)),
-                        pa.array(logs + np.log10(model.texts + 1)),
-                        pa.array(total + end),
+                        pa.array(n_known + int(n_texts > 0)),
+                        pa.array(logs + np.log10(n_texts + 1)),
+                        pa.array(total + np.log10(end_chance)),
                         pa.array(length[lo : lo + len(bounds) - 1]),
                         pa.ListArray.from_arrays(offsets, pa.array(keys[back][~known[back]].view(np.int64))),
                     ],
@@ -273,9 +419,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     numbered.select("row", "id").write.parquet(f"{folder}/ids")
     numbered.select("row", "text").mapInArrow(score, SCORED).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < least), "key")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < common.least), "key")
     rare = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    smoothing = float(np.log10(model.tokens + model.distinct + 1))
+    smoothing = float(np.log10(tokens + distinct + 1))
     return (
         spark.read.parquet(f"{folder}/ids")
         .join(scored.drop("rare"), "row")
@@ -284,7 +430,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             "id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-            F.lit(model.tokens).cast("long").alias("train_tokens"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
             (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * smoothing).alias("base_score"),
             "score",
             (-F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),

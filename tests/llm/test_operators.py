@@ -245,15 +245,28 @@ def test_model_scores_and_counts(odd_docs, no_docs):
 def test_word_probabilities_add_up():
     counts = np.random.default_rng(1).integers(0, 9, (context_mixing.PREDICTORS, 2, context_mixing.SLOTS)).astype(np.float32)
     weights = np.full((context_mixing.GATES, context_mixing.PREDICTORS), 0.3)
-    model = context_mixing.MixingModel(counts, weights, np.zeros((context_mixing.GATES, context_mixing.STEPS)), 9, 3, 2)
-    model.learn([b"one", b"two"])
-    first = [bytes([b]) for b in range(256)]
+    mixer = context_mixing.BitMixer(counts, weights, np.zeros((context_mixing.GATES, context_mixing.STEPS)))
+    for slots, bit, _ in context_mixing.bit_slots([b"one", b"two"]):
+        mixer.learn(slots, bit, 0.02)
     total = np.zeros(256)
-    for slots, bit, of in context_mixing.bit_slots(first):
-        odds = model._odds(*model._inputs(slots))[1]
-        log = -np.logaddexp(0, np.where(bit == 1, -odds, odds))
-        total += log[0::2]  # every word's first byte, without its end
-    assert math.isclose(np.exp(total).sum(), 1)
+    for slots, bit, _ in context_mixing.bit_slots([bytes([b]) for b in range(256)]):
+        total += mixer.scores(slots, bit)[0::2]  # every word's first byte, without its end
+    assert math.isclose((10**total).sum(), 1)
+
+
+def test_choices_look_back_within_one_text():
+    """Words 0 1 0 1 2 and 0 1, word 2 outside the vocabulary."""
+    keys, back, bounds = np.arange(5, 8).astype(np.uint64), np.array([0, 1, 0, 1, 2, 0, 1]), np.array([0, 5, 5, 7])
+    repeats, known, *bits = context_mixing.token_choices(keys, back, bounds, np.array([3, 9, context_mixing.CLASSES]))
+    assert (repeats[2].tolist(), repeats[1].tolist()) == ([3, 4], [True, False])
+    assert (known[2].tolist(), known[1].tolist()) == ([0, 1, 2, 4, 5, 6], [True, True, True, False, True, True])
+    classes = sum(bit.astype(int) << k for k, (_, bit, _) in enumerate(reversed(bits)))
+    assert classes.tolist() == [3, 9, 3, 3, 9]
+
+
+def test_model_beats_word_counts_on_held_out_texts(spark, data_root):
+    scored = context_mixing.document_scores(spark, str(data_root / "sf0.1")).where("held_out").toPandas()
+    assert scored["score"].sum() > scored["base_score"].sum()
 
 
 def test_hashed_shingles_do_not_cross_texts():
