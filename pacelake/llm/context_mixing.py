@@ -33,7 +33,7 @@ from pacelake.workspace import run_folder
 
 #: Slots of each predictor's table for spelling and for choices; chunks in which tables are added up;
 #: predictors; weight sets.
-SLOTS, CHOICE_SLOTS, CHUNKS, PREDICTORS, GATES = 1 << 21, 1 << 18, 64, 4, 12
+SLOTS, CHOICE_SLOTS, CHUNKS, PREDICTORS, GATES = 1 << 20, 1 << 18, 64, 4, 12
 #: Steps of the correction table over log-odds from -12 to 12.
 STEPS = 33
 #: Distinct words from which the weights for spelling are learned, and how many at a time.
@@ -127,6 +127,11 @@ def token_choices(
         node = node << np.uint64(1) | bit
 
 
+def _step(odds: np.ndarray) -> np.ndarray:
+    """Row of the correction table for log-odds."""
+    return np.rint((np.clip(odds, -12, 12) + 12) * ((STEPS - 1) / 24)).astype(np.int64)
+
+
 @dataclass
 class BitMixer:
     """Counts of 0 and 1 for each predictor's slots, mixing weights, and corrections of the mixed odds."""
@@ -135,21 +140,17 @@ class BitMixer:
     weights: np.ndarray
     corrections: np.ndarray
 
-    def _inputs(self, slots: np.ndarray, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _inputs(self, slots: np.ndarray, left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log-odds of 1, and the weight set; ``left_out`` bits do not count themselves."""
         ones = np.stack([self.counts[i, 1, s] for i, s in enumerate(slots)])
         zeros = np.stack([self.counts[i, 0, s] for i, s in enumerate(slots)])
-        if left_out is not None:
-            ones, zeros = np.maximum(ones - left_out, 0), np.maximum(zeros - (1 - left_out), 0)
+        ones, zeros = np.maximum(ones - left_out, 0), np.maximum(zeros - (1 - left_out), 0)
         gate = np.minimum(np.log2(ones[-1] + zeros[-1] + 1).astype(np.int64), GATES - 1)
         return np.log((ones + 0.02) / (zeros + 0.02)), gate
 
-    def _place(self, odds: np.ndarray) -> np.ndarray:
-        return np.rint((np.clip(odds, -12, 12) + 12) * ((STEPS - 1) / 24)).astype(np.int64)
-
     def _odds(self, inputs: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed = (self.weights[gate].T * inputs).sum(axis=0)
-        return mixed, np.clip(mixed + self.corrections[gate, self._place(mixed)], -14, 14)
+        return mixed, np.clip(mixed + self.corrections[gate, _step(mixed)], -14, 14)
 
     def learn(self, slots: np.ndarray, bit: np.ndarray, rate: float) -> None:
         """Adjust weights and corrections after a small group of bits."""
@@ -159,19 +160,38 @@ class BitMixer:
         error = bit - 1 / (1 + np.exp(-mixed))
         np.add.at(self.weights, gate, rate * np.clip(error * inputs, -2, 2).T / 8)
         error = bit - 1 / (1 + np.exp(-odds))
-        np.add.at(self.corrections, (gate, self._place(mixed)), rate * error)
+        np.add.at(self.corrections, (gate, _step(mixed)), rate * error)
+
+    def predictor(self) -> BitPredictor:
+        """The same predictions, for many bits at once."""
+        gate = np.minimum(np.log2(self.counts[-1].sum(axis=0) + 1), GATES - 1).astype(np.int64)
+        odds = np.stack([np.log((ones + 0.02) / (zeros + 0.02)) for zeros, ones in self.counts])
+        return BitPredictor(odds.astype(np.float32), gate, self.weights.T.astype(np.float32), self.corrections.astype(np.float32))
+
+
+@dataclass
+class BitPredictor:
+    """What a mixer has learned, with every slot's log-odds and weight set worked out."""
+
+    odds: np.ndarray
+    gates: np.ndarray
+    weights: np.ndarray
+    corrections: np.ndarray
 
     def scores(self, slots: np.ndarray, bit: np.ndarray) -> np.ndarray:
         """log10 probability of each bit."""
-        _, odds = self._odds(*self._inputs(slots))
-        return -np.logaddexp(0, np.where(bit == 1, -odds, odds)) / np.log(10)
+        gate = self.gates[slots[-1]]
+        mixed = sum(weights[gate] * odds[s] for weights, odds, s in zip(self.weights, self.odds, slots))
+        mixed += self.corrections.ravel()[gate * STEPS + _step(mixed)]
+        mixed = np.clip(mixed, -14, 14)
+        return np.log1p(np.exp(np.where(bit, -mixed, mixed))) * np.float32(-1 / np.log(10))
 
 
 def _rate(step: int) -> float:
     return 0.02 / (1 + step / 100)
 
 
-def spelling_scores(mixer: BitMixer, words: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def spelling_scores(spelling: BitPredictor, words: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """log10 probability of the spelling of each word (joined bytes and ends)."""
     data, ends = words
     total = np.zeros(len(ends))
@@ -179,7 +199,7 @@ def spelling_scores(mixer: BitMixer, words: tuple[np.ndarray, np.ndarray]) -> np
         part = ends[lo : lo + WORDS_SCORED_AT_ONCE]
         first = ends[lo - 1] + 1 if lo else 0
         for slots, bit, of in bit_slots((data[first : part[-1] + 1], part - first)):
-            total[lo : lo + len(part)] += np.bincount(of, mixer.scores(slots, bit), len(part))
+            total[lo : lo + len(part)] += np.bincount(of, spelling.scores(slots, bit), len(part))
     return total
 
 
@@ -245,7 +265,7 @@ def _bit_counts(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[tuple
     return out.reshape(PREDICTORS, 2, slots)
 
 
-def learn_spelling(words: DataFrame) -> BitMixer:
+def learn_spelling(words: DataFrame) -> BitPredictor:
     """Fit the spelling of words to counted words (key, word, n), each taken once."""
 
     def bits(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -260,10 +280,10 @@ def learn_spelling(words: DataFrame) -> BitMixer:
     for step, lo in enumerate(range(0, len(drawn), WORDS_AT_ONCE)):
         for slots, bit, _ in bit_slots([w[:-1] for w in drawn[lo : lo + WORDS_AT_ONCE]]):
             mixer.learn(slots, bit, _rate(step))
-    return mixer
+    return mixer.predictor()
 
 
-def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitMixer:
+def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitPredictor:
     """Fit the choices between repeated, known and spelled words to texts (id, text)."""
 
     def bits(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -274,14 +294,14 @@ def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitMixer:
     mixer = BitMixer(_bit_counts(texts.select("text"), bits, CHOICE_SLOTS), start, np.zeros((GATES, STEPS)))
     drawn = bounded_sample(texts.where(F.length("text") <= LEARNED_LENGTH), "id", LEARNED_TEXTS)
     step = 0
-    for batch in drawn.orderBy("id", "text").select("text").toArrow().combine_chunks().to_batches():
+    for batch in drawn.orderBy("id", "text").select("text").toArrow().to_batches(max_chunksize=20):
         for slots, answers, _ in bits(batch):
             order = np.random.default_rng(5).permutation(answers.size)
             for lo in range(0, answers.size, CHOICES_AT_ONCE):
                 part = order[lo : lo + CHOICES_AT_ONCE]
                 mixer.learn(slots[:, part], answers[part], _rate(step // 8))
                 step += 1
-    return mixer
+    return mixer.predictor()
 
 
 @dataclass

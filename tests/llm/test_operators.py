@@ -250,8 +250,8 @@ def test_word_probabilities_add_up():
         mixer.learn(slots, bit, 0.02)
     total = np.zeros(256)
     for slots, bit, _ in context_mixing.bit_slots([bytes([b]) for b in range(256)]):
-        total += mixer.scores(slots, bit)[0::2]  # every word's first byte, without its end
-    assert math.isclose((10**total).sum(), 1)
+        total += mixer.predictor().scores(slots, bit)[0::2]  # every word's first byte, without its end
+    assert math.isclose((10**total).sum(), 1, rel_tol=1e-4)
 
 
 def test_choices_look_back_within_one_text():
