@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import array
+import importlib.metadata
 import itertools
 import math
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +228,40 @@ def test_licenses_come_from_own_text_or_the_nearest_directory(spark, no_docs):
     assert license_scan.file_licenses(no_docs.selectExpr("doc_id id", "source path", "text")).collect() == []
 
 
+def test_licenses_of_real_files_and_headers(spark):
+    # Licence files of installed packages; the last three hold those of bundled parts too.
+    want = {"pytest": "MIT", "py4j": "BSD-3-Clause"}
+    want |= {"numpy": "BSD-3-Clause", "pandas": "BSD-3-Clause", "pyarrow": "Apache-2.0"}
+    rows = []
+    for name in want:
+        file = next(f for f in importlib.metadata.files(name) if f.name.startswith("LICENSE"))
+        rows.append((name, f"{name}/{file.name}", file.locate().read_text("utf-8")))
+    # The source files below are made up for the test.
+    header = (
+        " * Copyright (C) 2001 Someone\n *\n * This program is free software; you can redistribute it and/or modify\n"
+        " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either"
+        " version {} of the License, or\n * (at your option) any later version.\n *\n * It comes WITHOUT ANY WARRANTY.\n"
+    )
+    bsd = (Path(license_scan.__file__).parent / "license_texts" / "BSD-2-Clause.txt").read_text()
+    for name, text, license_name in [
+        ("2.c", f"/*\n{header.format(2)} */\nint main() {{}}\n", "GPL-2.0-or-later"),
+        ("3.c", f"/*\n{header.format(3)} */\nint main() {{}}\n", "GPL-3.0-or-later"),
+        ("tag.py", "# SPDX-License-Identifier: Apache-2.0\nimport os\n", "Apache-2.0"),
+        ("either.c", "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */\n", "GPL-2.0-only OR MIT"),
+        ("bsd.py", "".join(f"# {line}\n" for line in bsd.splitlines()) + "import os\n" * 99, "BSD-2-Clause"),
+    ]:
+        rows.append((name, f"src/{name}", text))
+        want[name] = license_name
+    for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2.1", "MPL-2.0", "CC0-1.0"):
+        file = Path("/usr/share/common-licenses") / name
+        if file.exists():
+            rows += [(name, f"{name}/COPYING", file.read_text()), (f"in {name}", f"{name}/a/b.txt", "prose")]
+            found = name if name[-2:] == ".0" else f"{name}-only" if "." in name else f"{name}.0-only"
+            want |= {name: found, f"in {name}": found}
+    files = spark.createDataFrame(rows, "id string, path string, text string")
+    assert {r["id"]: r["license"] for r in license_scan.file_licenses(files).collect()} == want
+
+
 def test_model_scores_and_counts(odd_docs, no_docs):
     texts = texts_of(odd_docs)
     words = {i: WORD.findall((t or "").translate(LOWER)) for i, t in texts.items()}
