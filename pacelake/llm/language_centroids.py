@@ -2,8 +2,9 @@
 
 A text is a TF-IDF vector of hashed byte trigrams, scaled to length 1.  Each language's training
 vectors are clustered by cosine into a few centroids.  A text takes the language of the centroid with
-the highest cosine, and is rejected when that cosine is far below what the language's own training
-texts reach.
+the highest cosine, and is rejected when that cosine is closer to what texts of unknown languages
+reach than to what the language's own texts do.  The former is found by leaving out one training
+language after the other.
 """
 
 from __future__ import annotations
@@ -22,8 +23,13 @@ from pacelake.llm.word_arrays import mix, slices, text_bytes
 
 #: Hashed trigrams, centroids per language, and training documents in all.
 HASHED, CENTROIDS, TRAINING_DOCUMENTS = 4096, 4, 6000
-#: A text is rejected below this share of the cosine that all but 1 % of its language's texts reach.
-REJECTED_BELOW = 0.25
+#: The rejection limit lies midway, by ratio, between the cosine that this share of every left-out language's texts
+#: stays below and the one that all but OWN_REJECTED of the language's own texts reach.  It is never above the latter.
+UNKNOWN_REJECTED, OWN_REJECTED = 0.95, 0.01
+#: With a single language none can be left out: the limit is this share of what its own texts reach.
+SINGLE_LANGUAGE = 0.25
+#: Texts with fewer distinct trigrams reach lower cosines, by the square root of their number.
+FULL_TRIGRAMS = 100
 UNDETERMINED = "und"
 
 
@@ -57,9 +63,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return np.divide(rows, length, out=np.zeros_like(rows), where=length > 0)
 
 
+def _reach(rows: np.ndarray) -> np.ndarray:
+    """By how much a text's few trigrams lower its cosines."""
+    return np.sqrt(np.clip((rows > 0).sum(axis=1) / FULL_TRIGRAMS, 1 / FULL_TRIGRAMS, 1))
+
+
 @dataclass
 class LanguageModel:
-    """Fitted centroids: one row each, with its language and that language's rejection threshold."""
+    """Fitted centroids: one row each, with its language and that language's rejection threshold for long texts."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -71,14 +82,15 @@ class LanguageModel:
         for counts in trigram_counts(texts):
             yield _unit(np.log1p(counts.astype(np.float32)) * self.idf)
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each text's nearest centroid, and the cosine to it."""
-        best, cosine = [], []
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of each text's nearest centroid, the cosine to it, and whether that is too low."""
+        best, cosine, rejected = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, bool)]
         for rows in self.vectors(texts):
             near = rows @ self.centroids.T
             best.append(near.argmax(axis=1))
             cosine.append(near.max(axis=1))
-        return np.concatenate(best or [np.zeros(0, np.int64)]), np.concatenate(cosine or [np.zeros(0)])
+            rejected.append(cosine[-1] < self.thresholds[best[-1]] * _reach(rows))
+        return np.concatenate(best), np.concatenate(cosine), np.concatenate(rejected)
 
 
 def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
@@ -97,17 +109,26 @@ def fit_languages(texts: pa.Array, languages: list[str]) -> LanguageModel:
     if not languages:
         nothing = np.zeros((1, HASHED), np.float32)
         return LanguageModel(nothing[0], nothing, [UNDETERMINED], np.array([0.0]))
-    counts = np.vstack([c.astype(np.float32) for c in trigram_counts(texts)])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    rows, names = _unit(np.log1p(counts) * idf), np.array(languages)
-    centroids, of, thresholds = [], [], []
-    for name in sorted(set(languages)):
-        own = rows[names == name]
-        centres = _cluster(own, CENTROIDS)
-        centroids.append(centres)
-        of += [name] * len(centres)
-        thresholds += [REJECTED_BELOW * float(np.quantile((own @ centres.T).max(axis=1), 0.01))] * len(centres)
-    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), of, np.array(thresholds))
+    names, seen = np.array(languages), np.zeros(HASHED, np.int64)
+    for counts in trigram_counts(texts):
+        seen += (counts > 0).sum(axis=0)
+    idf = np.log((1 + len(names)) / (1 + seen)).astype(np.float32) + np.float32(0.1)
+    model = LanguageModel(idf, np.zeros((0, HASHED), np.float32), [], np.zeros(0))
+    # One language's vectors at a time, which bounds the memory.
+    groups = {name: texts.take(pa.array(np.flatnonzero(names == name))) for name in sorted(set(languages))}
+    for name, own in groups.items():
+        centres = _cluster(np.vstack(list(model.vectors(own))), CENTROIDS).astype(np.float32)
+        model.centroids = np.vstack([model.centroids, centres])
+        model.languages += [name] * len(centres)
+    of, reached, unknown = np.array(model.languages), {}, []
+    for name, own in groups.items():
+        near = np.vstack([rows @ model.centroids.T / _reach(rows)[:, None] for rows in model.vectors(own)])
+        reached[name] = float(np.quantile(near[:, of == name].max(axis=1), OWN_REJECTED))
+        if len(groups) > 1:
+            unknown.append(float(np.quantile(near[:, of != name].max(axis=1), UNKNOWN_REJECTED)))
+    limits = {name: min(own, (own * max(unknown)) ** 0.5) if unknown else SINGLE_LANGUAGE * own for name, own in reached.items()}
+    model.thresholds = np.array([limits[name] for name in model.languages])
+    return model
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -130,12 +151,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     @F.arrow_udf("struct<lang: string, score: double, rejected: boolean>")
     def nearest(texts: pa.Array) -> pa.Array:
         model = shared.value
-        best, cosine = model.predict(texts)
+        best, cosine, rejected = model.predict(texts)
         return pa.StructArray.from_arrays(
             [
                 pa.array(model.languages).take(pa.array(best)),
                 pa.array(np.clip(cosine, 0, 1).astype(np.float64)),
-                pa.array(cosine < model.thresholds[best]),
+                pa.array(rejected),
             ],
             names=["lang", "score", "rejected"],
         )

@@ -200,6 +200,15 @@ def test_languages_and_quality_on_held_out_rows(spark, odd_docs, no_docs, data_r
         assert all(0 <= r["quality_score"] <= 1 for r in line_quality.score_quality(docs, quality).collect())
 
 
+def test_texts_in_unknown_languages_are_rejected(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "text", "lang").where("lang is not null")
+    for (left_out,) in docs.select("lang").distinct().collect():
+        model = language_centroids.learn_languages(docs.where(docs["lang"] != left_out))
+        got = language_centroids.identify_languages(docs, model).select("lang", "lang_rejected").toPandas()
+        unknown = got["lang"] == left_out
+        assert got["lang_rejected"][unknown].mean() > 0.8 and got["lang_rejected"][~unknown].mean() < 0.02
+
+
 def test_line_marginals_against_enumeration():
     rng = np.random.default_rng(2)
     bounds, good, change = np.array([0, 4, 5, 8]), rng.standard_normal(8), rng.standard_normal((2, 2))
