@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.llm.samples import bounded_sample, fold
+from pacelake.llm.samples import bounded_sample_of_each, fold
 from pacelake.llm.word_arrays import mix, slices, text_bytes
 
-#: Hashed trigrams, centroids per language, and training documents in all.
-HASHED, CENTROIDS, TRAINING_DOCUMENTS = 4096, 4, 6000
+#: Hashed trigrams, centroids per language, and training documents for each language.
+HASHED, CENTROIDS, TRAINING_DOCUMENTS = 4096, 4, 1500
 #: The rejection limit lies midway, by ratio, between the cosine that this share of every left-out language's texts
 #: stays below and the one that all but OWN_REJECTED of the language's own texts reach.  It is never above the latter.
 UNKNOWN_REJECTED, OWN_REJECTED = 0.95, 0.01
@@ -132,9 +132,12 @@ def fit_languages(texts: pa.Array, languages: list[str]) -> LanguageModel:
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit a model to about TRAINING_DOCUMENTS of the rows that have a text and a language."""
+    """Fit a model to the rows that have a text and a language.
+
+    Of each language all rows are taken, or about TRAINING_DOCUMENTS if it has more, so that rare ones are learned too.
+    """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = bounded_sample(labelled, id_col, TRAINING_DOCUMENTS).select(
+    rows = bounded_sample_of_each(labelled, id_col, lang_col, TRAINING_DOCUMENTS).select(
         F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")
     )
     table = rows.toArrow()

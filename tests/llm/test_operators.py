@@ -209,6 +209,15 @@ def test_texts_in_unknown_languages_are_rejected(spark, data_root):
         assert got["lang_rejected"][unknown].mean() > 0.8 and got["lang_rejected"][~unknown].mean() < 0.02
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_centroids, "TRAINING_DOCUMENTS", 20)
+    rows = [(i, prose(i, 30), "common") for i in range(4000)] + [(i, "zwyx qvu " * 20, "rare") for i in range(4000, 4003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_centroids.learn_languages(docs)
+    got = language_centroids.identify_languages(docs.where("doc_id >= 3990"), model).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in got)
+
+
 def test_line_marginals_against_enumeration():
     rng = np.random.default_rng(2)
     bounds, good, change = np.array([0, 4, 5, 8]), rng.standard_normal(8), rng.standard_normal((2, 2))
