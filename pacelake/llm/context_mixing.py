@@ -11,6 +11,7 @@ followed in their hashed context (recent choices, classes and the word before; t
 and the whole word so far).  Their log-odds are added with weights chosen by how often the last
 context was seen, and a last table corrects the sum by what it led to before.  Weights and
 corrections are learned online, one small group after the other, each bit left out of its own counts.
+Every partition learns them from all its training texts, and the results are averaged.
 
 The counts come from every training text.  Spelling is learned from distinct words, each once, since
 it serves words that are new or rare.
@@ -19,7 +20,7 @@ it serves words that are new or rare.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.llm.samples import bounded_sample, fold
+from pacelake.llm.samples import fold
 from pacelake.llm.word_arrays import lowered, mix, slices, text_bytes, word_hashes, word_spans
 from pacelake.workspace import run_folder
 
@@ -36,10 +37,8 @@ from pacelake.workspace import run_folder
 SLOTS, CHOICE_SLOTS, CHUNKS, PREDICTORS, GATES = 1 << 20, 1 << 18, 64, 4, 12
 #: Steps of the correction table over log-odds from -12 to 12.
 STEPS = 33
-#: Distinct words from which the weights for spelling are learned, and how many at a time.
-LEARNED_WORDS, WORDS_AT_ONCE = 60_000, 200
-#: Texts from which the weights for choices are learned, their greatest length, and choices at a time.
-LEARNED_TEXTS, LEARNED_LENGTH, CHOICES_AT_ONCE = 500, 20_000, 1_600
+#: Weights are learned from so many words or texts at a time, and from so many of their bits or choices.
+WORDS_AT_ONCE, TEXTS_AT_ONCE, BITS_AT_ONCE = 200, 20, 1_600
 #: Most frequent words whose counts every task holds; counts of all others are joined.  Those of them
 #: that occur at least twice are the vocabulary.
 COMMON_WORDS = 400_000
@@ -134,11 +133,12 @@ def _step(odds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class BitMixer:
-    """Counts of 0 and 1 for each predictor's slots, mixing weights, and corrections of the mixed odds."""
+    """Counts of 0 and 1 for each predictor's slots, mixing weights, corrections of the mixed odds, and bits learned from."""
 
     counts: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    seen: np.ndarray = field(default_factory=lambda: np.zeros((GATES, STEPS)))
 
     def _inputs(self, slots: np.ndarray, left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log-odds of 1, and the weight set; ``left_out`` bits do not count themselves."""
@@ -159,6 +159,7 @@ class BitMixer:
         mixed, odds = self._odds(inputs, gate)
         error = bit - 1 / (1 + np.exp(-mixed))
         np.add.at(self.weights, gate, rate * np.clip(error * inputs, -2, 2).T / 8)
+        np.add.at(self.seen, (gate, _step(mixed)), 1)
         error = bit - 1 / (1 + np.exp(-odds))
         np.add.at(self.corrections, (gate, _step(mixed)), rate * error)
 
@@ -265,6 +266,39 @@ def _bit_counts(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[tuple
     return out.reshape(PREDICTORS, 2, slots)
 
 
+def learn_everywhere(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[tuple]], mixer: BitMixer) -> BitMixer:
+    """The mixer with weights and corrections learned from the ``bits`` of all rows.
+
+    Every partition learns from its own rows; the results are averaged by how many bits each has seen.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(mixer)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, step = shared.value, 0
+        own = BitMixer(start.counts, start.weights.copy(), start.corrections.copy())
+        for batch in batches:
+            for slots, bit, *_ in bits(batch):
+                order = np.random.default_rng(5).permutation(bit.size)
+                for lo in range(0, bit.size, BITS_AT_ONCE):
+                    part = order[lo : lo + BITS_AT_ONCE]
+                    own.learn(slots[:, part], bit[part], _rate(step // 8))
+                    step += 1
+        if step:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([v.tobytes()], pa.binary()) for v in (own.weights, own.corrections, own.seen)], names=["weights", "corrections", "seen"]
+            )
+
+    weights, corrections, seen = np.zeros_like(mixer.weights), np.zeros_like(mixer.corrections), np.zeros_like(mixer.seen)
+    for row in rows.mapInArrow(learn, "weights binary, corrections binary, seen binary").toLocalIterator():
+        n = np.frombuffer(row["seen"]).reshape(seen.shape)
+        weights += np.frombuffer(row["weights"]).reshape(weights.shape) * n.sum(axis=1, keepdims=True)
+        corrections += np.frombuffer(row["corrections"]).reshape(seen.shape) * n
+        seen += n
+    gates = seen.sum(axis=1, keepdims=True)
+    weights = np.where(gates > 0, weights / np.maximum(gates, 1), mixer.weights)
+    return BitMixer(mixer.counts, weights, corrections / np.maximum(seen, 1), seen)
+
+
 def learn_spelling(words: DataFrame) -> BitPredictor:
     """Fit the spelling of words to counted words (key, word, n), each taken once."""
 
@@ -276,11 +310,12 @@ def learn_spelling(words: DataFrame) -> BitPredictor:
     own = np.linspace(0.1, 0.97, GATES)
     start = np.column_stack([(1 - own) / 4, (1 - own) / 4, (1 - own) / 2, own])
     mixer = BitMixer(_bit_counts(words.select("word"), bits, SLOTS), start, np.zeros((GATES, STEPS)))
-    drawn = bounded_sample(words, "key", LEARNED_WORDS).select("key", "word").orderBy("key").toArrow()["word"].to_pylist()
-    for step, lo in enumerate(range(0, len(drawn), WORDS_AT_ONCE)):
-        for slots, bit, _ in bit_slots([w[:-1] for w in drawn[lo : lo + WORDS_AT_ONCE]]):
-            mixer.learn(slots, bit, _rate(step))
-    return mixer.predictor()
+
+    def few(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for lo in range(0, batch.num_rows, WORDS_AT_ONCE):
+            yield from bit_slots([w[:-1] for w in batch[0].slice(lo, WORDS_AT_ONCE).to_pylist()])
+
+    return learn_everywhere(words.sortWithinPartitions("key").select("word"), few, mixer).predictor()
 
 
 def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitPredictor:
@@ -292,16 +327,12 @@ def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitPredictor:
 
     start = np.full((GATES, PREDICTORS), 1 / PREDICTORS)
     mixer = BitMixer(_bit_counts(texts.select("text"), bits, CHOICE_SLOTS), start, np.zeros((GATES, STEPS)))
-    drawn = bounded_sample(texts.where(F.length("text") <= LEARNED_LENGTH), "id", LEARNED_TEXTS)
-    step = 0
-    for batch in drawn.orderBy("id", "text").select("text").toArrow().to_batches(max_chunksize=20):
-        for slots, answers, _ in bits(batch):
-            order = np.random.default_rng(5).permutation(answers.size)
-            for lo in range(0, answers.size, CHOICES_AT_ONCE):
-                part = order[lo : lo + CHOICES_AT_ONCE]
-                mixer.learn(slots[:, part], answers[part], _rate(step // 8))
-                step += 1
-    return mixer.predictor()
+
+    def few(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for lo in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield from bits(batch.slice(lo, TEXTS_AT_ONCE))
+
+    return learn_everywhere(texts.select("text"), few, mixer).predictor()
 
 
 @dataclass

@@ -308,6 +308,24 @@ def test_word_probabilities_add_up():
     assert math.isclose((10**total).sum(), 1, rel_tol=1e-4)
 
 
+def test_weights_are_learned_from_every_text(spark):
+    # Long texts and short ones, in several partitions: each choice and each spelled bit counts.
+    texts = [prose(i, 50) for i in range(700)] + [prose(1, 9000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    mixer = context_mixing.BitMixer(
+        np.zeros((context_mixing.PREDICTORS, 2, context_mixing.SLOTS), np.float32),
+        np.full((context_mixing.GATES, context_mixing.PREDICTORS), 0.25),
+        np.zeros((context_mixing.GATES, context_mixing.STEPS)),
+    )
+
+    def bits(batch):
+        yield from context_mixing.bit_slots([t.encode() for t in batch[0].to_pylist()])
+
+    learned = context_mixing.learn_everywhere(docs, bits, mixer)
+    assert learned.seen.sum() == 8 * sum(len(t) + 1 for t in texts)
+    assert np.isfinite(learned.weights).all() and np.abs(learned.corrections).max() > 0
+
+
 def test_choices_look_back_within_one_text():
     """Words 0 1 0 1 2 and 0 1, word 2 outside the vocabulary."""
     keys, back, bounds = np.arange(5, 8).astype(np.uint64), np.array([0, 1, 0, 1, 2, 0, 1]), np.array([0, 5, 5, 7])
