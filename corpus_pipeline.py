@@ -33,10 +33,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80 % of their five-word shingles, keep the one with the smallest id."""
-    groups = similar_groups(docs, width=5, percent=80)
-    copies = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents linked by sharing 80 % of their five-word shingles, keep the one with the smallest id.
+
+    Rows repeated with the same id and text count once.  Documents without an id are told apart by their text, and
+    come after all others.
+    """
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("_id", F.coalesce("doc_id", by_text))
+    groups = similar_groups(rows.select(F.col("_id").alias("doc_id"), "text"), width=5, percent=80)
+    copies = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("_id"))
+    return rows.join(copies, "_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

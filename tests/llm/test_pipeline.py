@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 
 
 def test_stages_keep_columns_and_take_effect(spark, odd_docs, no_docs, data_root):
@@ -20,3 +21,11 @@ def test_run_packs_documents(spark, data_root):
     sf = str(data_root / "sf0.001")
     packed = corpus_pipeline.run(spark, sf)
     assert 0 < packed.select("doc_id").distinct().count() < spark.read.parquet(f"{sf}/documents.parquet").count()
+
+
+def test_copies_with_repeated_or_missing_ids_are_dropped(spark):
+    one, two, three = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (None, two + " More."), (5, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"][:60]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one[:60]), (None, two[:60]), (5, three[:60])], key=str)
