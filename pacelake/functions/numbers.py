@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Wide enough for any 64-bit whole number and ten decimal places.
 _PARSE_DECIMAL = "decimal(38,10)"
 
+# A decimal number, with or without an exponent.  Spark's own cast also takes forms such as 1.5d.
+NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def whole_number(text: Column) -> Column:
     """A whole number from text such as 1234, "1234" or 1234.0; null for fractions, overflow or non-numbers."""
@@ -18,8 +21,9 @@ def whole_number(text: Column) -> Column:
 
 
 def real_number(text: Column) -> Column:
-    """A double from number text; null when it is not a number."""
-    return F.trim(text).try_cast("double")
+    """A double from decimal number text; null when it is not a number."""
+    number = F.trim(text)
+    return F.when(number.rlike(NUMBER_SHAPE), number.try_cast("double"))
 
 
 def half_away_mean(total: Column, count: Column, scale: int = 3) -> Column:

@@ -13,13 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pacelake.operators.records import filter_since, with_parsed_date
 from pacelake.plans import daily, loads, people, summaries
 from pacelake.schemas import ACTIVITY_DAYS_SCHEMA, DELTAS_SCHEMA, MINUTE_COLUMNS, TARGET_SCHEMA
 from pacelake.sinks import files as sink_files
 from pacelake.sinks.target import ParquetTarget
-from pacelake.sources import delimited, exports
+from pacelake.sources import delimited, exports, inferred
 from pacelake.sources.files import select_files
 from pacelake.workspace import run_folder
 
@@ -201,6 +202,39 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.staged_records(staged)
 
 
+def scan_inferred_schema(
+    spark: SparkSession, data_dir: str, schemas: dict[str, T.StructType] | None = None
+) -> DataFrame:
+    """Every field of the landed JSON exports and staged CSV batches: its type, its files and its values.
+
+    Each format's records are written as one table with these columns.  ``schemas`` gives the columns
+    instead for the formats it names (``json``, ``csv``); the report then holds those columns and types.
+    Also writes the rejected files, and how many values did not fit a given column.
+    """
+    files, out = landed_files(spark, data_dir), run_folder(spark, "scan-inferred")
+    docs = inferred.json_documents(select_files(files, suffix=".json")).unionByName(
+        inferred.csv_documents(loads.staging_files(files))
+    )
+    docs.write.parquet(f"{out}/documents")
+    docs = spark.read.parquet(f"{out}/documents")
+    docs.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(f"{out}/rejected")
+    inferred.found_fields(docs).write.parquet(f"{out}/found")
+    found = spark.read.parquet(f"{out}/found")
+    for file_format in ("json", "csv"):
+        given = (schemas or {}).get(file_format)
+        schema = given or inferred.inferred_schema(found, file_format)
+        if schema.fields:
+            misfits = inferred.write_table(spark, f"{out}/documents", file_format, schema, f"{out}/{file_format}")
+            misfits.write.parquet(f"{out}/misfits/{file_format}")
+        if given:
+            columns = spark.createDataFrame(
+                [(file_format, f.name, f.dataType.simpleString()) for f in given.fields], "format string, field string, type string"
+            )
+            counts = columns.join(found.drop("type"), ["format", "field"], "left").fillna(0, ["files", "filled"])
+            found = found.where(F.col("format") != file_format).unionByName(counts)
+    return found
+
+
 def extract_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every accepted export record dated on or after the target's watermark as one CSV batch.
 

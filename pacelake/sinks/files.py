@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Text options that keep values exact through a CSV round trip: no trimming, empty text kept
-# apart from null, line breaks quoted, timestamps with microseconds and offset.
+# apart from null, line breaks quoted, quotes doubled, timestamps with microseconds and offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ROUND_TRIP = {
     "header": "true",
@@ -17,6 +17,7 @@ _ROUND_TRIP = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "escape": '"',
 }
 # Reading back: an unquoted empty field is null and a quoted "" is empty text.  The null marker is
 # set to a NUL character so that the quoted empty text is not taken for it.

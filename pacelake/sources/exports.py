@@ -16,10 +16,8 @@ first, so a number written in quotes counts as that number; other keys are ignor
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pacelake.functions.dates import is_valid_mdy
 from pacelake.functions.numbers import real_number, whole_number
@@ -27,7 +25,7 @@ from pacelake.schemas import RECORD_FIELDS
 
 # Every export field is read as text, then typed by the rules below.
 _TEXT_FIELDS = [name for name, _ in RECORD_FIELDS] + ["Note"]
-ELEMENTS_SCHEMA = "array<struct<" + ",".join(f"`{n}`:string" for n in _TEXT_FIELDS) + ">>"
+ELEMENT_SCHEMA = "struct<" + ",".join(f"`{n}`:string" for n in _TEXT_FIELDS) + ">"
 
 WHOLE_FIELDS = {"Id", "TotalSteps", "VeryActiveMinutes", "FairlyActiveMinutes", "LightlyActiveMinutes",
                 "SedentaryMinutes", "Calories"}
@@ -37,72 +35,78 @@ REAL_FIELDS = {"TotalDistance", "TrackerDistance", "LoggedActivitiesDistance"}
 RECORD_COLUMNS = ["path"] + _TEXT_FIELDS
 
 
-@F.pandas_udf(T.StringType())
-def _drop_invalid_utf8(content: pd.Series) -> pd.Series:
-    """Decode UTF-8, dropping every byte that is not part of a well-formed sequence."""
-    return content.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
+REPLACEMENT_CHAR = "\ufffd"
+_ESCAPE = "\u0001"
 
 
-REPLACEMENT_CHAR = "\ufffd"
+def _without_invalid_bytes(text: Column) -> Column:
+    """The text without the bytes that are not part of a well-formed UTF-8 sequence.
+
+    Spark turns each invalid sequence into U+FFFD.  Characters U+FFFD that the text has itself are
+    written as an escape sequence before and restored after those marks are removed.
+    """
+    steps = [(_ESCAPE, _ESCAPE + "a"), (REPLACEMENT_CHAR, _ESCAPE + "b"), None, (REPLACEMENT_CHAR, ""),
+             (_ESCAPE + "b", REPLACEMENT_CHAR), (_ESCAPE + "a", _ESCAPE)]
+    for step in steps:
+        text = F.make_valid_utf8(text) if step is None else F.replace(text, F.lit(step[0]), F.lit(step[1]))
+    return text
 
 
 def decode_documents(files: DataFrame, lossy: bool) -> DataFrame:
     """Add ``invalid_bytes`` and ``text`` to a (path, content, ...) frame.
 
-    Valid UTF-8, the common case, is decoded by a plain cast on the JVM.  Strict decoding gives
-    other documents a null text.  Lossy decoding marks each invalid sequence with U+FFFD and
-    removes the marks, also on the JVM; only a document that has invalid bytes and also a
-    genuine U+FFFD of its own goes through the Arrow-batched decoder, so that character is kept.
+    Valid UTF-8, the common case, is decoded by a plain cast.  Strict decoding gives other documents
+    a null text; lossy decoding drops their invalid bytes.
     """
     raw = F.col("content").cast("string")
     tagged = files.withColumn("invalid_bytes", ~F.is_valid_utf8(raw))
-    if not lossy:
-        return tagged.withColumn("text", F.when(~F.col("invalid_bytes"), raw))
-    both = F.col("invalid_bytes") & (F.instr(raw, REPLACEMENT_CHAR) > 0)
-    marked = F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(""))
-    # The decoder gets null for every other document, so all of them are read in one scan.
-    decoded = _drop_invalid_utf8(F.when(both, F.col("content")))
-    return tagged.withColumn("text", F.coalesce(decoded, F.when(F.col("invalid_bytes"), marked).otherwise(raw)))
+    text = F.when(~F.col("invalid_bytes"), raw)
+    return tagged.withColumn("text", text.otherwise(_without_invalid_bytes(raw)) if lossy else text)
 
 
 def _has_bad_date(elements: Column) -> Column:
     return F.exists(elements, lambda x: x["ActivityDate"].isNotNull() & ~is_valid_mdy(x["ActivityDate"]))
 
 
-# The text is parsed inside a two-element array that ends in the text's own checksum.  A document is
-# accepted only when it is exactly one JSON array: Spark ignores text after a root value, but text
-# that closes the outer array early cannot give its own checksum first.
-_WRAPPED_SCHEMA = f"array<{ELEMENTS_SCHEMA}>"
+# Only what the JSON standard allows: no single quotes, and no NaN or Infinity as numbers.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_documents(decoded: DataFrame) -> DataFrame:
-    """Add ``elements`` (null unless the text is exactly one JSON array of objects) and ``status``.
+def with_elements(decoded: DataFrame, element_type: str) -> DataFrame:
+    """Add ``elements``: the text's objects as the given type, null unless it is exactly one JSON array of objects.
 
-    ``status`` is ``unreadable``, ``bad_date`` (some present, non-null ActivityDate is not a
-    valid month/day/year text) or ``ok``; ``records`` counts the elements and ``dated`` those
-    with a valid date, both null when unreadable.
+    The text is parsed inside an outer array that ends in the text's own checksum, since Spark ignores
+    what follows a root value.  Text that closes the outer array early cannot give its own checksum first.
     """
     text = F.col("text")
     checksum = F.md5(text.cast("binary"))
-    wrapped = F.from_json(
+    outer = F.from_json(
         F.concat(F.lit("["), text, F.lit(',[{"Note":"'), checksum, F.lit('"}]]')),
-        _WRAPPED_SCHEMA,
-        {"allowSingleQuotes": "false"},
+        f"array<array<{element_type}>>",
+        JSON_OPTIONS,
     )
-    parsed = decoded.withColumn("_wrapped", wrapped)
-    w = F.col("_wrapped")
-    arr, end = F.get(w, F.lit(0)), F.get(w, F.lit(1))
+    parsed = decoded.withColumn("_outer", outer)
+    elements, end = F.get("_outer", F.lit(0)), F.get("_outer", F.lit(1))
     readable = (
         text.isNotNull()
-        & (F.size(w) == 2)
+        & (F.size("_outer") == 2)
         & (F.size(end) == 1)
         & F.get(end, F.lit(0))["Note"].eqNullSafe(checksum)
-        & arr.isNotNull()
-        & ~F.exists(arr, lambda x: x.isNull())
+        & elements.isNotNull()
+        & ~F.exists(elements, lambda x: x.isNull())
     )
-    parsed = parsed.withColumn("elements", F.when(readable, arr)).drop("_wrapped")
+    return parsed.withColumn("elements", F.when(readable, elements)).drop("_outer")
+
+
+def parse_documents(decoded: DataFrame) -> DataFrame:
+    """Add ``elements`` (null unless the text is exactly one JSON array of objects) and ``status``.
+
+    ``status`` is ``unreadable``, ``bad_date`` (some present, non-null ActivityDate is not a
+    valid month/day/year text) or ``ok``; ``records`` counts the elements and ``dated`` those
+    with a valid date, both null when unreadable.
+    """
     el = F.col("elements")
-    return parsed.select(
+    return with_elements(decoded, ELEMENT_SCHEMA).select(
         "*",
         F.when(el.isNull(), F.lit("unreadable"))
         .when(_has_bad_date(el), F.lit("bad_date"))
