@@ -269,6 +269,13 @@ def reconcile_target_with_rebuild(spark: SparkSession, data_dir: str) -> DataFra
     return loads.reconcile(target, rebuilt)
 
 
+def backup_restore_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up all of the target as results files, and fill a new target from those files alone."""
+    out = run_folder(spark, "backup")
+    backup = loads.backup_target(loaded_days(spark, data_dir), f"{out}/backups", ARCHIVE_RUN_TIME)
+    return loads.restore_target(spark, backup, ParquetTarget(spark, f"{out}/target"), out)
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per archived load: accepted or not, rows, persons and date range it appended."""
     return loads.load_history(landed_files(spark, data_dir))

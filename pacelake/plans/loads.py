@@ -14,8 +14,11 @@ incremental history on such rows.
 from __future__ import annotations
 
 import datetime
+import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +27,11 @@ from pacelake.operators.records import filter_after, filter_since, with_parsed_d
 from pacelake.plans.daily import metric_deltas
 from pacelake.plans.summaries import split_by_date_validity
 from pacelake.schemas import DEFAULT_START_DATE, DELTA_METRICS, TARGET_COLUMNS, TARGET_SCHEMA
-from pacelake.sinks.files import archive_batch, archive_name, is_complete, read_csv
+from pacelake.sinks.files import archive_batch, archive_name, exists, is_complete, mark, names_in, read_csv, write_csv
 from pacelake.sinks.target import as_target_rows
 from pacelake.sources.delimited import positional_results, staged_records
 from pacelake.sources.exports import decode_documents, parse_documents, typed_records
-from pacelake.sources.files import select_files
+from pacelake.sources.files import read_file_tree, select_files
 from pacelake.workspace import run_folder
 
 EXPORTS_PREFIX = "exports/activity/"
@@ -160,17 +163,58 @@ def staged_batch_deltas(files: DataFrame) -> DataFrame:
 # Loads
 
 
-def _archive_and_append(spark: SparkSession, rows: DataFrame, target, archive_root: str, run_time) -> tuple[DataFrame, str]:
-    """Archive the batch and append the archive.
+# Marks the archives of incremental loads.
+_RECORDS = "records"
 
-    A run stopped between the two has left its complete archive; its retry appends that one.
+
+def _archives_of_run(spark: SparkSession, root: str, run_time: datetime.datetime) -> tuple[list[str], datetime.datetime]:
+    """The archives that exist from this run time on, second by second, and the first free second after them."""
+    taken = []
+    while exists(spark, path := f"{root.rstrip('/')}/{archive_name(run_time)}"):
+        taken.append(path)
+        run_time += datetime.timedelta(seconds=1)
+    return taken, run_time
+
+
+def _archive_and_append(
+    spark: SparkSession, rows: DataFrame, target, root: str, run_time: datetime.datetime, source: str
+) -> tuple[DataFrame, str]:
+    """Archive the batch under the first free second from the run time on, then append the archive.
+
+    Marker files tell a retry which load an archive belongs to (``source``) and how far its append came.
     """
-    path = f"{archive_root.rstrip('/')}/{archive_name(run_time)}"
-    if not is_complete(spark, path):
-        archive_batch(rows.select(*TARGET_COLUMNS), archive_root, run_time)
+    _, free = _archives_of_run(spark, root, run_time)
+    mark(spark, f"{root.rstrip('/')}/_sources/{archive_name(free)}-{source}")
+    path = archive_batch(rows.select(*TARGET_COLUMNS), root, free)
+    return _append_archive(spark, target, path), path
+
+
+def _append_archive(spark: SparkSession, target, path: str) -> DataFrame:
     archived = read_csv(spark, path, TARGET_SCHEMA)
+    mark(spark, f"{path}/_APPENDING-{target.read().count()}")
     target.append(archived)
-    return archived, path
+    mark(spark, f"{path}/_APPENDED")
+    return archived
+
+
+def _is_stopped(spark: SparkSession, path: str) -> bool:
+    """Whether an archive is complete but its append did not end."""
+    return is_complete(spark, path) and not exists(spark, f"{path}/_APPENDED")
+
+
+def _finish_stopped_loads(spark: SparkSession, target, root: str, run_time: datetime.datetime) -> list[str]:
+    """Bring in the archives of an incremental load of this run time that stopped before its append ended.
+
+    All its rows are dated after what the target held, so their dates belong to them alone.
+    """
+    sources = names_in(spark, f"{root.rstrip('/')}/_sources")
+    finished = []
+    for path in _archives_of_run(spark, root, run_time)[0]:
+        if f"{path.rsplit('/', 1)[1]}-{_RECORDS}" in sources and _is_stopped(spark, path):
+            target.finish_append(read_csv(spark, path, TARGET_SCHEMA))
+            mark(spark, f"{path}/_APPENDED")
+            finished.append(path)
+    return finished
 
 
 def incremental_load(
@@ -199,16 +243,29 @@ def load_records(
     run_time: datetime.datetime,
     start_date: str = DEFAULT_START_DATE,
 ) -> LoadResult:
-    """Incremental load of already-typed records (Id, ActivityDate text, metrics) into the target."""
+    """Incremental load of already-typed records (Id, ActivityDate text, metrics) into the target.
+
+    A load that stopped between archiving and appending is finished first by its retry, which is a
+    load with the same run time.  New records with a run time used before get an archive of their
+    own, named after the next free second.
+    """
     target.ensure()
+    finished = _finish_stopped_loads(spark, target, archive_root, run_time)
     watermark = _watermark(target, start_date)
     report_rejected(rejected, archive_root, run_time)
     # Dates are parsed once: the batch's rows are staged, then checked and transformed.
     dated = _stage(spark, dated_since(records, watermark), run_folder(spark, "load-batch"), "dated")
-    if dated.where(F.col("dateFor") > F.lit(watermark).cast("date")).isEmpty():
+    if not dated.where(F.col("dateFor") > F.lit(watermark).cast("date")).isEmpty():
+        rows = batch_changes(dated, watermark, staged=True)
+        finished.append(_archive_and_append(spark, rows, target, archive_root, run_time, _RECORDS)[1])
+    if not finished:
         return LoadResult(empty_target_rows(spark), rejected, watermark, None)
-    appended, path = _archive_and_append(spark, batch_changes(dated, watermark, staged=True), target, archive_root, run_time)
-    return LoadResult(appended, rejected, watermark, path)
+    return LoadResult(_read_archives(spark, finished), rejected, watermark, finished[-1])
+
+
+def _read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
+    rows = [read_csv(spark, path, TARGET_SCHEMA) for path in paths]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def report_rejected(rejected: DataFrame, root: str, run_time: datetime.datetime) -> None:
@@ -231,18 +288,46 @@ def load_staged_results(
     run_time: datetime.datetime,
     start_date: str = DEFAULT_START_DATE,
 ) -> LoadResult:
-    """Load each staged batch's computed changes, leaving out the watermark day already loaded."""
+    """Load each staged batch's computed changes, leaving out the watermark day already loaded.
+
+    A repeated load of the same files with the same run time appends nothing more; it finishes the
+    append if that was stopped.
+    """
     target.ensure()
-    watermark = _watermark(target, start_date)
     staged = staging_files(files)
+    content = F.xxhash64("path", "content").cast("decimal(38,0)")
+    source = "{}-{}".format(*staged.agg(F.count(F.lit(1)), F.coalesce(F.sum(content), F.lit(0))).first())
+    sources = names_in(spark, f"{archive_root.rstrip('/')}/_sources")
+    for path in _archives_of_run(spark, archive_root, run_time)[0]:
+        if is_complete(spark, path) and f"{path.rsplit('/', 1)[1]}-{source}" in sources:
+            return _finish_staged_load(spark, target, path, start_date)
+    watermark = _watermark(target, start_date)
     not_on_watermark = ~F.col("dateFor").eqNullSafe(F.lit(watermark).cast("date"))
     if with_parsed_date(staged_records(staged)).where(not_on_watermark).isEmpty():
         return LoadResult(empty_target_rows(spark), no_rejects(spark), watermark, None)
     rows = to_target_rows(staged_batch_deltas(staged).where(not_on_watermark).drop("path"))
-    appended, path = _archive_and_append(spark, rows, target, archive_root, run_time)
+    appended, path = _archive_and_append(spark, rows, target, archive_root, run_time, source)
     return LoadResult(appended, no_rejects(spark), watermark, path)
 
 
+def _finish_staged_load(spark: SparkSession, target, path: str, start_date: str) -> LoadResult:
+    """Append the archive of a staged load unless that has been done.
+
+    The target's row count before the append shows whether a stopped one took effect.
+    """
+    appended = empty_target_rows(spark)
+    if _is_stopped(spark, path):
+        archived, now = read_csv(spark, path, TARGET_SCHEMA), target.read().count()
+        before = [int(n.split("-")[1]) for n in names_in(spark, path) if n.startswith("_APPENDING-")]
+        if not before or now in before:
+            appended = _append_archive(spark, target, path)
+        elif now == max(before) + archived.count():
+            mark(spark, f"{path}/_APPENDED")
+        else:
+            raise RuntimeError(f"the append of {path} stopped halfway; restore the target from a backup or its archives")
+    return LoadResult(appended, no_rejects(spark), _watermark(target, start_date), path)
+
+
 def load_from_table(
     spark: SparkSession,
     records: DataFrame,
@@ -336,15 +421,16 @@ def repaired_rows(target_rows: DataFrame) -> DataFrame:
     change, the rows whose three changes are all 0 are dropped.  Aggregations and an anti join
     with partial aggregation keep a large person-day spread over tasks.
     """
-    distinct = target_rows.dropDuplicates()
+    return _without_zero_copies(target_rows.dropDuplicates())
+
+
+def _without_zero_copies(distinct: DataFrame) -> DataFrame:
     nonzero = F.lit(False)
     for m in DELTA_METRICS:
         nonzero = nonzero | (F.coalesce(F.col(m + "Diff"), F.lit(0)) != 0)
-    changed = distinct.where(nonzero)
-    changed_days = changed.select("id", "dateFor").distinct()
-    zero_rows = distinct.where(~nonzero)
-    kept_zero = zero_rows.join(changed_days, on=["id", "dateFor"], how="left_anti")
-    return changed.unionByName(kept_zero).select(*TARGET_COLUMNS)
+    changed_days = distinct.where(nonzero).select("id", "dateFor").distinct()
+    kept_zero = distinct.where(~nonzero).join(changed_days, on=["id", "dateFor"], how="left_anti")
+    return distinct.where(nonzero).unionByName(kept_zero).select(*TARGET_COLUMNS)
 
 
 # DuckDB SQL stating the target's rows after the repair of re-appended watermark days.
@@ -388,46 +474,133 @@ FROM lagged, wm WHERE lagged.dateFor > wm.w
 
 
 def repair_boundary_duplicates(spark: SparkSession, target, work_dir: str) -> DataFrame:
-    """Overwrite the target with :func:`repaired_rows`, staged first because a dataset cannot be
-    overwritten while it is being read."""
-    staged = _stage(spark, repaired_rows(target.read()), work_dir, "repaired")
-    target.overwrite(staged)
+    """Replace the target's contents with :func:`repaired_rows`."""
+    finish_replacement(spark, target, work_dir, "repaired")
+    distinct = _stage(spark, target.read().dropDuplicates(), work_dir, "distinct")
+    return replace_contents(spark, target, _without_zero_copies(distinct), work_dir, "repaired")
+
+
+def replace_contents(spark: SparkSession, target, rows: DataFrame, work_dir: str, name: str) -> DataFrame:
+    """Replace the target's contents with rows computed from them; returns the target.
+
+    The rows are written to ``work_dir`` first.  Replacing removes the old rows before it writes the new
+    ones, so a run that stops in between leaves the target incomplete.  Its retry with the same
+    ``work_dir`` and name then takes the written rows, see :func:`finish_replacement`; no other load may
+    come before it.
+    """
+    path = _new_folder(work_dir, name)
+    rows.write.parquet(path)
+    _replace_with(spark, target, path)
     return target.read()
 
 
+def _replace_with(spark: SparkSession, target, path: str) -> None:
+    mark(spark, f"{path}/_REPLACING")
+    target.overwrite(spark.read.schema(TARGET_SCHEMA).parquet(path))
+    mark(spark, f"{path}/_REPLACED")
+
+
+def finish_replacement(spark: SparkSession, target, work_dir: str, name: str) -> bool:
+    """Finish a replacement of this name that stopped after it began to change the target, if there is one."""
+    for folder in names_in(spark, work_dir):
+        if folder.startswith(f"{name}-"):
+            path = f"{work_dir.rstrip('/')}/{folder}"
+            if exists(spark, f"{path}/_REPLACING") and not exists(spark, f"{path}/_REPLACED"):
+                _replace_with(spark, target, path)
+                return True
+    return False
+
+
+# The folder or landed file that holds one archived load.
+_ARCHIVE_OF = r"^(.*results_[0-9]{8}_[0-9]{6}(?:\.csv)?)"
+
+
+def _whole_archives(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected) of archived loads, each accepted or left out whole; rows carry their ``archive``.
+
+    An archive is left out when any part fails the type check, or when its folder was never finished.
+    """
+    archives = archive_files(files).withColumn("archive", F.regexp_extract("path", _ARCHIVE_OF, 1))
+    # Folders of the file listing behind ``files``: at most one for each load.
+    folders = {m[1] for f in files.inputFiles() if (m := re.match(r"(.*/results_[0-9]{8}_[0-9]{6})/part-[^/]*$", unquote(f)))}
+    for folder in sorted(folders):
+        if not is_complete(files.sparkSession, folder):
+            archives = archives.where(~F.lit(folder).endswith(F.concat(F.lit("/"), "archive")))
+    rows, rejected = positional_results(archives)
+    archive = F.regexp_extract("path", _ARCHIVE_OF, 1).alias("archive")
+    bad = rejected.select(archive).distinct()
+    return rows.select("*", archive).join(bad, "archive", "left_anti"), rejected
+
+
 def rollback_load(spark: SparkSession, files: DataFrame, target, work_dir: str, archive: str | None = None) -> DataFrame:
-    """Take one load back out of the target: each line of its archived result file removes one equal row.
+    """Take one load back out of the target: each line of its archive removes one equal row.
 
-    ``archive`` is the path of the file, by default the last one that fits the target's types.  Fails
-    without changing the target when that file is missing or does not fit.
+    ``archive`` is the path of the landed result file or of the archive folder in ``files``, by default
+    the last one that fits the target's types.  Fails without changing the target when that archive is
+    missing, unfinished or does not fit.
     """
-    results = landed_results(files)
-    rows, rejected = positional_results(results)
-    fitting = results.join(rejected, "path", "left_anti")
-    if archive is not None:
-        fitting = fitting.where(F.col("path") == archive)
-    found = fitting.agg(F.max("path")).first()[0]
-    if found is None:
-        raise ValueError(f"no archived result that fits the target: {archive or 'results/'}")
-    loaded = rows.where(F.col("path") == found).select(*TARGET_COLUMNS)
-    target.overwrite(_stage(spark, target.read().exceptAll(loaded), work_dir, "remaining"))
-    return target.read()
+    rows, _ = _whole_archives(files)
+    found = archive or rows.agg(F.max("archive")).first()[0]
+    loaded = rows.where(F.col("archive") == found).select(*TARGET_COLUMNS)
+    if found is None or loaded.isEmpty():
+        raise ValueError(f"no archived result that fits the target: {archive or 'results'}")
+    name = "without-" + found.rsplit("/", 1)[-1]
+    if finish_replacement(spark, target, work_dir, name):
+        return target.read()
+    return replace_contents(spark, target, target.read().exceptAll(loaded), work_dir, name)
 
 
 def recover_from_archives(spark: SparkSession, files: DataFrame, target) -> tuple[DataFrame, DataFrame]:
     """Replace the target's rows on every archived date with the rows of all accepted archives.
 
-    An archive with any part that fails the type check is ignored whole.  Recovering twice changes
-    nothing more.  Returns (recovered target, rejected files).
+    An archive with any part that fails the type check is ignored whole, and so is a folder that was
+    never finished.  Recovering twice changes nothing more.  Returns (recovered target, rejected files).
     """
-    rows, rejected = positional_results(archive_files(files))
-    archive = F.regexp_extract("path", r"^(.*results_[0-9]{8}_[0-9]{6})", 1)
-    bad = rejected.select(archive.alias("archive")).distinct()
-    rows = rows.withColumn("archive", archive).join(bad, "archive", "left_anti").drop("archive")
-    target.replace_dates(rows.drop("path"))
+    rows, rejected = _whole_archives(files)
+    target.replace_dates(rows.drop("path", "archive"))
     return target.read(), rejected
 
 
+# ---------------------------------------------------------------------------------------------
+# Backup and restore
+
+# The header of results files; loads read them by position.
+RESULT_COLUMNS = ["Id", *TARGET_COLUMNS[1:]]
+# Results files are read whole, so each holds at most this many rows (about 70 bytes a row).
+ROWS_PER_RESULTS_FILE = 1_000_000
+
+
+def backup_target(target_rows: DataFrame, root: str, run_time: datetime.datetime) -> str:
+    """Write all rows of a target as results files below ``root/results_YYYYMMDD_HHMMSS``; returns the folder.
+
+    Fails when that folder exists, so a backup never changes or mixes with an earlier one.
+    """
+    path = f"{root.rstrip('/')}/{archive_name(run_time)}"
+    rows = target_rows.select(*TARGET_COLUMNS).toDF(*RESULT_COLUMNS)
+    write_csv(rows, path, mode="errorifexists", rows_per_file=ROWS_PER_RESULTS_FILE)
+    return path
+
+
+def restore_target(spark: SparkSession, backup: str, target, work_dir: str) -> DataFrame:
+    """Fill an empty target from the results files of one backup, read by position; returns the target.
+
+    Fails without writing when the backup was never finished, when any of its files does not fit the
+    target's types, or when the target holds rows.  A restore that stopped can be repeated.
+    """
+    target.ensure()
+    name = "restored-" + backup.rstrip("/").rsplit("/", 1)[1]
+    if finish_replacement(spark, target, work_dir, name):
+        return target.read()
+    if not target.read().isEmpty():
+        raise ValueError("only an empty target can be restored")
+    if not is_complete(spark, backup):
+        raise ValueError(f"the backup was never finished: {backup}")
+    rows, rejected = positional_results(read_file_tree(spark, backup))
+    if not rejected.isEmpty():
+        raise ValueError(f"files that do not fit the target: {[r['path'] for r in rejected.take(5)]}")
+    return replace_contents(spark, target, rows.drop("path"), work_dir, name)
+
+
 def load_history(files: DataFrame) -> DataFrame:
     """One row per archived load: whether its file passes the type check, and what it appended.
 
@@ -460,6 +633,73 @@ def load_history(files: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------------------------
+# Late records
+
+
+def _is_skipped(records: DataFrame, target_rows: DataFrame, watermark, start_date: str) -> DataFrame:
+    """Records with a person, dated after the start date and on or before the watermark, whose day is not loaded."""
+    dated = with_parsed_date(records).where(
+        F.col("Id").isNotNull()
+        & (F.col("dateFor") > F.lit(start_date).cast("date"))
+        & (F.col("dateFor") <= F.lit(watermark).cast("date"))
+    )
+    loaded = target_rows.select("id", "dateFor").distinct()
+    keyed = dated.withColumnRenamed("Id", "_person").withColumn("id", F.col("_person").cast("string"))
+    return keyed.join(loaded, on=["id", "dateFor"], how="left_anti").drop("id").withColumnRenamed("_person", "Id")
+
+
+def backfill_rows(repaired: DataFrame, late: DataFrame) -> DataFrame:
+    """The target's rows with late days added and the changes of the rows after them corrected.
+
+    ``repaired`` has no exact copies.  ``late`` holds (id, dateFor, metrics), one row per person and day,
+    on days the target lacks; missing metrics are null.  Each added row is then alone on its day, so only
+    the last row of the day before it and the first row of the day after it matter.  The target is cut
+    down to those two rows of each day by one aggregation, and the window over a person's days is
+    bounded by the calendar, however many rows a person has.
+    """
+    diffs = [m + "Diff" for m in DELTA_METRICS]
+    of_late_people = repaired.join(late.select("id").distinct(), "id", "left_semi")
+    row = F.struct(*DELTA_METRICS, *diffs)
+    stored = of_late_people.groupBy("id", "dateFor").agg(F.min(row).alias("first"), F.max(row).alias("last"), F.lit(False).alias("added"))
+    no_changes = [F.lit(None).cast(repaired.schema[d].dataType).alias(d) for d in diffs]
+    metrics = [F.col(m).cast(repaired.schema[m].dataType).alias(m) for m in DELTA_METRICS]
+    new = late.select("id", "dateFor", F.struct(*metrics, *no_changes).alias("first"))
+    days = stored.unionByName(new.select("*", F.col("first").alias("last"), F.lit(True).alias("added")))
+
+    series = Window.partitionBy("id").orderBy("dateFor")
+    before = days.withColumn("before", F.lag("last").over(series)).withColumn("after_added", F.lag("added").over(series))
+    changes = [F.coalesce(F.col("first")[m] - F.col("before")[m], F.lit(0)).alias(f"new{m}Diff") for m in DELTA_METRICS]
+    changed = before.where(F.col("added") | F.col("after_added")).select("id", "dateFor", "first.*", "added", *changes)
+
+    corrected = changed.where(~F.col("added")).drop("added")
+    kept = repaired.join(corrected, TARGET_COLUMNS, "left").select(
+        "id", "dateFor", *DELTA_METRICS, *[F.coalesce("new" + d, d).alias(d) for d in diffs]
+    )
+    added = changed.where("added").select("id", "dateFor", *DELTA_METRICS, *[F.col("new" + d).alias(d) for d in diffs])
+    return as_target_rows(kept.unionByName(added)).fillna(0)
+
+
+def backfill_late_records(
+    spark: SparkSession, files: DataFrame, target, work_dir: str, start_date: str = DEFAULT_START_DATE
+) -> DataFrame:
+    """Load the export records that the watermark has kept out, and correct the changes that follow them.
+
+    The target is repaired first, as :func:`repair_boundary_duplicates` does.  Of several late records of
+    one person and day, the one with the most steps, distance and calories counts.  A second backfill adds
+    nothing, and a stopped one can be repeated with the same ``work_dir``.  Returns the target.
+    """
+    finish_replacement(spark, target, work_dir, "backfilled")
+    distinct = _stage(spark, target.read().dropDuplicates(), work_dir, "distinct")
+    repaired = _stage(spark, _without_zero_copies(distinct), work_dir, "repaired-rows")
+    records, _ = staged_export_records(spark, files)
+    skipped = _is_skipped(records, repaired, _watermark(target, start_date), start_date)
+    greatest = skipped.groupBy("Id", "dateFor").agg(F.max(F.struct(*DELTA_METRICS)).alias("_most"))
+    late = greatest.select(F.col("Id").cast("string").alias("id"), "dateFor", "_most.*")
+    late = _stage(spark, late, work_dir, "late")
+    return replace_contents(spark, target, backfill_rows(repaired, late), work_dir, "backfilled")
+
+
 # ---------------------------------------------------------------------------------------------
 # Checks against the target
 
@@ -485,14 +725,7 @@ def reconcile(target_rows: DataFrame, rebuild_rows: DataFrame) -> DataFrame:
 def late_records_skipped(records: DataFrame, target_rows: DataFrame, watermark, start_date: str = DEFAULT_START_DATE) -> DataFrame:
     """Export records the single global watermark keeps out for good: dated after the start date
     and on or before the watermark, with no target row for that person and date."""
-    dated = with_parsed_date(records).where(
-        F.col("Id").isNotNull()
-        & (F.col("dateFor") > F.lit(start_date).cast("date"))
-        & (F.col("dateFor") <= F.lit(watermark).cast("date"))
-    )
-    keyed = dated.select(F.col("Id"), F.col("Id").cast("string").alias("_id"), "dateFor", "path")
-    loaded = target_rows.select(F.col("id").alias("_id"), "dateFor").distinct()
-    missing = keyed.join(loaded, on=["_id", "dateFor"], how="left_anti")
+    missing = _is_skipped(records, target_rows, watermark, start_date)
     return missing.groupBy("Id", "dateFor", "path").agg(F.count(F.lit(1)).alias("records"))
 
 

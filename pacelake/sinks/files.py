@@ -31,9 +31,12 @@ _READ_BACK = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write comma-separated UTF-8 text with a header line in every part file and no index column."""
-    df.write.mode(mode).options(**_ROUND_TRIP).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 0) -> None:
+    """Write comma-separated UTF-8 text with a header line in every part file and no index column.
+
+    ``rows_per_file`` bounds the rows of a part file; 0 sets no bound.
+    """
+    df.write.mode(mode).option("maxRecordsPerFile", rows_per_file).options(**_ROUND_TRIP).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -46,18 +49,40 @@ def archive_name(run_time: datetime.datetime) -> str:
     return "results_" + run_time.strftime("%Y%m%d_%H%M%S")
 
 
+def _located(spark: SparkSession, path: str):
+    """A path in the cluster's file system, and that file system."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    located, system = _located(spark, path)
+    return system.exists(located)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder, none if it does not exist."""
+    located, system = _located(spark, folder)
+    return sorted(f.getPath().getName() for f in system.listStatus(located)) if system.exists(located) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, or leave the one that is there.  Readers skip names that start with ``_``."""
+    located, system = _located(spark, path)
+    system.createNewFile(located)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a folder of part files was written to its end, as its ``_SUCCESS`` marker shows."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def archive_batch(df: DataFrame, root: str, run_time: datetime.datetime) -> str:
     """Write one run's rows under ``root/results_YYYYMMDD_HHMMSS`` as headered CSV with ISO dates.
 
-    Fails without writing when that archive is already complete, so none is ever overwritten.
-    What a stopped attempt of the same run left unfinished is written anew.  Returns the path.
+    Fails without writing when that folder exists, finished or not.  Returns the path.
     """
     path = f"{root.rstrip('/')}/{archive_name(run_time)}"
-    write_csv(df, path, mode="errorifexists" if is_complete(df.sparkSession, path) else "overwrite")
+    write_csv(df, path, mode="errorifexists")
     return path

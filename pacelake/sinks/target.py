@@ -73,6 +73,10 @@ class ParquetTarget:
             .parquet(self.path)
         )
 
+    def finish_append(self, rows: DataFrame) -> None:
+        """Bring in all of ``rows``, whose append may have stopped halfway; their dates hold no other rows."""
+        self.replace_dates(rows)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole contents in one overwrite.  ``rows`` must not be read from this target."""
         (
@@ -132,3 +136,7 @@ class JdbcTarget:
     def append(self, rows: DataFrame) -> None:
         """Append rows; the writer commits per partition, so append a batch already archived."""
         self._writer(rows, "append").save()
+
+    def finish_append(self, rows: DataFrame) -> None:
+        """Bring in those of ``rows`` that are missing, as their append may have stopped halfway."""
+        self.append(as_target_rows(rows).exceptAll(self.read()))

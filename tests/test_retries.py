@@ -14,6 +14,7 @@ from pacelake.plans import loads
 from pacelake.sinks.files import archive_name
 from pacelake.sinks.target import ParquetTarget
 from pacelake.sources.exports import scan_json_array
+from pacelake.sources.files import read_file_tree
 from pacelake.streaming import activity
 from tests.compare import diff_multisets
 
@@ -113,3 +114,65 @@ def test_rollback_removes_one_row_per_archived_line(spark, data_root, tmp_dir):
         loads.rollback_load(spark, files, target, tmp_dir, archive="results/none.csv")
     after = loads.rollback_load(spark, files, target, tmp_dir)
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
+
+
+def _export(spark, *days):
+    records = ", ".join(f'{{"Id": {i}, "ActivityDate": "{day}", "TotalSteps": {i}}}' for i, day in enumerate(days, 1))
+    return spark.createDataFrame([("exports/activity/a.json", f"[{records}]".encode())], "path string, content binary")
+
+
+def _days(target):
+    return sorted(str(r["dateFor"]) for r in target.read().collect())
+
+
+def test_new_records_with_a_run_time_used_before_are_loaded(spark, tmp_dir):
+    target = ParquetTarget(spark, f"{tmp_dir}/t")
+    for day in ("5/1/2016", "5/2/2016", "5/3/2016"):
+        result = loads.incremental_load(spark, _export(spark, day), target, f"{tmp_dir}/archive", RUN)
+        assert result.appended.count() == 1
+    assert _days(target) == ["2016-05-01", "2016-05-02", "2016-05-03"]
+
+
+def test_a_load_stopped_during_its_append_is_finished_by_its_retry(spark, tmp_dir):
+    target = ParquetTarget(spark, f"{tmp_dir}/t")
+    files = _export(spark, "5/1/2016", "5/1/2016", "5/2/2016")
+    done = loads.incremental_load(spark, files, target, f"{tmp_dir}/archive", RUN)
+    os.remove(f"{done.archive}/_APPENDED".removeprefix("file:"))
+    # Only the row of the latest day had arrived.
+    target.overwrite(spark.createDataFrame(done.appended.where("dateFor = '2016-05-02'").collect(), done.appended.schema))
+    result = loads.incremental_load(spark, files, target, f"{tmp_dir}/archive", RUN)
+    assert result.appended.count() == 3 and _days(target) == ["2016-05-01", "2016-05-01", "2016-05-02"]
+
+
+def test_staged_results_loaded_twice_are_appended_once(spark, small, target, tmp_dir):
+    files = jobs.landed_files(spark, small)
+    before = target.read().count()
+    done = loads.load_staged_results(spark, files, target, f"{tmp_dir}/archive", RUN)
+    once = rows(target.read())
+    assert loads.load_staged_results(spark, files, target, f"{tmp_dir}/archive", RUN).appended.isEmpty()
+    # Stopped right after the append, then right before it.
+    os.remove(f"{done.archive}/_APPENDED".removeprefix("file:"))
+    loads.load_staged_results(spark, files, target, f"{tmp_dir}/archive", RUN)
+    assert not diff_multisets(rows(target.read()), once)
+    os.remove(f"{done.archive}/_APPENDED".removeprefix("file:"))
+    target.overwrite(jobs.loaded_days(spark, small))
+    assert target.read().count() == before
+    assert loads.load_staged_results(spark, files, target, f"{tmp_dir}/archive", RUN).appended.count() == len(once) - before
+    assert not diff_multisets(rows(target.read()), once)
+
+
+def test_an_unfinished_archive_is_left_out_of_recovery_and_rollback(spark, tmp_dir):
+    target = ParquetTarget(spark, f"{tmp_dir}/t")
+    done = loads.incremental_load(spark, _export(spark, "5/1/2016", "5/1/2016"), target, f"{tmp_dir}/archive", RUN)
+    folder = done.archive.removeprefix("file:")
+    half = f"{folder[:-2]}30"
+    os.makedirs(half)
+    with open(f"{half}/part-00000.csv", "w") as fh:
+        fh.write("Id,dateFor,a,b,c,d,e,f\n1,2016-05-01,1,0.0,0,0,0.0,0\n")
+    before = rows(target.read())
+    tree = read_file_tree(spark, f"{tmp_dir}/archive")
+    loads.recover_from_archives(spark, tree, target)
+    assert not diff_multisets(rows(target.read()), before)
+    with pytest.raises(ValueError):
+        loads.rollback_load(spark, tree, target, tmp_dir, archive=os.path.basename(half))
+    assert loads.rollback_load(spark, tree, target, tmp_dir).isEmpty()
