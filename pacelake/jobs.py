@@ -106,6 +106,26 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.weekly_retention(activity_days(spark, data_dir))
 
 
+def tracker_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how many of the people being tracked sent no record."""
+    return people.tracker_outages(activity_days(spark, data_dir))
+
+
+def unusual_step_days(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
+    """Days on which a person walked far more or far less than usual in the four weeks before."""
+    return people.unusual_step_days(activity_days(spark, data_dir), factor)
+
+
+def active_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many people were active in the week and the four weeks up to each day.
+
+    The daily summaries are written to a run folder; :func:`people.people_between` counts any range from them.
+    """
+    out = run_folder(spark, "daily-people")
+    people.daily_people(activity_days(spark, data_dir)).write.parquet(out)
+    return people.active_people(spark.read.parquet(out))
+
+
 def approx_step_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily approximate median and 90th percentile of steps."""
     return summaries.approx_step_percentiles(activity_days(spark, data_dir))
@@ -289,6 +309,13 @@ def late_records_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.late_records_skipped(records, target, watermark)
 
 
+def compare_exports_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted export record beside the person's last loaded row from an earlier day."""
+    records, rejected = loads.staged_export_records(spark, landed_files(spark, data_dir))
+    rejected.write.parquet(run_folder(spark, "compare-rejected"))
+    return loads.beside_last_loaded(with_parsed_date(records), loaded_days(spark, data_dir))
+
+
 def staged_csv_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform on its own: per-person changes of each staged CSV batch, written as one results CSV per source path.
 

@@ -729,6 +729,26 @@ def late_records_skipped(records: DataFrame, target_rows: DataFrame, watermark,
     return missing.groupBy("Id", "dateFor", "path").agg(F.count(F.lit(1)).alias("records"))
 
 
+def beside_last_loaded(records: DataFrame, target_rows: DataFrame) -> DataFrame:
+    """Each dated record beside the person's last target row from an earlier day, null if there is none.
+
+    ``records`` has path, Id, dateFor and the metrics.  Of several rows on that day, the one with the most
+    steps, distance and calories counts.  Both sides are first reduced to one row for each person and day,
+    so the search runs over the calendar of a person, however many records they sent.
+    """
+    loaded = F.struct(F.col("dateFor").alias("day"), *DELTA_METRICS)
+    stored = target_rows.groupBy("id", "dateFor").agg(F.max(loaded).alias("row"))
+    key = F.col("Id").cast("string").alias("id")
+    asked = records.where(F.col("Id").isNotNull()).select(key, "dateFor").distinct().withColumn("row", F.lit(None).cast(stored.schema["row"].dataType))
+    days = stored.unionByName(asked).groupBy("id", "dateFor").agg(F.max("row").alias("row"))
+    earlier = Window.partitionBy("id").orderBy("dateFor").rowsBetween(Window.unboundedPreceding, -1)
+    found = days.select(F.col("id").alias("_id"), F.col("dateFor").alias("_day"), F.last("row", ignorenulls=True).over(earlier).alias("_row"))
+    found = found.where(F.col("_row").isNotNull())
+    joined = records.join(found, (F.col("Id").cast("string") == F.col("_id")) & (F.col("dateFor") == F.col("_day")), "left")
+    names = {"day": "loaded_date", "TotalSteps": "loaded_steps", "TotalDistance": "loaded_distance", "Calories": "loaded_calories"}
+    return joined.select("path", "Id", "dateFor", *DELTA_METRICS, *[F.col("_row")[c].alias(n) for c, n in names.items()])
+
+
 # ---------------------------------------------------------------------------------------------
 # Helpers
 
