@@ -19,17 +19,31 @@ from pacelake.llm.token_ids import tokenizer_file
 from pacelake.workspace import run_folder
 
 
+USED = ("doc_id", "text", "lang")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The columns that stages use, and all others in one named ``others``, where no name can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*[c for c in USED if c in docs.columns], F.struct(F.lit(True), *others).alias("others"))
+
+
+def _together(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of :func:`_apart` with the columns of the documents again."""
+    return found.select(*[F.col(c) if c in USED else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, or too far from every language learned from the labelled ones."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where(~F.col("lang_rejected")).select(*docs.columns)
+    rows = _apart(docs)
+    return _together(identify_languages(rows, learn_languages(rows)).where(~F.col("lang_rejected")), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose lines look like those of documents labelled as bad."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    found = score_quality(docs, learn_quality(docs, labels))
-    return found.where(F.col("quality_score") >= GOOD_FROM).select(*docs.columns)
+    rows = _apart(docs)
+    return _together(score_quality(rows, learn_quality(rows, labels)).where(F.col("quality_score") >= GOOD_FROM), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,17 +53,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     come after all others.
     """
     by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("_id", F.coalesce("doc_id", by_text))
+    rows = _apart(docs).dropDuplicates(["doc_id", "text"]).withColumn("_id", F.coalesce("doc_id", by_text))
     groups = similar_groups(rows.select(F.col("_id").alias("doc_id"), "text"), width=5, percent=80)
     copies = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("_id"))
-    return rows.join(copies, "_id", "left_anti").select(*docs.columns)
+    return _together(rows.join(copies, "_id", "left_anti"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = docs.select(*docs.columns, F.size(contained_items(items, F.col("text"))).alias("_leaks"))
-    return found.where(F.col("_leaks") == 0).select(*docs.columns)
+    found = _apart(docs).withColumn("leaks", F.size(contained_items(items, F.col("text"))))
+    return _together(found.where(F.col("leaks") == 0), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
