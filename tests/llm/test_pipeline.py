@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.conftest import prose
 
@@ -29,3 +31,12 @@ def test_copies_with_repeated_or_missing_ids_are_dropped(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r["doc_id"], r["text"][:60]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, one[:60]), (None, two[:60]), (5, three[:60])], key=str)
+
+
+def test_stages_keep_columns_of_any_name(spark, odd_docs, data_root):
+    names = ["_id", "others", "quality_score", "lang_rejected", "leaks", "_leaks", "meta.url"]
+    docs = odd_docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(data_root / "sf0.001"))
+        assert kept.columns == docs.columns, name
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in kept.collect() for n in names)
