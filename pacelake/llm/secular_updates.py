@@ -37,16 +37,18 @@ def _secular(poles: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         with np.errstate(all="ignore"):
             spread = np.sqrt(np.maximum(p * p - 4 * q * c, 0))
             guess = root + np.where(p <= 0, (p - spread) / (2 * c), 2 * q / (p + spread))
-        guess = np.where((guess > low) & (guess < high), guess, (low + high) / 2)
-        done = np.abs(guess - root) <= 4 * _EPS * np.abs(guess)
-        root = guess
+        inside = (guess >= low) & (guess <= high) & (guess != 0) & (guess != upper)
+        guess = np.where(inside, guess, (low + high) / 2)
+        exact = np.abs(f) <= 8 * _EPS * (1 + np.abs(term).sum(axis=1))
+        done = exact | (np.abs(guess - root) <= 4 * _EPS * np.abs(guess))
+        root = np.where(exact, root, guess)
         if done.all():
             break
     to_pole = apart - root[:, None]
     others = poles[:, None] - poles[None, :]
     others[i, i] = 1
-    exact = np.sqrt(np.abs(np.prod(to_pole / others, axis=0))) * np.where(z < 0, -1.0, 1.0)
-    vectors = (exact / to_pole).T
+    matching = np.sqrt(np.abs(np.prod(to_pole / others, axis=0))) * np.where(z < 0, -1.0, 1.0)
+    vectors = (matching / to_pole).T
     return poles[near] + root, vectors / np.linalg.norm(vectors, axis=0)
 
 
