@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.llm.link_components import components
-from pacelake.llm.word_arrays import distinct_per_text, mix, shingle_hashes, word_hashes
+from pacelake.llm.set_links import LINKS, TEXTS_AT_ONCE, link_batch, links_within, shingle_sets, spanning_forest
+from pacelake.llm.word_arrays import mix
 from pacelake.workspace import run_folder
 
 VALUES = 64
@@ -34,23 +35,14 @@ THRESHOLD = 23
 #: One chunk for every two of the differences that the threshold allows, and one more.
 CHUNKS = np.array_split(np.arange(VALUES), (THRESHOLD + 1) // 2)
 
-#: The documents of a cluster, and the shingles of their sets, that one task compares with each other or
-#: with as many others; shingles are counted so many at a time.
-BLOCK, BLOCK_SHINGLES, COLUMNS = 2048, 2_000_000, 4096
 #: A list with more members than this counts as one cluster without comparing them.  It is looked for in a
 #: sample, since this only makes clusters larger, never the result another.
 LONG_LIST, SAMPLED = 50_000, 64
-TEXTS_AT_ONCE = 1024
 
 _MULTIPLIERS = mix(np.arange(VALUES, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
 _PAIR_BITS = np.uint64(0x5555555555555555)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingles of each text as 50-bit hashes, and each one's text."""
-    return distinct_per_text(*shingle_hashes(*word_hashes(texts), width, short=True))
-
-
 def signatures(sets: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     """The minimum hashes of each text's set, one row each; a text without shingles has zeros."""
     out = np.zeros((texts, VALUES), np.uint16)
@@ -78,35 +70,15 @@ def marks(values: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits << (np.arange(VALUES // 2, dtype=np.uint64) * np.uint64(2)), axis=2).view(np.int64)
 
 
-def marks_near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether marks allow a distance within the threshold: true for every pair that is within it."""
+def mark_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many values marks differ: never more than their signatures do."""
     differ = (a ^ b).view(np.uint64)
-    return np.bitwise_count((differ | (differ >> np.uint64(1))) & _PAIR_BITS).sum(axis=-1) <= THRESHOLD
-
+    return np.bitwise_count((differ | (differ >> np.uint64(1))) & _PAIR_BITS).sum(axis=-1, dtype=np.int64)
 
-def _forest(size: int, near) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Links that join what is near; ``near(i, others)`` tells which of the others are near i."""
-    left, waiting, a, b = np.arange(size), [], [], []
-    while left.size:
-        if not waiting:
-            waiting, left = [left[0]], left[1:]
-        i = waiting.pop()
-        found = near(i, left)
-        if found.any():
-            b.append(left[found])
-            a.append(np.full(b[-1].size, i))
-            waiting.extend(b[-1])
-            left = left[~found]
-    return a, b
 
-
-LINKS = "a long, b long"
-
-
-def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
-    pairs = np.concatenate((np.concatenate([*a, np.zeros(0, np.int64)]), np.concatenate([*b, np.zeros(0, np.int64)]))).reshape(2, -1)
-    pairs = np.unique(np.sort(pairs, axis=0), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+def marks_near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether marks allow a distance within the threshold: true for every pair that is within it."""
+    return mark_distance(a, b) <= THRESHOLD
 
 
 def _listed_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,65 +98,10 @@ def _listed_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     a, b = [ids[two]], [ids[two + 1]]
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
         own, names = mark[start : start + size], ids[start : start + size]
-        first, second = _forest(size, lambda i, others: marks_near(own[i], own[others]))
+        first, second = spanning_forest(size, lambda i, others: marks_near(own[i], own[others]))
         a += [names[x] for x in first]
         b += [names[x] for x in second]
-    yield _links(a, b)
-
-
-def _similar_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[list, list]:
-    """A forest of the similar pairs among documents, exactly by their full sets.
-
-    With two sides, only pairs across them are needed; those within a side are compared elsewhere.
-    """
-    size = np.array([s.size for s in sets])
-    shingles, column = np.unique(np.concatenate(sets), return_inverse=True)
-    shared = np.bincount(column, minlength=shingles.size) > 1
-    held = shared[column]
-    row, column = np.repeat(np.arange(size.size), size)[held], (np.cumsum(shared) - 1)[column[held]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((size.size, size.size), np.float32)
-    for low in range(0, int(shared.sum()), COLUMNS):
-        lo, hi = np.searchsorted(column, (low, low + COLUMNS))
-        members = np.zeros((size.size, min(COLUMNS, int(shared.sum()) - low)), np.float32)
-        members[row[lo:hi], column[lo:hi] - low] = 1
-        common += members @ members.T
-    across = side.min() != side.max()
-
-    def similar(i: int, others: np.ndarray) -> np.ndarray:
-        enough = common[i, others].astype(np.int64) * (100 + percent) >= percent * (size[i] + size[others])
-        return enough & (side[others] != side[i]) if across else enough
-
-    a, b = _forest(size.size, similar)
-    return [ids[x] for x in a], [ids[x] for x in b]
-
-
-def _compared(width: int, percent: int):
-    """Exact links within each block pair of clusters; a partition holds whole block pairs, sorted."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def finish() -> pa.RecordBatch:
-            ids, sides, sets = (list(c) for c in zip(*[row[1:] for row in held]))
-            return _links(*_similar_links(np.array(ids), sets, np.array(sides), percent))
-
-        for whole in batches:
-            for lo in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(lo, TEXTS_AT_ONCE)
-                sets, owner = shingle_sets(batch["text"], width)
-                ends = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-                groups = zip(batch["cluster"].to_pylist(), batch["left"].to_pylist(), batch["right"].to_pylist())
-                for i, (group, doc, side) in enumerate(zip(groups, batch["id"].to_pylist(), batch["side"].to_pylist())):
-                    if held and held[-1][0] != group:
-                        yield finish()
-                        held = []
-                    held.append((group, doc, side, sets[ends[i] : ends[i + 1]]))
-        if held:
-            yield finish()
-
-    return compare
+    yield link_batch(a, b)
 
 
 def near_duplicates(
@@ -248,21 +165,8 @@ def near_duplicates(
     near = lists.repartition("key").mapInArrow(_listed_together, LINKS)
     near = written((near.union(whole) if whole else near).distinct(), "near")
 
-    # Each cluster's members are dealt to blocks; every pair of its blocks is compared in a task of its own.
-    found = components(near)
-    heads = found.select(F.col("component").alias("node"), "component").distinct()
-    members = found.unionByName(heads).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     sizes = classes.groupBy(F.col("class").alias("id")).agg(F.sum("size").alias("size"))
-    clusters = written(members.join(sizes, "id"), "clusters")
-    needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)
-    blocks = clusters.groupBy("cluster").agg(F.ceil(needed).cast("int").alias("blocks"))
-    dealt = clusters.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = dealt.select("id", "cluster", "own", others).select(
-        "id", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), F.col("own").alias("side")
-    )
-    texts = docs.join(pairs, "id").repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
-    links = written(texts.mapInArrow(_compared(width, percent), LINKS), "links")
+    links = written(links_within(docs, near, sizes, width, percent), "links")
 
     # A document of several texts belongs to several classes, which are then linked.
     repeated = full.groupBy("id").count().where("count > 1").select("id")

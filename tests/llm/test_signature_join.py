@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from pacelake.llm import signature_join
+from pacelake.llm import set_links, signature_join
 from pacelake.llm.signature_join import THRESHOLD, VALUES, chunk_keys, marks, marks_near, near_duplicates
 from tests.llm.conftest import prose
 
@@ -59,7 +59,7 @@ def edited():
 
 @pytest.mark.parametrize("block, long_list", [(2048, 50_000), (5, 50_000), (2048, 64)])
 def test_groups_equal_those_of_all_pairs(spark, odd_docs, no_docs, edited, monkeypatch, block, long_list):
-    monkeypatch.setattr(signature_join, "BLOCK", block)
+    monkeypatch.setattr(set_links, "BLOCK", block)
     monkeypatch.setattr(signature_join, "LONG_LIST", long_list)
     monkeypatch.setattr(signature_join, "SAMPLED", 64 if long_list > 64 else 8)
     texts = {r["doc_id"]: r["text"] for r in odd_docs.collect()} | edited
