@@ -25,6 +25,9 @@ QUERIES_PER_PASS, VECTORS_AT_ONCE, LONGEST_FIRST = 8192, 1024, 2048
 #: Share of the dimensions in the partial sums.
 LEADING = 0.5
 
+#: Sums of whole numbers below this are exact in double precision.
+EXACT_BELOW = float(1 << 53)
+
 BEST = "query_id long, vec_id long, score long"
 
 
@@ -73,14 +76,25 @@ class QueryBlock:
             else:
                 score = np.einsum("ij,ij->i", self.vectors[open_[q]], rows[v])
             q = open_[q]
+            score = self._exact(score, q, rows, v)
             use = (score >= least[q]) & (self.ids[q] != ids[v])
-            new = q[use], ids[v[use]], np.rint(score[use]).astype(np.int64)
+            new = q[use], ids[v[use]], score[use]
             best = self._top(*(np.concatenate(c) for c in zip(best, new)))
             full = np.flatnonzero(np.bincount(best[0], minlength=len(self.ids)) == self.k)
             last = np.searchsorted(best[0], full, side="right") - 1
             least[full] = np.maximum(least[full], best[2][last])
         return best
 
+    def _exact(self, score: np.ndarray, q: np.ndarray, rows: np.ndarray, v: np.ndarray) -> np.ndarray:
+        """Scores as whole numbers; those of long vectors are added up again, as double precision rounds them."""
+        if np.abs(score).max(initial=0) >= 2.0**63:
+            raise OverflowError("an inner product does not fit a long")
+        whole = np.rint(score).astype(np.int64)
+        large = np.flatnonzero(self.length[q] * np.linalg.norm(rows, axis=1)[v] >= EXACT_BELOW)
+        if large.size:
+            whole[large] = (self.vectors[q[large]].astype(np.int64) * rows[v[large]].astype(np.int64)).sum(axis=1)
+        return whole
+
     def _top(self, q: np.ndarray, ids: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.lexsort((ids, -score, q))
         q, ids, score = q[order], ids[order], score[order]
@@ -106,12 +120,13 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest inner products of each query with other vectors, ties to the smaller id.
 
-    Both tables hold ``id`` (long) and ``vector`` (array<int>).  A query's own id is left out.
+    Both tables hold ``id`` (long) and ``vector`` (array<bigint>).  A query's own id is left out.
+    Scores are exact; the job fails if one does not fit a long.
     Returns query_id, rank (from 1), vec_id, score; fewer than ``k`` rows if there are fewer vectors.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "inner-products")
-    squares = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x.cast("long") * x)
+    squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     vectors.select("id", "vector", squares.alias("square")).write.parquet(f"{folder}/vectors")
     rows = spark.read.parquet(f"{folder}/vectors")
     width = max(rows.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
@@ -155,6 +170,6 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
     finite = F.forall("x", lambda v: F.coalesce(v.between(-1e300, 1e300), F.lit(False)))
     vectors = rows.where(F.col("x").isNotNull() & finite).select(
-        F.col("vec_id").alias("id"), F.transform("x", lambda v: F.floor(v * 64).cast("int")).alias("vector")
+        F.col("vec_id").alias("id"), F.transform("x", lambda v: F.floor(v * 64).cast("bigint")).alias("vector")
     )
     return top_inner_products(vectors, vectors.where(F.col("id") % 20 == 0), k=20)
