@@ -13,8 +13,8 @@ from array import array
 from functools import lru_cache
 from itertools import chain
 
-#: Kept words at most, per worker process; beyond it the memory is started anew.
-MAX_WORDS = 800_000
+#: Kept words at most, and as many parts of words, per worker process; those that repeat stay longest.
+MAX_WORDS = 600_000
 #: Texts are cut into words in slices of about this many characters.
 SLICE_CHARS = 1 << 20
 #: Longer words are not kept.
@@ -26,11 +26,28 @@ _IRREGULAR = re.compile(r"\s\s|\s\Z")
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%&*#$|)]*)")
 
 
+class Memory:
+    """Remembered values in two generations: whatever is asked for again moves to the new one, the rest is forgotten."""
+
+    def __init__(self, most: int):
+        self.most, self.new, self.old = most, {}, {}
+
+    def missing(self, keys: set[str]) -> set[str]:
+        """The keys without a value; all others are in ``new`` until the next call."""
+        if len(self.new) > self.most // 2:
+            self.new, self.old = {}, self.new
+        missing = keys.difference(self.new)
+        again = {k for k in missing if k in self.old}
+        self.new.update((k, self.old[k]) for k in again)
+        return missing - again
+
+
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids.
 
     ``spaces`` tells whether the tokenizer keeps spaces, as the start of the next word (byte-level
-    vocabularies), or drops white space and lower-cases words.
+    vocabularies), or drops white space and lower-cases words.  Special tokens in a text get their own
+    ids, as the tokenizer does by default.
     """
 
     def __init__(self, path: str, spaces: bool):
@@ -38,11 +55,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenizer.model._resize_cache(0)  # this class remembers words itself
         self.spaces = spaces
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words, self.parts = Memory(MAX_WORDS), Memory(MAX_WORDS)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -53,6 +69,8 @@ class TextEncoder:
         With ``spaces``, a word stands for itself after a space, or starts with its line end; the
         text's first word gets a line end, whose id is dropped later.
         """
+        if any(token in text for token in self.special):
+            return None
         if not self.spaces:
             return text.replace("\n", " ").split(" ")
         text = "\n" + text
@@ -68,19 +86,17 @@ class TextEncoder:
         return (line, start + (m[1] if self.spaces else m[1].lower()), m[2])
 
     def _slice(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) + len(self.parts) > MAX_WORDS:
-            self.words, self.parts = {}, {"": b""}
         cuts = [self._cut(t) for t in texts]
-        new = set(chain.from_iterable(c for c in cuts if c)).difference(self.words)
+        new = self.words.missing(set(chain.from_iterable(c for c in cuts if c)))
         parts = {w: self._parts(w) for w in new}
-        unknown = list(set(chain.from_iterable(parts.values())).difference(self.parts))
-        self.parts.update(zip(unknown, self._ids(unknown)))
-        known = self.parts
-        self.words.update((w, b"".join([known[p] for p in cut])) for w, cut in parts.items())
-        words, drop = self.words, len(known["\n"]) if self.spaces and "\n" in known else 0
+        unknown = list(self.parts.missing({"\n", *chain.from_iterable(parts.values())}))
+        known, words = self.parts.new, self.words.new
+        known.update(zip(unknown, self._ids(unknown)))
+        words.update((w, b"".join([known[p] for p in cut])) for w, cut in parts.items())
+        drop = len(known["\n"]) if self.spaces else 0
         out = [self._ids([t])[0] if c is None else b"".join([words[w] for w in c])[drop:] for t, c in zip(texts, cuts)]
-        for memory in (words, known):  # long runs without a space hardly repeat
-            for w in [w for w in (new if memory is words else unknown) if len(w) > MAX_WORD_CHARS]:
+        for memory, added in ((words, new), (known, unknown)):  # long runs without a space hardly repeat
+            for w in [w for w in added if len(w) > MAX_WORD_CHARS]:
                 del memory[w]
         return out
 
