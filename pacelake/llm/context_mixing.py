@@ -1,10 +1,10 @@
 """Score texts with a language model that mixes hashed-context bit predictors.
 
 A text is a run of words, then an end.  Each word is told by a few yes-or-no choices: is it the word
-that followed when the word before it last occurred in this text?  If not, is it in the vocabulary,
-and in which class?  Words of a class then cost what their counts say; words outside the vocabulary are
-spelled bit by bit.  A word's class is the very frequent word that most often stands near it, so words
-of one language or subject share classes.
+that followed when the word before it last occurred in this text?  If not, is it a common word, and in
+which class?  Common words of a class then cost what their counts say.  All others are a mixture of
+their counts, which are joined, and of their spelling, bit by bit.  A common word's class is the very
+frequent word that most often stands near it, so words of one language or subject share classes.
 
 Every choice and every spelled bit is predicted alike.  Several predictors look up how often 0 and 1
 followed in their hashed context (recent choices, classes and the word before; the last one, two or three bytes
@@ -13,20 +13,22 @@ context was seen, and a last table corrects the sum by what it led to before.  W
 corrections are learned online, one small group after the other, each bit left out of its own counts.
 Every partition learns them from all its training texts, and the results are averaged.
 
-The counts come from every training text.  Spelling is learned from distinct words, each once, since
-it serves words that are new or rare.
+The counts come from every training text, and the score uses the counts of all words.  Spelling is
+learned from distinct words, each once, since it serves words that are new or rare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pacelake.llm.samples import fold
 from pacelake.llm.word_arrays import lowered, mix, slices, text_bytes, word_hashes, word_spans
@@ -38,10 +40,11 @@ SLOTS, CHOICE_SLOTS, CHUNKS, PREDICTORS, GATES = 1 << 20, 1 << 18, 64, 4, 12
 #: Steps of the correction table over log-odds from -12 to 12.
 STEPS = 33
 #: Weights are learned from so many words or texts at a time, and from so many of their bits or choices.
-WORDS_AT_ONCE, TEXTS_AT_ONCE, BITS_AT_ONCE = 200, 20, 1_600
-#: Most frequent words whose counts every task holds; counts of all others are joined.  Those of them
-#: that occur at least twice are the vocabulary.
-COMMON_WORDS = 400_000
+WORDS_AT_ONCE, TEXTS_AT_ONCE, BITS_AT_ONCE = 1_600, 40, 16_000
+#: A group with more bits of one kind moves their weights as if it had so many.
+LARGEST_STEP = 200
+#: Common words at most: the most frequent ones that occur at least twice.  They alone have classes.
+COMMON_WORDS = 1 << 17
 #: Classes of words, a power of two, and how far apart words are near each other.
 CLASSES, NEAR = 64, 2
 TEXT_BYTES_AT_ONCE = 2 << 20
@@ -140,13 +143,20 @@ class BitMixer:
     corrections: np.ndarray
     seen: np.ndarray = field(default_factory=lambda: np.zeros((GATES, STEPS)))
 
-    def _inputs(self, slots: np.ndarray, left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log-odds of 1, and the weight set; ``left_out`` bits do not count themselves."""
-        ones = np.stack([self.counts[i, 1, s] for i, s in enumerate(slots)])
-        zeros = np.stack([self.counts[i, 0, s] for i, s in enumerate(slots)])
-        ones, zeros = np.maximum(ones - left_out, 0), np.maximum(zeros - (1 - left_out), 0)
-        gate = np.minimum(np.log2(ones[-1] + zeros[-1] + 1).astype(np.int64), GATES - 1)
-        return np.log((ones + 0.02) / (zeros + 0.02)), gate
+    @cached_property
+    def _left_out(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each slot's log-odds of 1 and weight set when one bit, 0 or 1, does not count itself."""
+        zeros, ones = self.counts[:, 0] + np.float32(0.02), self.counts[:, 1] + np.float32(0.02)
+        less = np.float32(0.02)
+        odds = np.stack([np.log(ones / np.maximum(zeros - 1, less)), np.log(np.maximum(ones - 1, less) / zeros)], axis=1)
+        gate = np.minimum(np.log2(np.maximum(self.counts[-1].sum(axis=0), 1)), GATES - 1)
+        return odds.reshape(PREDICTORS, -1), gate.astype(np.int8)
+
+    def _inputs(self, slots: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's log-odds of 1 without the bits themselves, and the weight set."""
+        odds, gate = self._left_out
+        at = slots + bit * self.counts.shape[-1]
+        return np.stack([own[s] for own, s in zip(odds, at)]), gate[slots[-1]].astype(np.int64)
 
     def _odds(self, inputs: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed = (self.weights[gate].T * inputs).sum(axis=0)
@@ -158,10 +168,14 @@ class BitMixer:
         inputs, gate = self._inputs(slots, bit)
         mixed, odds = self._odds(inputs, gate)
         error = bit - 1 / (1 + np.exp(-mixed))
-        np.add.at(self.weights, gate, rate * np.clip(error * inputs, -2, 2).T / 8)
-        np.add.at(self.seen, (gate, _step(mixed)), 1)
+        steps = np.column_stack([np.bincount(gate, np.clip(error * x, -2, 2), GATES) for x in inputs])
+        self.weights += steps * (rate / 8 / np.maximum(1, np.bincount(gate, minlength=GATES) / LARGEST_STEP))[:, None]
+        cell = gate * STEPS + _step(mixed)
+        seen = np.bincount(cell, minlength=GATES * STEPS)
         error = bit - 1 / (1 + np.exp(-odds))
-        np.add.at(self.corrections, (gate, _step(mixed)), rate * error)
+        steps = np.bincount(cell, error, GATES * STEPS) * (rate / np.maximum(1, seen / LARGEST_STEP))
+        self.corrections += steps.reshape(GATES, STEPS)
+        self.seen += seen.reshape(GATES, STEPS)
 
     def predictor(self) -> BitPredictor:
         """The same predictions, for many bits at once."""
@@ -281,19 +295,19 @@ def learn_everywhere(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[
                 order = np.random.default_rng(5).permutation(bit.size)
                 for lo in range(0, bit.size, BITS_AT_ONCE):
                     part = order[lo : lo + BITS_AT_ONCE]
-                    own.learn(slots[:, part], bit[part], _rate(step // 8))
+                    own.learn(slots[:, part], bit[part], _rate(step))
                     step += 1
         if step:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([v.tobytes()], pa.binary()) for v in (own.weights, own.corrections, own.seen)], names=["weights", "corrections", "seen"]
-            )
-
-    weights, corrections, seen = np.zeros_like(mixer.weights), np.zeros_like(mixer.corrections), np.zeros_like(mixer.seen)
-    for row in rows.mapInArrow(learn, "weights binary, corrections binary, seen binary").toLocalIterator():
-        n = np.frombuffer(row["seen"]).reshape(seen.shape)
-        weights += np.frombuffer(row["weights"]).reshape(weights.shape) * n.sum(axis=1, keepdims=True)
-        corrections += np.frombuffer(row["corrections"]).reshape(seen.shape) * n
-        seen += n
+            sums = own.weights * own.seen.sum(axis=1, keepdims=True), own.corrections * own.seen, own.seen
+            learned = np.concatenate([v.ravel() for v in sums])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(learned.size)), pa.array(learned)], names=["at", "total"])
+
+    # As many rows as there are weights and corrections.
+    sums = rows.mapInArrow(learn, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).toArrow()
+    total = np.zeros(mixer.weights.size + 2 * mixer.seen.size)
+    total[sums["at"].to_numpy()] = sums["total"].to_numpy()
+    weights, corrections, seen = np.split(total, np.cumsum([mixer.weights.size, mixer.seen.size]))
+    weights, corrections, seen = weights.reshape(mixer.weights.shape), corrections.reshape(mixer.seen.shape), seen.reshape(mixer.seen.shape)
     gates = seen.sum(axis=1, keepdims=True)
     weights = np.where(gates > 0, weights / np.maximum(gates, 1), mixer.weights)
     return BitMixer(mixer.counts, weights, corrections / np.maximum(seen, 1), seen)
@@ -337,7 +351,7 @@ def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitPredictor:
 
 @dataclass
 class CommonWords:
-    """Hashes, counts and classes of the most frequent words, and the least count among them."""
+    """Hashes, counts and classes of the common words, and the least count that makes a word common."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -350,18 +364,18 @@ class CommonWords:
         return np.where(np.append(self.keys, np.uint64(0))[at] == keys, at, self.keys.size)
 
     def counts_of(self, keys: np.ndarray) -> np.ndarray:
-        """Count of each word; 0 if it is not among the common ones."""
+        """Count of each word; 0 if it is not common."""
         return np.append(self.counts, 0)[self.places(keys)]
 
     def classes_of(self, keys: np.ndarray) -> np.ndarray:
-        """Class of each word; CLASSES if it is not in the vocabulary."""
+        """Class of each word; CLASSES if it is not common."""
         return np.append(self.classes, CLASSES)[self.places(keys)]
 
 
 def classify_words(texts: DataFrame, common: CommonWords) -> np.ndarray:
     """Class of every common word: which of the CLASSES most frequent words stands near it most often.
 
-    Words near none of them are in the last class, words that occur once in none (CLASSES).
+    Words near none of them are in the last class.
     """
     if not common.keys.size:
         return common.classes
@@ -390,25 +404,45 @@ def classify_words(texts: DataFrame, common: CommonWords) -> np.ndarray:
     best = met.groupBy("word").agg(F.max(F.struct("n", "class"))["class"].alias("class")).toArrow()
     classes = np.full(common.keys.size, CLASSES - 1)
     classes[best["word"].to_numpy()] = best["class"].to_numpy()
-    return np.where(common.counts > 1, classes, CLASSES)
+    return classes
 
 
 def common_words(words: DataFrame) -> CommonWords:
-    """The most frequent of counted words (key, word, n), at most COMMON_WORDS."""
-    sizes = words.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
+    """The most frequent of counted words (key, word, n), at most COMMON_WORDS; none that occurs once."""
+    size = F.floor(16 * F.log2("n"))
+    sizes = words.where(F.col("n") > 1).groupBy(size.alias("size")).agg(F.count("*").alias("words"), F.min("n").alias("least"))
     least, held = 1 << 62, 0
-    for row in sizes:
-        held += row["count"]
+    for row in sizes.orderBy(F.desc("size")).collect():
+        held += row["words"]
         if held > COMMON_WORDS:
             break
-        least = 1 << row["size"]
+        least = row["least"]
     rows = words.where(F.col("n") >= least).select("key", "n").toArrow()
     keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return CommonWords(keys[order], rows["n"].to_numpy()[order], np.full(keys.size, CLASSES), least)
 
 
-SCORED = "row long, n_tokens long, n_known long, logs double, score double, n_bytes long, rare array<long>"
+def _rare_words(keys: np.ndarray, back: np.ndarray, bounds: np.ndarray, rare: np.ndarray, told: np.ndarray, spelled: np.ndarray) -> pa.Array:
+    """For each text, its distinct words that are not common: key, score of the spelling, occurrences, and how many are not repeats."""
+    at = np.flatnonzero(rare[back])
+    of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[at]
+    pairs, pair = np.unique(of * keys.size + back[at], return_inverse=True)
+    text, word = pairs // max(1, keys.size), pairs % max(1, keys.size)
+    columns = [
+        pa.array(keys[word].view(np.int64)),
+        pa.array(spelled[word].astype(np.float32)),
+        pa.array(np.bincount(pair, minlength=pairs.size).astype(np.int32)),
+        pa.array(np.bincount(pair, told[at], pairs.size).astype(np.int32)),
+    ]
+    offsets = np.searchsorted(text, np.arange(len(bounds))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, names=["key", "spelled", "times", "told"]))
+
+
+SCORED = (
+    "row long, n_tokens long, n_known long, logs double, score double, n_bytes long,"
+    " rare array<struct<key: long, spelled: float, times: int, told: int>>"
+)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -424,10 +458,14 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     count_words(learned).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     n_texts = learned.count()
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = common_words(words)
+    n, rare = F.col("n"), F.col("n") < common.least
+    sums = [F.sum("n"), F.count("*"), F.sum(F.when(rare, n)), F.sum(F.when((n > 1) & (n <= common.least), n)), F.count_if(n == 1)]
+    n_words, distinct, rare_tokens, again, once = words.agg(*[F.coalesce(v, F.lit(0)) for v in sums]).first()
     tokens, distinct = n_words + n_texts, distinct + (n_texts > 0)
     end_chance = (n_texts + 1) / (tokens + 2)
-    common = common_words(words)
+    # How many of the words that are not common have been seen before, by the Good-Turing estimate.
+    seen_before = (again + 1) / (again + once + 2)
     common.classes = classify_words(learned, common)
     class_tokens = np.maximum(np.bincount(common.classes, common.counts, CLASSES + 1), 1)
     vocabulary = spark.sparkContext.broadcast(common)
@@ -436,55 +474,62 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling, choices = shared.value
         for batch in batches:
-            length = np.diff(text_bytes(batch[1])[1])
-            for (spelled, ends), keys, back, bounds, lo in _distinct_words(batch[1]):
-                times = vocabulary.value.counts_of(keys)
-                known = times > 0
-                classes = vocabulary.value.classes_of(keys)
+            length = np.diff(text_bytes(batch[2])[1])
+            for (letters, ends), keys, back, bounds, lo in _distinct_words(batch[2]):
+                times, classes = vocabulary.value.counts_of(keys), vocabulary.value.classes_of(keys)
                 of_word = np.log10(np.maximum(times, 1) / class_tokens[classes])
-                new, size = classes == CLASSES, np.diff(ends, prepend=-1)
-                if new.any():
-                    of_word[new] = spelling_scores(spelling, (spelled[np.repeat(new, size)], np.cumsum(size[new]) - 1))
-                scores = np.full(back.size, np.log10(1 - end_chance))
+                rare, size, spelled = classes == CLASSES, np.diff(ends, prepend=-1), np.zeros(keys.size)
+                of_word[rare] = 0
+                if rare.any():
+                    spelled[rare] = spelling_scores(spelling, (letters[np.repeat(rare, size)], np.cumsum(size[rare]) - 1))
+                scores, told = np.full(back.size, np.log10(1 - end_chance)), np.zeros(back.size)
                 for kind, (slots, answers, at) in enumerate(token_choices(keys, back, bounds, classes)):
                     scores[at] += choices.scores(slots, answers)
                     if kind == 1:  # all words that are not repeated
                         scores[at] += of_word[back[at]]
-                sums = [np.concatenate(([0], np.cumsum(v))) for v in (known[back].astype(np.int64), np.log10(times + 1)[back], scores, (~known)[back].astype(np.int64))]
-                n_known, logs, total, _ = (s[bounds[1:]] - s[bounds[:-1]] for s in sums)
-                offsets = pa.array(sums[3][bounds].astype(np.int32))
+                        told[at] = 1
+                sums = [np.concatenate(([0], np.cumsum(v))) for v in ((~rare)[back].astype(np.int64), np.log10(times + 1)[back], scores)]
+                n_common, logs, total = (s[bounds[1:]] - s[bounds[:-1]] for s in sums)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch[0].slice(lo, len(bounds) - 1),
+                        batch[1].slice(lo, len(bounds) - 1),
                         pa.array(np.diff(bounds) + 1),
-                        pa.array(n_known + int(n_texts > 0)),
+                        pa.array(n_common + int(n_texts > 0)),
                         pa.array(logs + np.log10(n_texts + 1)),
                         pa.array(total + np.log10(end_chance)),
                         pa.array(length[lo : lo + len(bounds) - 1]),
-                        pa.ListArray.from_arrays(offsets, pa.array(keys[back][~known[back]].view(np.int64))),
+                        _rare_words(keys, back, bounds, rare, told, spelled),
                     ],
-                    names=[f.split()[0] for f in SCORED.split(", ")],
+                    names=scored_type.names,
                 )
 
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    numbered.select("row", "id").write.parquet(f"{folder}/ids")
-    numbered.select("row", "text").mapInArrow(score, SCORED).write.parquet(f"{folder}/scored")
+    numbered = rows.select("id", F.monotonically_increasing_id().alias("row"), "text")
+    scored_type = StructType([StructField("id", rows.schema["id"].dataType), *StructType.fromDDL(SCORED).fields])
+    numbered.mapInArrow(score, scored_type).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < common.least), "key")
-    rare = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    # A word that is not common is at most one in COMMON_WORDS of all, so no key of this join is hot.
+    found = scored.select("row", F.inline("rare")).join(words.where(rare).select("key", "n"), "key", "left")
+    new = F.col("spelled") + float(np.log10(1 - seen_before))
+    by_count = F.log10(F.col("n") * (seen_before / max(1, rare_tokens)) + F.pow(F.lit(10.0), new))
+    found = found.groupBy("row").agg(
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.coalesce(F.col("times") * F.log10(F.col("n") + 1), F.lit(0.0))).alias("more_logs"),
+        F.sum(F.col("told") * F.coalesce(by_count, new)).alias("more_score"),
+    )
     smoothing = float(np.log10(tokens + distinct + 1))
+    score_sum = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     return (
-        spark.read.parquet(f"{folder}/ids")
-        .join(scored.drop("rare"), "row")
-        .join(rare, "row", "left")
+        scored.drop("rare")
+        .join(found, "row", "left")
         .select(
             "id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
             (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * smoothing).alias("base_score"),
-            "score",
-            (-F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+            score_sum.alias("score"),
+            (-score_sum * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
         )
     )
 
