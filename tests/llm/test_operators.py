@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pacelake.llm import (
     context_mixing,
@@ -43,7 +44,6 @@ def token_ids(texts: list, file: str) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer_file(file))
-    t.encode_special_tokens = True
     return [e.ids for e in t.encode_batch([x or "" for x in texts], add_special_tokens=False)]
 
 
@@ -134,6 +134,24 @@ def test_inner_products_against_brute_force(spark):
     assert inner_products.top_inner_products(few.where("false"), few.where("false"), 7).collect() == []
 
 
+def test_embedding_neighbours_in_steps_of_a_64th(spark, tmp_dir):
+    """Large components count exactly; vectors with a null or non-finite component take no part."""
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((60, 3))
+    x[7] = [4e9, -3.0, 0.1]
+    x[8] = [3.5e7, 1 / 64, -2.5]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    rows += [(60, None), (61, [1.0, None, 2.0]), (62, [float("nan"), 1.0, 1.0]), (80, [float("inf"), 1.0, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_dir}/embeddings.parquet")
+    got = inner_products.embedding_neighbours(spark, tmp_dir).collect()
+    whole = [[math.floor(64 * c) for c in v] for v in x.tolist()]
+    for q in range(0, 60, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], w)), i) for i, w in enumerate(whole) if i != q)[:20]
+        own = sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == q)
+        assert own == [(n + 1, i, -s) for n, (s, i) in enumerate(scores)]
+    assert len(got) == 60
+
+
 def shingles(text: str | None, width: int) -> set:
     words = WORD.findall((text or "").translate(LOWER))
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
@@ -296,6 +314,17 @@ def test_model_scores_and_counts(odd_docs, no_docs):
     assert context_mixing.score_texts(no_docs, no_docs["doc_id"] > 0).collect() == []
 
 
+def test_counts_of_rare_words_are_joined(odd_docs, monkeypatch):
+    """With three common words instead of all, texts from an aggregation get the same counts, and all a score."""
+    texts = odd_docs.groupBy("doc_id").agg(F.max("text").alias("text"))
+    columns = "id", "n_tokens", "n_known", "train_tokens", "base_score"
+    want = context_mixing.score_texts(texts, F.col("doc_id") % 3 != 0).select(*columns).orderBy("id").toPandas()
+    monkeypatch.setattr(context_mixing, "COMMON_WORDS", 3)
+    got = context_mixing.score_texts(texts, F.col("doc_id") % 3 != 0).orderBy("id").toPandas()
+    assert len(want) == odd_docs.count() and (want.iloc[:, :4] == got.iloc[:, :4]).all(axis=None)
+    assert np.allclose(want["base_score"], got["base_score"]) and (got["score"] < 0).all()
+
+
 def test_word_probabilities_add_up():
     counts = np.random.default_rng(1).integers(0, 9, (context_mixing.PREDICTORS, 2, context_mixing.SLOTS)).astype(np.float32)
     weights = np.full((context_mixing.GATES, context_mixing.PREDICTORS), 0.3)
