@@ -187,3 +187,9 @@ def test_lossy_decoding_drops_exactly_the_invalid_bytes(spark, raw):
     files = _files(spark, [("d.json", raw)])
     got = decode_documents(files, lossy=True).select("text").first()[0]
     assert got == raw.decode("utf-8", errors="ignore")
+
+
+def test_large_csv_exports_are_split_into_files(spark, tmp_dir):
+    sink_files.write_csv(spark.range(1_200_000).coalesce(1), f"{tmp_dir}/out")
+    back = sink_files.read_csv(spark, f"{tmp_dir}/out", spark.range(1).schema)
+    assert back.count() == 1_200_000 and len(back.inputFiles()) == 3
