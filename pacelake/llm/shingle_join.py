@@ -29,15 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.llm.link_components import components
-from pacelake.llm.samples import bounded_sample
 from pacelake.llm.set_links import TEXTS_AT_ONCE, links_within, shingle_sets, spanning_forest
 from pacelake.llm.signature_join import VALUES, mark_distance, marks, signatures
 from pacelake.llm.word_arrays import mix
 from pacelake.workspace import run_folder
 
-#: Documents read to find frequent shingles, and in how many of them a frequent shingle occurs.  They
-#: set only the order of shingles, which changes the cost, never the result.
-ORDER_SAMPLE, FREQUENT_IN = 100_000, 4
+#: A frequent shingle occurs in at least so many documents, and in so many of each 100,000.  The second bounds
+#: the list of frequent shingles: it holds at most 25,000 times as many as an average document.
+FREQUENT_IN = 4
+#: Shingles are counted in so many shares, each by one task.
+SHARES = 1024
 #: Verifying a candidate from a list costs about as much as this many hashes listed.
 VERIFY_COST = 12
 
@@ -82,6 +83,28 @@ def _short_names(sets: np.ndarray) -> np.ndarray:
     return (sets >> np.uint64(18)).astype(np.uint32).view(np.int32)
 
 
+def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Sorted short names of the shingles that are frequent among all texts of (id, text)."""
+    least = max(FREQUENT_IN, -(-FREQUENT_IN * docs.count() // 100_000))
+    shares = np.arange(SHARES + 1) * (2**32 // SHARES) - 2**31
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                names = np.sort(_short_names(shingle_sets(batch[0].slice(lo, TEXTS_AT_ONCE), width)[0]))
+                ends = np.searchsorted(names, shares).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(names))
+                rows = pa.RecordBatch.from_arrays([pa.array(np.arange(SHARES, dtype=np.int32)), lists], names=["share", "names"])
+                yield rows.filter(pa.array(np.diff(ends) > 0))
+
+    def counted(share: pa.Table) -> pa.Table:
+        names, times = np.unique(share["names"].combine_chunks().flatten().to_numpy(), return_counts=True)
+        return pa.table({"name": names[times >= least]})
+
+    found = docs.select("text").mapInArrow(dealt, "share int, names array<int>").groupBy("share").applyInArrow(counted, "name int")
+    return np.sort(found.toArrow()["name"].to_numpy())
+
+
 def _postings(sets: np.ndarray, owner: np.ndarray, size: np.ndarray, frequent: np.ndarray, percent: int, boundary: int):
     """Text, key, place in the text's order and kind (0: list, else the smaller partner's size) of each posting."""
     names = _short_names(sets)
@@ -178,18 +201,8 @@ def similar_groups(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     boundary = light_boundary(percent)
 
-    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_short_names(shingle_sets(batch[0].slice(lo, TEXTS_AT_ONCE), width)[0]))], names=["key"]
-                )
-
-    sample = bounded_sample(docs, "id", ORDER_SAMPLE).select("text")
-    counted = sample.mapInArrow(shingles_of, "key int").groupBy("key").count().where(F.col("count") >= FREQUENT_IN)
-    # Bounded by the sample: its shingles divided by FREQUENT_IN.
-    keys = np.sort(counted.select("key").toArrow()["key"].to_numpy())
-    frequent = spark.sparkContext.broadcast(keys)
+    # They set only the order of shingles, which changes the cost, never the result.
+    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, width))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -29,6 +29,7 @@ from pacelake.llm import (
     token_archive,
 )
 from pacelake.llm.contained_items import contained_items
+from pacelake.llm.set_links import shingle_sets
 from pacelake.llm.token_ids import TextEncoder, tokenizer_file
 from tests.llm.conftest import prose
 
@@ -374,3 +375,11 @@ def test_hashed_shingles_do_not_cross_texts():
     sets, owner = shingle_join.shingle_sets(pa.array(["a b c d e", "d e f g", None, "A B\tC\nD e"]), 4)
     assert np.bincount(owner, minlength=4).tolist() == [2, 1, 0, 2]
     assert sets[owner == 0].tolist() == sets[owner == 3].tolist()
+
+
+def test_frequent_shingles_are_counted_in_all_texts(spark):
+    # Made-up texts: one phrase in every fourth text, one in three texts, the rest words of their own.
+    texts = [f"own{i} " + ("a b c" if i % 4 == 0 else "d e f" if i in (1, 2, 3) else f"x{i} y{i} z{i}") for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(7)
+    names = shingle_join._short_names(shingle_sets(pa.array(["a b c"]), 3)[0])
+    assert shingle_join.frequent_shingles(docs, 3).tolist() == names.tolist()
