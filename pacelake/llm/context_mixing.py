@@ -136,26 +136,31 @@ def _step(odds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class BitMixer:
-    """Counts of 0 and 1 for each predictor's slots, mixing weights, corrections of the mixed odds, and bits learned from."""
+    """Counts of 0 and 1 for each predictor's slots, mixing weights, corrections of the mixed odds, and bits learned from.
 
-    counts: np.ndarray
+    Learning needs only what ``left_out`` makes of the counts; tasks are sent that instead.
+    """
+
+    counts: np.ndarray | None
     weights: np.ndarray
     corrections: np.ndarray
     seen: np.ndarray = field(default_factory=lambda: np.zeros((GATES, STEPS)))
 
     @cached_property
-    def _left_out(self) -> tuple[np.ndarray, np.ndarray]:
+    def left_out(self) -> tuple[np.ndarray, np.ndarray]:
         """Each slot's log-odds of 1 and weight set when one bit, 0 or 1, does not count itself."""
-        zeros, ones = self.counts[:, 0] + np.float32(0.02), self.counts[:, 1] + np.float32(0.02)
-        less = np.float32(0.02)
-        odds = np.stack([np.log(ones / np.maximum(zeros - 1, less)), np.log(np.maximum(ones - 1, less) / zeros)], axis=1)
+        less, odds = np.float32(0.02), np.empty(self.counts.shape, np.float32)
+        for own, counts in zip(odds, self.counts):  # one predictor at a time, which needs less memory
+            zeros, ones = counts + less
+            own[0] = np.log(ones / np.maximum(zeros - 1, less))
+            own[1] = np.log(np.maximum(ones - 1, less) / zeros)
         gate = np.minimum(np.log2(np.maximum(self.counts[-1].sum(axis=0), 1)), GATES - 1)
         return odds.reshape(PREDICTORS, -1), gate.astype(np.int8)
 
     def _inputs(self, slots: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log-odds of 1 without the bits themselves, and the weight set."""
-        odds, gate = self._left_out
-        at = slots + bit * self.counts.shape[-1]
+        odds, gate = self.left_out
+        at = slots + bit * gate.size
         return np.stack([own[s] for own, s in zip(odds, at)]), gate[slots[-1]].astype(np.int64)
 
     def _odds(self, inputs: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,17 +226,17 @@ def spelling_scores(spelling: BitPredictor, words: tuple[np.ndarray, np.ndarray]
 def _distinct_words(texts: pa.Array) -> Iterator[tuple]:
     """For runs of texts: distinct words (joined bytes, ends), their hashes, each token's word, and token bounds."""
     data, offsets = text_bytes(texts)
-    hashes, bounds = word_hashes(texts)
     for lo, hi in slices(offsets, TEXT_BYTES_AT_ONCE):
+        hashes, bounds = word_hashes(texts.slice(lo, hi - lo))
         part, own = lowered(data[offsets[lo] : offsets[hi]]), offsets[lo : hi + 1] - offsets[lo]
         start, end = word_spans(part, own)
-        keys, first, back = np.unique(hashes[bounds[lo] : bounds[hi]], return_index=True, return_inverse=True)
+        keys, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         size = end[first] - start[first] + 1
         ends = np.cumsum(size) - 1
         take = np.arange(int(size.sum())) + np.repeat(start[first] - (ends - size + 1), size)
         joined = part[np.minimum(take, part.size - 1)] if keys.size else part[:0]
         joined[ends] = _END
-        yield (joined, ends), keys, back, bounds[lo : hi + 1] - bounds[lo], lo
+        yield (joined, ends), keys, back, bounds, lo
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -255,23 +260,23 @@ def _bit_counts(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[tuple
     """Counts of 0 and 1 in every slot for the ``bits`` (slots, bit, ...) of all rows, added up in chunks."""
     cells = PREDICTORS * 2 * slots // CHUNKS
 
+    def batch_of(chunk: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([counts.tobytes()], pa.binary())], names=["chunk", "counts"])
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((PREDICTORS, 2 * slots), np.float32)
         for batch in batches:
             for at, bit, *_ in bits(batch):
                 for i, s in enumerate(at):
                     np.add.at(total[i], bit.astype(np.int64) * slots + s, np.float32(1))
-        chunks = total.reshape(CHUNKS, cells)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS)), pa.array([c.tobytes() for c in chunks], pa.binary())], names=["chunk", "counts"])
+        yield from (batch_of(chunk, counts) for chunk, counts in enumerate(total.reshape(CHUNKS, cells)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for chunk, counts in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.float32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int64()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], names=["chunk", "counts"]
-        )
+            for chunk, counts in zip(batch[0].to_pylist(), batch[1]):
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_buffer(), np.float32)
+        yield from (batch_of(chunk, counts) for chunk, counts in sums.items())
 
     schema = "chunk long, counts binary"
     out = np.zeros((CHUNKS, cells), np.float32)
@@ -285,11 +290,12 @@ def learn_everywhere(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[
 
     Every partition learns from its own rows; the results are averaged by how many bits each has seen.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(mixer)
+    shared = rows.sparkSession.sparkContext.broadcast((mixer.left_out, mixer.weights, mixer.corrections))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, step = shared.value, 0
-        own = BitMixer(start.counts, start.weights.copy(), start.corrections.copy())
+        (left_out, weights, corrections), step = shared.value, 0
+        own = BitMixer(None, weights.copy(), corrections.copy())
+        own.left_out = left_out
         for batch in batches:
             for slots, bit, *_ in bits(batch):
                 order = np.random.default_rng(5).permutation(bit.size)

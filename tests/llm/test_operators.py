@@ -7,6 +7,7 @@ import importlib.metadata
 import itertools
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -356,6 +357,24 @@ def test_weights_are_learned_from_every_text(spark):
     assert np.isfinite(learned.weights).all() and np.abs(learned.corrections).max() > 0
 
 
+def test_learning_needs_little_memory_beside_its_tables():
+    shape = context_mixing.PREDICTORS, 2, context_mixing.SLOTS
+    start = np.zeros((context_mixing.GATES, context_mixing.PREDICTORS)), np.zeros((context_mixing.GATES, context_mixing.STEPS))
+    mixer = context_mixing.BitMixer(np.ones(shape, np.float32), *start)
+    slots, bit, _ = next(context_mixing.bit_slots([b"one"]))
+    texts = pa.array([prose(1, 1000)] * 4000)
+    tracemalloc.start()
+    try:
+        mixer.learn(slots, bit, 0.02)
+        assert tracemalloc.get_traced_memory()[1] < 2 * mixer.counts.nbytes
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        assert sum(back.size for _, _, back, _, _ in context_mixing._distinct_words(texts)) == 4_000_000
+        assert tracemalloc.get_traced_memory()[1] - before < 8 * 4_000_000 * 3
+    finally:
+        tracemalloc.stop()
+
+
 def test_choices_look_back_within_one_text():
     """Words 0 1 0 1 2 and 0 1, word 2 outside the vocabulary."""
     keys, back, bounds = np.arange(5, 8).astype(np.uint64), np.array([0, 1, 0, 1, 2, 0, 1]), np.array([0, 5, 5, 7])
