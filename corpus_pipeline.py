@@ -53,7 +53,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     come after all others.
     """
     by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    rows = _apart(docs).dropDuplicates(["doc_id", "text"]).withColumn("_id", F.coalesce("doc_id", by_text))
+    # The grouping reads its documents several times, so repeated rows are dropped once and the rest is written.
+    folder = run_folder(spark, "distinct-rows")
+    _apart(docs).dropDuplicates(["doc_id", "text"]).withColumn("_id", F.coalesce("doc_id", by_text)).write.parquet(folder)
+    rows = spark.read.parquet(folder)
     groups = similar_groups(rows.select(F.col("_id").alias("doc_id"), "text"), width=5, percent=80)
     copies = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("_id"))
     return _together(rows.join(copies, "_id", "left_anti"), docs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pacelake.llm.shingle_join import similar_groups
 from tests.llm.conftest import prose
 
 
@@ -33,6 +34,19 @@ def test_copies_with_repeated_or_missing_ids_are_dropped(spark):
     assert sorted(kept, key=str) == sorted([(1, one[:60]), (None, two[:60]), (5, three[:60])], key=str)
 
 
+def test_repeated_rows_are_dropped_once(spark, odd_docs, monkeypatch, capsys):
+    """The documents to be grouped are read several times, and no reading moves their texts between tasks."""
+
+    def groups(docs, **options):
+        docs.explain()
+        return similar_groups(docs, **options)
+
+    monkeypatch.setattr(corpus_pipeline, "similar_groups", groups)
+    corpus_pipeline.keep_one_of_each_group(spark, odd_docs, "")
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+
+
 def test_stages_keep_columns_of_any_name(spark, odd_docs, data_root):
     names = ["_id", "others", "quality_score", "lang_rejected", "leaks", "_leaks", "meta.url"]
     docs = odd_docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
