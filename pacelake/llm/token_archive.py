@@ -28,6 +28,8 @@ from pacelake.workspace import run_folder
 
 #: Precision of the frequency table, lanes of a block, ids of a block, and ids of a segment.
 SCALE_BITS, LANES, BLOCK_IDS, SEGMENT_IDS = 20, 1024, 1 << 18, 1 << 20
+#: Ids from here on are searched for, not looked up.
+LARGEST_TABLE = 1 << 24
 _LOW = np.uint64(1 << 31)
 _32 = np.uint64(32)
 
@@ -116,10 +118,17 @@ def encode_segment(ids: np.ndarray) -> tuple[bytes, bytes, list[dict]]:
     """The frequency table and the blocks of one segment."""
     symbols, scaled = frequency_table(ids)
     counts, starts = _table(scaled)
+    # A table of places is many times faster than a search, but must not grow with a stray large id.
+    if symbols.size and symbols[-1] < LARGEST_TABLE:
+        places = np.zeros(int(symbols[-1]) + 1, np.int64)
+        places[symbols] = np.arange(symbols.size)
+        at = places[ids]
+    else:
+        at = np.searchsorted(symbols, ids)
     blocks = []
     for lo in range(0, ids.size, BLOCK_IDS):
         part = ids[lo : lo + BLOCK_IDS]
-        states, words = encode_block(np.searchsorted(symbols, part), counts, starts)
+        states, words = encode_block(at[lo : lo + BLOCK_IDS], counts, starts)
         blocks.append(
             {"n": part.size, "states": states.tobytes(), "words": words.tobytes(), "checksum": zlib.crc32(part.tobytes())}
         )
@@ -161,8 +170,8 @@ def write_archive(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _ARROW.types)], schema=_ARROW)
 
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                cut = batch.slice(lo, 256)
+            for lo in range(0, batch.num_rows, 1024):
+                cut = batch.slice(lo, 1024)
                 for doc, ids in zip(cut[0].to_pylist(), encode(cut[1].to_pylist())):
                     docs.append(doc)
                     held.append(ids + end)

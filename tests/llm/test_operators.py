@@ -56,6 +56,23 @@ def test_ids_equal_those_of_whole_texts(odd_docs, file, spaces):
     assert got == token_ids(texts, file)
 
 
+@pytest.mark.parametrize("file, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_plain_words_skip_the_slow_path(file, spaces):
+    encoder = TextEncoder(tokenizer_file(file), spaces)
+    texts = [prose(i, 300) for i in range(20)] + ["Été, naïve!\nNext line"]
+    slow, ids_of = [], encoder._ids
+    encoder._ids = lambda parts: slow.extend(parts) or ids_of(parts)
+    assert [array.array("I", ids).tolist() for ids in encoder.encode(texts)] == token_ids(texts, file)
+    assert not [part for part in slow if any(c.isalpha() for c in part)]
+
+
+@pytest.mark.parametrize("file, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_ids_of_odd_characters(file, spaces):
+    texts = ["a\x01b c", "\x01", "a \x85b", "\xa0a b", "a\u3000 b", "e\u0301, e.\u0301", "x\".", "it's.", "1. 2", "\x00 a", "a\x1c"]
+    got = [array.array("I", ids).tolist() for ids in TextEncoder(tokenizer_file(file), spaces).encode(texts)]
+    assert got == token_ids(texts, file)
+
+
 def test_hilbert_curve_takes_unit_steps():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     path = cells[np.argsort(curve_packing.hilbert_keys(cells, 3))]
@@ -91,6 +108,11 @@ def test_archive_round_trip(spark, odd_docs, no_docs, tmp_dir):
     assert token_archive.read_archive(spark, f"{tmp_dir}/b").collect() == []
 
 
+def test_archive_holds_ids_beyond_any_vocabulary():
+    ids = np.array([5, 4_000_000_000, 5, 7], np.uint32)
+    assert (token_archive.decode_segment(*token_archive.encode_segment(ids)) == ids).all()
+
+
 def test_archive_blocks_are_independent_and_checked():
     ids = np.random.default_rng(1).zipf(1.3, 600_000).clip(0, 40_000).astype(np.uint32)
     symbols, counts, blocks = token_archive.encode_segment(ids)
