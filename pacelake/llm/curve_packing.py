@@ -131,8 +131,8 @@ def pack_along_curve(
 
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                for lo in range(0, batch.num_rows, 256):
-                    part = batch.slice(lo, 256)
+                for lo in range(0, batch.num_rows, 1024):
+                    part = batch.slice(lo, 1024)
                     for doc, ids in zip(part[0].to_pylist(), encode(part[1].to_pylist())):
                         yield from sequences.add((doc,), ids + end)
             yield from sequences.finish()

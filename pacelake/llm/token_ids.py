@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Kept parts of words at most, per worker process; those that repeat stay longest.
-MAX_PARTS = 1_200_000
+MAX_PARTS = 600_000
 #: Texts are cut into words in slices of about this many characters.
 SLICE_CHARS = 1 << 22
 #: Longer words are not kept.
