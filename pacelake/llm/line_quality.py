@@ -157,8 +157,8 @@ def fit_quality(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     """
     if not len(labels):
         return QualityModel(np.zeros(3 * FEATURES), np.zeros((2, 2)))
-    features, _, bounds = line_features(texts)
-    x, n = with_neighbours(features, bounds), np.diff(bounds)
+    x, _, bounds = line_features(texts)
+    x, n = with_neighbours(x, bounds), np.diff(bounds)
     y = np.repeat(labels, n).astype(float)
     runs = n.sum() - len(n)
     seen = np.diag([((n - 1) * (labels == 0)).sum(), ((n - 1) * (labels == 1)).sum()]).astype(float)
@@ -171,6 +171,7 @@ def fit_quality(texts: pa.Array, labels: np.ndarray) -> QualityModel:
         slope = np.concatenate([x.T @ (y - good) / len(y), ((seen - pairs) / max(1, runs)).ravel()]) - 1e-3 * theta
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         theta += 0.1 * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+    del x  # scoring works out the features again, and one copy at a time is enough
     model = QualityModel(theta[:-4], theta[-4:].reshape(2, 2))
     odds = model.mean_good(texts)
     for _ in range(500):
@@ -188,7 +189,7 @@ def learn_quality(
     known = F.broadcast(bounded_sample(known, "_id", TRAINING_DOCUMENTS))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).join(known, "_id")
     table = rows.select("_text", F.col("_label").cast("int")).toArrow()
-    return fit_quality(pa.array(table["_text"].to_pylist(), pa.string()), table["_label"].to_numpy())
+    return fit_quality(table["_text"].combine_chunks(), table["_label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
