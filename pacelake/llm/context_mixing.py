@@ -25,13 +25,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pacelake.llm.samples import fold
-from pacelake.llm.word_arrays import lowered, mix, slices, text_bytes, word_hashes, word_spans
+from pacelake.llm.word_arrays import lowered, mix, slices, span_hashes, text_bytes, word_spans
 from pacelake.workspace import run_folder
 
 #: Slots of each predictor's table for spelling and for choices; chunks in which tables are added up;
@@ -47,7 +48,8 @@ LARGEST_STEP = 200
 COMMON_WORDS = 1 << 17
 #: Classes of words, a power of two, and how far apart words are near each other.
 CLASSES, NEAR = 64, 2
-TEXT_BYTES_AT_ONCE = 2 << 20
+#: Words are counted and learned from so many bytes of text at a time.  Other passes take fewer, which caches hold.
+TEXT_BYTES_AT_ONCE, FEWER_BYTES = 2 << 20, 1 << 18
 WORDS_SCORED_AT_ONCE = 20_000
 
 _END = 0x20
@@ -77,13 +79,17 @@ def bit_slots(words: list[bytes] | tuple[np.ndarray, np.ndarray]) -> Iterator[tu
     for b in range(7, -1, -1):
         bit = (data >> b) & 1
         own = node * np.uint64(0x9E3779B97F4A7C15)
-        yield np.stack([((c ^ own) * np.uint64(0xD6E8FEB86659FD93)) >> shift for c in contexts]).astype(np.int64), bit, of
+        yield np.stack([((c ^ own) * np.uint64(0xD6E8FEB86659FD93)) >> shift for c in contexts]).view(np.int64), bit, of
         node = node << np.uint64(1) | bit
 
 
 def _recent(flags: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
     """The flags of the last ``n`` tokens of the same text as one number."""
-    return sum((np.roll(flags, k) & (place >= k)).astype(np.uint64) << np.uint64(k - 1) for k in range(1, n + 1))
+    recent, width = (np.roll(flags, 1) & (place > 0)).astype(np.uint64), 1
+    while width < n:  # the flags before those already held are what an earlier token holds
+        recent |= np.where(place >= width, np.roll(recent, width), np.uint64(0)) << np.uint64(width)
+        width *= 2
+    return recent & np.uint64((1 << n) - 1)
 
 
 def token_choices(
@@ -99,8 +105,11 @@ def token_choices(
     place = n - bounds[:-1][of]
     before = np.where(place > 0, np.roll(back, 1), keys.size)
     pair = of * (keys.size + 1) + before
-    order = np.argsort(pair, kind="stable")
-    again = np.flatnonzero(pair[order][1:] == pair[order][:-1])
+    # Sorting one number that holds the token below its pair is faster than a stable sort by pair.
+    low = back.size.bit_length()
+    ordered = np.sort(pair << low | n)
+    order = ordered & ((1 << low) - 1)
+    again = np.flatnonzero(ordered[1:] >> low == ordered[:-1] >> low)
     guess = np.full(back.size, -1)
     guess[order[again + 1]] = back[order[again]]
     repeats, own = guess == back, classes[back].astype(np.uint64)
@@ -113,13 +122,14 @@ def token_choices(
     def choice(kind: int, contexts: list[np.ndarray], answers: np.ndarray, at: np.ndarray):
         salts = [np.uint64((kind * PREDICTORS + i + 1) << 40) for i in range(PREDICTORS)]
         shift = np.uint64(64 - CHOICE_SLOTS.bit_length() + 1)
-        return np.stack([mix(c + salt) >> shift for c, salt in zip(contexts, salts)]).astype(np.int64), answers, at
+        return np.stack([mix(c + salt) >> shift for c, salt in zip(contexts, salts)]).view(np.int64), answers, at
 
     at = np.flatnonzero(guess >= 0)
     contexts = [np.minimum(run, 63).astype(np.uint64), _recent(repeats, place, 8), words[guess], last]
     yield choice(0, [c[at] for c in contexts], repeats[at], at)
     at = np.flatnonzero(~repeats)
-    contexts = [_recent(known, place, 3), _recent(known, place, 8), _recent(known, place, 12), last]
+    lately = _recent(known, place, 12)
+    contexts = [lately & np.uint64(7), lately & np.uint64(255), lately, last]
     yield choice(1, [c[at] for c in contexts], known[at], at)
     at = np.flatnonzero(~repeats & known)
     contexts, own, node = [c[at] for c in (one, one | two, one | two | three, last)], own[at], np.ones(at.size, np.uint64)
@@ -163,19 +173,16 @@ class BitMixer:
         at = slots + bit * gate.size
         return np.stack([own[s] for own, s in zip(odds, at)]), gate[slots[-1]].astype(np.int64)
 
-    def _odds(self, inputs: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = (self.weights[gate].T * inputs).sum(axis=0)
-        return mixed, np.clip(mixed + self.corrections[gate, _step(mixed)], -14, 14)
-
     def learn(self, slots: np.ndarray, bit: np.ndarray, rate: float) -> None:
         """Adjust weights and corrections after a small group of bits."""
         bit = bit.astype(np.int64)
         inputs, gate = self._inputs(slots, bit)
-        mixed, odds = self._odds(inputs, gate)
+        mixed = sum(weights[gate] * x for weights, x in zip(self.weights.T, inputs))
+        cell = gate * STEPS + _step(mixed)
+        odds = np.clip(mixed + self.corrections.ravel()[cell], -14, 14)
         error = bit - 1 / (1 + np.exp(-mixed))
         steps = np.column_stack([np.bincount(gate, np.clip(error * x, -2, 2), GATES) for x in inputs])
         self.weights += steps * (rate / 8 / np.maximum(1, np.bincount(gate, minlength=GATES) / LARGEST_STEP))[:, None]
-        cell = gate * STEPS + _step(mixed)
         seen = np.bincount(cell, minlength=GATES * STEPS)
         error = bit - 1 / (1 + np.exp(-odds))
         steps = np.bincount(cell, error, GATES * STEPS) * (rate / np.maximum(1, seen / LARGEST_STEP))
@@ -184,7 +191,7 @@ class BitMixer:
 
     def predictor(self) -> BitPredictor:
         """The same predictions, for many bits at once."""
-        gate = np.minimum(np.log2(self.counts[-1].sum(axis=0) + 1), GATES - 1).astype(np.int64)
+        gate = np.minimum(np.log2(self.counts[-1].sum(axis=0) + 1), GATES - 1).astype(np.int8)
         odds = np.stack([np.log((ones + 0.02) / (zeros + 0.02)) for zeros, ones in self.counts])
         return BitPredictor(odds.astype(np.float32), gate, self.weights.T.astype(np.float32), self.corrections.astype(np.float32))
 
@@ -200,7 +207,7 @@ class BitPredictor:
 
     def scores(self, slots: np.ndarray, bit: np.ndarray) -> np.ndarray:
         """log10 probability of each bit."""
-        gate = self.gates[slots[-1]]
+        gate = self.gates[slots[-1]].astype(np.int64)
         mixed = sum(weights[gate] * odds[s] for weights, odds, s in zip(self.weights, self.odds, slots))
         mixed += self.corrections.ravel()[gate * STEPS + _step(mixed)]
         mixed = np.clip(mixed, -14, 14)
@@ -223,20 +230,40 @@ def spelling_scores(spelling: BitPredictor, words: tuple[np.ndarray, np.ndarray]
     return total
 
 
-def _distinct_words(texts: pa.Array) -> Iterator[tuple]:
-    """For runs of texts: distinct words (joined bytes, ends), their hashes, each token's word, and token bounds."""
+def spelled_words(words: DataFrame, spelling: Broadcast) -> DataFrame:
+    """(key, n, by_letters) of counted words (key, word, n): the log10 probability of each word's spelling."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(b"".join(batch[2].to_pylist()), np.uint8), np.cumsum(pc.binary_length(batch[2]).to_numpy()) - 1]
+            scores = pa.array(spelling_scores(spelling.value[0], held).astype(np.float32))
+            yield pa.RecordBatch.from_arrays([batch[0], batch[1], scores], names=["key", "n", "by_letters"])
+
+    return words.select("key", "n", "word").mapInArrow(spell, "key long, n long, by_letters float")
+
+
+def _distinct_words(texts: pa.Array, letters: bool = True, size: int = TEXT_BYTES_AT_ONCE) -> Iterator[tuple]:
+    """For runs of texts: distinct words (joined bytes, ends), their hashes, each token's word, and token bounds.
+
+    Without ``letters``, the words themselves are left out.
+    """
     data, offsets = text_bytes(texts)
-    for lo, hi in slices(offsets, TEXT_BYTES_AT_ONCE):
-        hashes, bounds = word_hashes(texts.slice(lo, hi - lo))
-        part, own = lowered(data[offsets[lo] : offsets[hi]]), offsets[lo : hi + 1] - offsets[lo]
+    for lo, hi in slices(offsets, size):
+        part, own = data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
         start, end = word_spans(part, own)
-        keys, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-        size = end[first] - start[first] + 1
-        ends = np.cumsum(size) - 1
-        take = np.arange(int(size.sum())) + np.repeat(start[first] - (ends - size + 1), size)
-        joined = part[np.minimum(take, part.size - 1)] if keys.size else part[:0]
-        joined[ends] = _END
-        yield (joined, ends), keys, back, bounds, lo
+        found = pa.array(span_hashes(part, start, end)).dictionary_encode()
+        keys, back = found.dictionary.to_numpy(), found.indices.to_numpy().astype(np.int64)
+        words = None
+        if letters:
+            # Words are numbered as they first occur.
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(back), prepend=-1))
+            long = end[first] - start[first] + 1
+            ends = np.cumsum(long) - 1
+            take = np.arange(int(long.sum())) + np.repeat(start[first] - (ends - long + 1), long)
+            joined = lowered(part[np.minimum(take, part.size - 1)] if keys.size else part[:0])
+            joined[ends] = _END
+            words = joined, ends
+        yield words, keys, back, np.searchsorted(start, own), lo
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -298,10 +325,11 @@ def learn_everywhere(rows: DataFrame, bits: Callable[[pa.RecordBatch], Iterator[
         own.left_out = left_out
         for batch in batches:
             for slots, bit, *_ in bits(batch):
-                order = np.random.default_rng(5).permutation(bit.size)
+                if bit.size > BITS_AT_ONCE:  # more than one group
+                    order = np.random.default_rng(5).permutation(bit.size)
+                    slots, bit = slots.take(order, axis=1), bit[order]
                 for lo in range(0, bit.size, BITS_AT_ONCE):
-                    part = order[lo : lo + BITS_AT_ONCE]
-                    own.learn(slots[:, part], bit[part], _rate(step))
+                    own.learn(slots[:, lo : lo + BITS_AT_ONCE], bit[lo : lo + BITS_AT_ONCE], _rate(step))
                     step += 1
         if step:
             sums = own.weights * own.seen.sum(axis=1, keepdims=True), own.corrections * own.seen, own.seen
@@ -341,8 +369,8 @@ def learn_spelling(words: DataFrame) -> BitPredictor:
 def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitPredictor:
     """Fit the choices between repeated, known and spelled words to texts (id, text)."""
 
-    def bits(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for _, keys, back, bounds, _ in _distinct_words(batch[0]):
+    def bits(batch: pa.RecordBatch, size: int = FEWER_BYTES) -> Iterator[tuple]:
+        for _, keys, back, bounds, _ in _distinct_words(batch[0], False, size):
             yield from token_choices(keys, back, bounds, vocabulary.value.classes_of(keys))
 
     start = np.full((GATES, PREDICTORS), 1 / PREDICTORS)
@@ -350,7 +378,7 @@ def learn_choices(texts: DataFrame, vocabulary: Broadcast) -> BitPredictor:
 
     def few(batch: pa.RecordBatch) -> Iterator[tuple]:
         for lo in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield from bits(batch.slice(lo, TEXTS_AT_ONCE))
+            yield from bits(batch.slice(lo, TEXTS_AT_ONCE), TEXT_BYTES_AT_ONCE)
 
     return learn_everywhere(texts.select("text"), few, mixer).predictor()
 
@@ -394,7 +422,7 @@ def classify_words(texts: DataFrame, common: CommonWords) -> np.ndarray:
         common, leaders = shared.value
         met = np.zeros(leaders.size * CLASSES, np.int32)
         for batch in batches:
-            for _, keys, back, bounds, _ in _distinct_words(batch[0]):
+            for _, keys, back, bounds, _ in _distinct_words(batch[0], False, FEWER_BYTES):
                 words, of = common.places(keys)[back], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 for k in range(1, NEAR + 1):
                     same = of[k:] == of[:-k]
@@ -480,14 +508,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling, choices = shared.value
         for batch in batches:
-            length = np.diff(text_bytes(batch[2])[1])
-            for (letters, ends), keys, back, bounds, lo in _distinct_words(batch[2]):
+            length, held_out = np.diff(text_bytes(batch[2])[1]), batch[3].to_numpy(zero_copy_only=False)
+            for (letters, ends), keys, back, bounds, lo in _distinct_words(batch[2], size=FEWER_BYTES):
                 times, classes = vocabulary.value.counts_of(keys), vocabulary.value.classes_of(keys)
                 of_word = np.log10(np.maximum(times, 1) / class_tokens[classes])
                 rare, size, spelled = classes == CLASSES, np.diff(ends, prepend=-1), np.zeros(keys.size)
                 of_word[rare] = 0
-                if rare.any():
-                    spelled[rare] = spelling_scores(spelling, (letters[np.repeat(rare, size)], np.cumsum(size[rare]) - 1))
+                # Words of training texts are all among the counted ones, which are spelled once for all texts.
+                new = np.zeros(keys.size, bool)
+                new[back[np.repeat(held_out[lo : lo + len(bounds) - 1], np.diff(bounds))]] = True
+                new &= rare
+                if new.any():
+                    spelled[new] = spelling_scores(spelling, (letters[np.repeat(new, size)], np.cumsum(size[new]) - 1))
                 scores, told = np.full(back.size, np.log10(1 - end_chance)), np.zeros(back.size)
                 for kind, (slots, answers, at) in enumerate(token_choices(keys, back, bounds, classes)):
                     scores[at] += choices.scores(slots, answers)
@@ -510,13 +542,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                     names=scored_type.names,
                 )
 
-    numbered = rows.select("id", F.monotonically_increasing_id().alias("row"), "text")
+    numbered = rows.select("id", F.monotonically_increasing_id().alias("row"), "text", (~F.coalesce("training", F.lit(False))).alias("new"))
     scored_type = StructType([StructField("id", rows.schema["id"].dataType), *StructType.fromDDL(SCORED).fields])
     numbered.mapInArrow(score, scored_type).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     # A word that is not common is at most one in COMMON_WORDS of all, so no key of this join is hot.
-    found = scored.select("row", F.inline("rare")).join(words.where(rare).select("key", "n"), "key", "left")
-    new = F.col("spelled") + float(np.log10(1 - seen_before))
+    found = scored.select("row", F.inline("rare")).join(spelled_words(words.where(rare), shared), "key", "left")
+    new = F.coalesce("by_letters", "spelled") + float(np.log10(1 - seen_before))
     by_count = F.log10(F.col("n") * (seen_before / max(1, rare_tokens)) + F.pow(F.lit(10.0), new))
     found = found.groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),

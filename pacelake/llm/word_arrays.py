@@ -82,6 +82,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tup
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the word in each span of the bytes."""
+    powers, inverse = _position_powers(data.size)
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers[: data.size], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and for each text the index of its first word (one more at the end).
 
@@ -93,10 +101,7 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, marks: bool = True) -> tuple[
         own = offsets[lo : hi + 1] - offsets[lo]
         part = data[offsets[lo] : offsets[hi]]
         start, end = word_spans(part, own, marks)
-        powers, inverse = _position_powers(part.size)
-        sums = np.zeros(part.size + 1, np.uint64)
-        np.cumsum(_BYTE[part] * powers[: part.size], out=sums[1:])
-        hashes.append(mix((sums[end] - sums[start]) * inverse[start]))
+        hashes.append(span_hashes(part, start, end))
         bounds.append(np.searchsorted(start, own[1:]) + total)
         total += start.size
     return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), np.concatenate(bounds)

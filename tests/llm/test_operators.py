@@ -424,3 +424,22 @@ def test_frequent_shingles_are_counted_in_all_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(7)
     names = shingle_join._short_names(shingle_sets(pa.array(["a b c"]), 3)[0])
     assert shingle_join.frequent_shingles(docs, 3).tolist() == names.tolist()
+
+
+def test_recent_choices_stop_at_the_start_of_a_text():
+    flags = np.array([1, 1, 0, 1, 1, 1, 0, 1, 1, 0, 1, 1, 1, 0, 1, 1, 1], dtype=bool)
+    place = np.concatenate((np.arange(3), np.arange(14)))
+    for n in (1, 3, 8, 12):
+        expected = [sum(int(flags[i - k]) << (k - 1) for k in range(1, n + 1) if k <= at) for i, at in enumerate(place)]
+        assert context_mixing._recent(flags, place, n).tolist() == expected
+
+
+def test_only_words_of_new_texts_are_spelled_text_by_text(spark, monkeypatch):
+    """The words of training texts are spelled once, from their counts, not again in every text."""
+    # Texts made up for the test: every one has the same rare word, and none is common.
+    monkeypatch.setattr(context_mixing, "COMMON_WORDS", 0)
+    texts = [(i, "quixotry zephyr" if i % 2 else "quixotry") for i in range(6)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    scored = context_mixing.score_texts(docs, F.col("doc_id") < 4).collect()
+    by_id = {r["id"]: r["score"] for r in scored}
+    assert by_id[4] == pytest.approx(by_id[0]) and by_id[5] == pytest.approx(by_id[1])
