@@ -434,8 +434,8 @@ def test_recent_choices_stop_at_the_start_of_a_text():
         assert context_mixing._recent(flags, place, n).tolist() == expected
 
 
-def test_only_words_of_new_texts_are_spelled_text_by_text(spark, monkeypatch):
-    """The words of training texts are spelled once, from their counts, not again in every text."""
+def test_new_texts_score_as_equal_training_texts(spark, monkeypatch):
+    """Words of training texts are spelled from their counts, and those of other texts with the text."""
     # Texts made up for the test: every one has the same rare word, and none is common.
     monkeypatch.setattr(context_mixing, "COMMON_WORDS", 0)
     texts = [(i, "quixotry zephyr" if i % 2 else "quixotry") for i in range(6)]
